@@ -3,15 +3,24 @@
 Flow: pages -> hits -> URL allow-list -> keyword filter -> entity tag ->
 page budget -> de-duplication by URL -> cap.
 
-The allow-list, keyword and entity steps are per-row expressions and run in
-one narrow stage right after the scan. Everything after needs a run's pages
-in start order, so :func:`run_ledger` shuffles the page metadata and the
-accepted hits together **once**, hash-partitioned by ``run_id``. The copy
-drop, page budget, run failure, URL de-duplication and cap are then windows
-that reuse that partitioning: a window partitioned by ``(run_id, url)`` or
-``(run_id, start)`` is satisfied by a hash partitioning on ``run_id``.
-A run holds at most a few pages of results, so no partition grows with the
-size of a feed, however many runs the feed has.
+Plan shape, chosen so that no run, feed or URL has to fit in one task:
+
+* The allow-list, keyword and entity rules are per-row expressions on the
+  exploded hits; they run in the scan's stage and drop most rows before any
+  shuffle.
+* Re-landed page copies are found with a grouped ``min(page_id)`` per
+  ``(run_id, start)`` on three narrow columns (combined map-side), and the
+  accepted hits are semi-joined to the first copies on the unique ``page_id``.
+* The page budget is a window over **page** rows only, and only over pages
+  with ``start <= 91``; a run therefore contributes at most 91 rows to its
+  window partition, however many pages or hits it landed.
+* De-duplication keeps the first row per ``(run_id, url)`` with
+  ``row_number() == 1``; Spark plans it with a partial ``WindowGroupLimit``
+  before the shuffle, so a URL repeated millions of times ships one row per
+  map task.
+* The cap ranks a run's de-duplicated rows with a literal upper bound (the
+  largest cap of any feed) besides the per-feed cap, which again lets Spark
+  keep only the top rows of every run on the map side.
 """
 
 from __future__ import annotations
@@ -24,6 +33,7 @@ from feedloom.functions.text import any_whole_word, joined, url_prefix_pattern
 from feedloom.rules import FeedRules
 
 HIT_COLUMNS = ["feed_id", "run_id", "page_id", "start", "seq", "link", "title", "snippet"]
+TAGGED_COLUMNS = HIT_COLUMNS + ["entity"]
 ITEM_COLUMNS = ["feed_id", "run_id", "seq", "title", "url", "snippet", "entity", "first_seen"]
 PAGE_BUDGET_COLUMNS = ["feed_id", "run_id", "page_id", "start", "failed", "accepted", "used",
                        "run_failed"]
@@ -32,16 +42,22 @@ PAGE_BUDGET_COLUMNS = ["feed_id", "run_id", "page_id", "start", "failed", "accep
 # --- pages and hits -----------------------------------------------------------------------
 
 def first_copies(search_pages: DataFrame) -> DataFrame:
-    """``(run_id, start, page_id)`` of the first landing of every page: the smallest page_id.
+    """``page_id`` of the first landing of every ``(run_id, start)``: the smallest page_id.
 
     A plain aggregate on three narrow columns, combined map-side before its shuffle.
     """
     return (search_pages.groupBy("run_id", "start")
-            .agg(F.min("page_id").alias("page_id")))
+            .agg(F.min("page_id").alias("page_id"))
+            .select("page_id"))
+
+
+def first_copy_pages(search_pages: DataFrame) -> DataFrame:
+    """The pages that are the first landing of their ``(run_id, start)``."""
+    return search_pages.join(first_copies(search_pages), "page_id", "left_semi")
 
 
 def explode_hits(search_pages: DataFrame) -> DataFrame:
-    """One row per element of ``items`` of every page copy; missing text becomes ``""``.
+    """One row per element of ``items`` of every page; missing text becomes ``""``.
 
     ``seq = start + position``; null or empty ``items`` give no rows.
     """
@@ -57,14 +73,13 @@ def explode_hits(search_pages: DataFrame) -> DataFrame:
 
 def scan_search_pages(search_pages: DataFrame) -> DataFrame:
     """Flatten pages into ordered hits, reading each (run_id, start) from its first copy only."""
-    return (explode_hits(search_pages)
-            .join(first_copies(search_pages), ["run_id", "start", "page_id"], "left_semi")
-            .select(*HIT_COLUMNS))
+    return explode_hits(first_copy_pages(search_pages)).select(*HIT_COLUMNS)
 
 
 # --- per-row rules ------------------------------------------------------------------------
 
 def url_allowed(link: Column, rules: FeedRules) -> Column:
+    """True when ``link`` is non-empty and matches the allow-list patterns."""
     patterns = [url_prefix_pattern(rules.site, rules.sections), *rules.extra_allow_patterns]
     cond = None
     for p in patterns:
@@ -82,11 +97,16 @@ def hit_text() -> Column:
     return joined("title", "snippet", "link")
 
 
+def has_keyword(text: Column, rules: FeedRules) -> Column:
+    """True when ``text`` holds an interview keyword as a whole word (no keywords: always)."""
+    if not rules.keywords:
+        return F.lit(True)
+    return text.rlike(any_whole_word(rules.keywords))
+
+
 def filter_keywords(hits: DataFrame, rules: FeedRules) -> DataFrame:
     """Keep hits whose text contains an interview keyword as a whole word, case ignored."""
-    if not rules.keywords:
-        return hits
-    return hits.where(hit_text().rlike(any_whole_word(rules.keywords)))
+    return hits.where(has_keyword(hit_text(), rules))
 
 
 def tag_entity(hits: DataFrame, entities: list[Entry]) -> DataFrame:
@@ -98,132 +118,120 @@ def tag_entity(hits: DataFrame, entities: list[Entry]) -> DataFrame:
             .where(F.col("entity").isNotNull()))
 
 
-def accepted_hits(search_pages: DataFrame, entities: list[Entry], rules: FeedRules,
-                  first_copy_only: bool = True) -> DataFrame:
-    """Hits that pass the allow-list, keyword and entity rules, tagged with their entity."""
-    hits = scan_search_pages(search_pages) if first_copy_only else explode_hits(search_pages)
+def curate_hits(hits: DataFrame, entities: list[Entry], rules: FeedRules) -> DataFrame:
+    """Allow-list, keyword filter and entity tag of hits; a per-row (stream-safe) transform."""
     return tag_entity(filter_keywords(filter_url_allowlist(hits, rules), rules), entities)
 
 
+def accepted_hits(search_pages: DataFrame, entities: list[Entry], rules: FeedRules) -> DataFrame:
+    """Tagged hits of the first page copies.
+
+    The rules run on the hits of every copy first, so only accepted rows take part
+    in the shuffle that drops re-landed copies.
+    """
+    tagged = curate_hits(explode_hits(search_pages), entities, rules)
+    return (tagged.join(first_copies(search_pages), "page_id", "left_semi")
+            .select(*TAGGED_COLUMNS))
+
+
+def run_starts(runs: DataFrame) -> DataFrame:
+    """``(run_id, first_seen)``: each run's start time truncated to the second."""
+    return runs.select("run_id", F.date_trunc("second", "started_at").alias("first_seen"))
+
+
 def project_items(tagged: DataFrame, runs: DataFrame) -> DataFrame:
-    """Turn tagged hits into items: ``url = link``, ``first_seen`` = run start to the second."""
-    starts = runs.select("run_id", F.date_trunc("second", "started_at").alias("first_seen"))
-    return (tagged.join(starts, "run_id", "left")
+    """Turn tagged hits into items: ``url = link``, ``first_seen`` = run start to the second.
+
+    Runs missing from ``runs`` give a null ``first_seen``.
+    """
+    return (tagged.join(run_starts(runs), "run_id", "left")
             .select("feed_id", "run_id", "seq", "title", F.col("link").alias("url"), "snippet",
                     "entity", "first_seen"))
 
 
-# --- per-run ledger -----------------------------------------------------------------------
+# --- page budget --------------------------------------------------------------------------
 
 def feed_caps(feeds: DataFrame, rules: FeedRules) -> DataFrame:
     """``(feed_id, cap)``: the feed's max_results, or the default cap when null."""
     return feeds.select("feed_id", F.coalesce("max_results", F.lit(rules.default_cap)).alias("cap"))
 
 
-def _with_cap(df: DataFrame, feeds: DataFrame, rules: FeedRules) -> DataFrame:
+def with_cap(df: DataFrame, feeds: DataFrame, rules: FeedRules) -> DataFrame:
+    """Add each row's ``cap``; feeds missing from ``feeds`` get the default."""
     return (df.join(feed_caps(feeds, rules), "feed_id", "left")
             .withColumn("cap", F.coalesce("cap", F.lit(rules.default_cap))))
 
 
-def run_ledger(search_pages: DataFrame, feeds: DataFrame, entities: list[Entry],
-               rules: FeedRules) -> DataFrame:
-    """Pages and accepted hits of every run, with the fetch loop's decisions.
+def largest_cap(feeds: DataFrame, rules: FeedRules) -> int:
+    """The largest cap of any feed: one scalar aggregated over the feeds table."""
+    row = feeds.agg(F.max(F.coalesce("max_results", F.lit(rules.default_cap)))).first()
+    value = row[0] if row is not None else None
+    return max(int(value) if value is not None else 0, rules.default_cap)
+
 
-    One row per landed page copy (``is_page``) and per accepted hit of every copy,
-    all shuffled once by ``run_id``. Columns added:
+def page_budget(search_pages: DataFrame, accepted: DataFrame, feeds: DataFrame,
+                rules: FeedRules) -> DataFrame:
+    """Which first-copy pages the fetch loop used, and whether each run failed.
 
-    * ``first_copy``: the row belongs to the first landing of its (run_id, start);
-    * ``accepted`` (page rows): accepted hits on the page, before de-duplication;
-    * ``used``: the fetch loop reached the page (hit rows: their page's flag);
-    * ``run_failed``: a used page of the run failed;
-    * ``first_url`` (hit rows): first used hit of its url in the run;
-    * ``kept`` (hit rows): a de-duplicated hit within the first ``cap`` of the run.
+    ``accepted`` holds the tagged hits of the first copies. In start order, a page is
+    used when ``start <= last_page_start``, no earlier page failed or reported zero
+    results, and earlier pages accepted fewer than ``cap`` rows. A used page that
+    failed fails its whole run.
     """
-    pages = _with_cap(
-        search_pages.select(
-            "feed_id", "run_id", "page_id", "start", "failed",
-            (F.coalesce(F.col("failed"), F.lit(False))
-             | F.coalesce(F.col("search_information.total_results") == F.lit("0"), F.lit(False))
-             ).alias("stops")),
-        feeds, rules)
-    hits = _with_cap(accepted_hits(search_pages, entities, rules, first_copy_only=False),
-                     feeds, rules)
-    page_rows = pages.select(
-        F.lit(True).alias("is_page"), "feed_id", "run_id", "page_id", "start", "cap", "failed",
-        "stops", *[F.lit(None).cast(t).alias(c) for c, t in (
-            ("seq", "long"), ("link", "string"), ("title", "string"), ("snippet", "string"),
-            ("entity", "string"))])
-    hit_rows = hits.select(
-        F.lit(False).alias("is_page"), "feed_id", "run_id", "page_id", "start", "cap",
-        F.lit(None).cast("boolean").alias("failed"), F.lit(None).cast("boolean").alias("stops"),
-        "seq", "link", "title", "snippet", "entity")
-    rows = page_rows.unionByName(hit_rows).repartition("run_id")
-
-    by_start = Window.partitionBy("run_id", "start")
-    rows = (rows
-            .withColumn("first_copy", F.col("page_id") == F.min("page_id").over(by_start))
-            .where("first_copy"))
-    # In start order a page row precedes its own hits, so the rows before it are exactly
-    # the pages (and their accepted hits) the loop fetched earlier.
-    in_order = Window.partitionBy("run_id").orderBy("start", F.col("is_page").desc(), "seq")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    page_used = (
-        (F.col("start") <= F.lit(rules.last_page_start))
-        & ~F.coalesce(F.max(F.when(F.col("is_page"), F.col("stops"))).over(earlier), F.lit(False))
-        & (F.coalesce(F.count(F.when(~F.col("is_page"), F.lit(1))).over(earlier), F.lit(0))
-           < F.col("cap")))
-    rows = (rows
-            .withColumn("_page_used", F.when(F.col("is_page"), page_used))
-            .withColumn("used", F.last("_page_used", ignorenulls=True).over(so_far))
-            .withColumn("accepted",
-                        F.when(F.col("is_page"),
-                               F.count(F.when(~F.col("is_page"), F.lit(1))).over(by_start)))
-            .withColumn("run_failed",
-                        F.coalesce(F.max(F.col("is_page") & F.col("used") & F.col("failed"))
-                                   .over(Window.partitionBy("run_id")), F.lit(False)))
-            .drop("_page_used"))
-    # URL de-duplication and the cap only look at used hits.
-    live = ~F.col("is_page") & F.col("used")
-    rows = rows.withColumn(
-        "first_url", F.when(live, F.row_number().over(
-            Window.partitionBy("run_id", "link", live).orderBy("seq")) == 1))
-    deduped = ~F.col("is_page") & F.col("used") & F.col("first_url")
-    rank_in_run = F.row_number().over(
-        Window.partitionBy("run_id", deduped).orderBy("seq"))
-    return rows.withColumn("kept", F.when(deduped, rank_in_run <= F.col("cap")))
-
-
-def page_budget(ledger: DataFrame) -> DataFrame:
-    """Pages of every run (first copies, empty ones included) with the loop's decisions."""
-    return ledger.where("is_page").select(*PAGE_BUDGET_COLUMNS)
-
-
-def budgeted_hits(ledger: DataFrame) -> DataFrame:
+    counts = accepted.groupBy("page_id").agg(F.count(F.lit(1)).alias("accepted"))
+    pages = (first_copy_pages(search_pages)
+             .select("feed_id", "run_id", "page_id", "start", "failed",
+                     (F.coalesce(F.col("failed"), F.lit(False))
+                      | F.coalesce(F.col("search_information.total_results") == F.lit("0"),
+                                   F.lit(False))).alias("stops"))
+             .join(counts, "page_id", "left")
+             .withColumn("accepted", F.coalesce("accepted", F.lit(0)).cast("long")))
+    reachable = with_cap(pages.where(F.col("start") <= F.lit(rules.last_page_start)), feeds, rules)
+    earlier = (Window.partitionBy("run_id").orderBy("start")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    used = (reachable
+            .withColumn("used",
+                        ~F.coalesce(F.max("stops").over(earlier), F.lit(False))
+                        & (F.coalesce(F.sum("accepted").over(earlier), F.lit(0)) < F.col("cap")))
+            .select("page_id", "run_id", "used",
+                    (F.col("used") & F.coalesce(F.col("failed"), F.lit(False))).alias("fails")))
+    run_failed = used.groupBy("run_id").agg(F.max("fails").alias("run_failed"))
+    return (pages.join(used.select("page_id", "used"), "page_id", "left")
+            .join(run_failed, "run_id", "left")
+            .select("feed_id", "run_id", "page_id", "start", "failed", "accepted",
+                    F.coalesce("used", F.lit(False)).alias("used"),
+                    F.coalesce("run_failed", F.lit(False)).alias("run_failed")))
+
+
+def budgeted_hits(accepted: DataFrame, budget: DataFrame) -> DataFrame:
     """Accepted hits on pages the fetch loop used, before de-duplication."""
-    return ledger.where(~F.col("is_page") & F.col("used"))
+    return accepted.join(budget.where("used").select("page_id"), "page_id", "left_semi")
 
 
-def deduped_hits(ledger: DataFrame) -> DataFrame:
-    """The first used hit of every exact URL in each run."""
-    return ledger.where(~F.col("is_page") & F.col("used") & F.col("first_url"))
+# --- de-duplication and cap ---------------------------------------------------------------
 
+def dedup_by_url(items: DataFrame, url_col: str = "url") -> DataFrame:
+    """Keep, per (run_id, url), the row with the smallest seq. Idempotent.
 
-def capped_hits(ledger: DataFrame) -> DataFrame:
-    """De-duplicated hits within the first ``cap`` of their run."""
-    return ledger.where(~F.col("is_page") & F.coalesce(F.col("kept"), F.lit(False)))
-
-
-def dedup_by_url(items: DataFrame) -> DataFrame:
-    """Keep, per (run_id, url), the item with the smallest seq. Idempotent."""
-    w = Window.partitionBy("run_id", "url").orderBy("seq")
+    ``row_number() == 1`` lets Spark drop repeats before the shuffle.
+    """
+    w = Window.partitionBy("run_id", url_col).orderBy("seq")
     return items.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
-def cap_results(items: DataFrame, feeds: DataFrame, rules: FeedRules) -> DataFrame:
-    """Keep each run's items with the ``cap`` smallest seq."""
+def cap_results(items: DataFrame, feeds: DataFrame, rules: FeedRules,
+                upper_bound: int | None = None) -> DataFrame:
+    """Keep each run's rows with the ``cap`` smallest seq.
+
+    ``upper_bound`` (default: the largest cap of any feed) is a literal limit on the
+    rank, so Spark keeps only that many rows of every run on the map side before the
+    shuffle; the per-feed cap is applied after it.
+    """
+    bound = largest_cap(feeds, rules) if upper_bound is None else upper_bound
     w = Window.partitionBy("run_id").orderBy("seq")
-    return (_with_cap(items, feeds, rules)
-            .withColumn("_rn", F.row_number().over(w))
+    columns = items.columns
+    ranked = (items.withColumn("_rn", F.row_number().over(w))
+              .where(F.col("_rn") <= F.lit(bound)))
+    return (with_cap(ranked, feeds, rules)
             .where(F.col("_rn") <= F.col("cap"))
-            .drop("_rn", "cap"))
+            .select(*columns))

@@ -7,7 +7,8 @@ with that snapshot's items (``snapshot``), anything else publishes nothing
 (``none``). Fresh runs keep their capped items.
 
 Only run-level rows (one per run) take part in the decision joins; item rows
-meet them in a single join on ``run_id`` that reuses the ledger's partitioning.
+meet the decisions in one semi-join on ``run_id``, and only the snapshots some
+run falls back to are exploded.
 """
 
 from __future__ import annotations
@@ -16,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.text import parse_iso
-from feedloom.operators.curate import capped_hits
 from feedloom.operators.snapshots import latest_manifest, snapshot_items
 
 FEED_COLUMNS = ["feed_id", "run_id", "seq", "title", "url", "snippet", "entity", "first_seen",
@@ -24,59 +24,60 @@ FEED_COLUMNS = ["feed_id", "run_id", "seq", "title", "url", "snippet", "entity",
 DECISION_COLUMNS = ["feed_id", "run_id", "stale", "source", "json_path", "n_rows"]
 
 
-def run_outcomes(ledger: DataFrame) -> DataFrame:
-    """``(run_id, run_failed, n_fresh)`` for every run with landed pages."""
-    return (ledger.groupBy("run_id")
-            .agg(F.max("run_failed").alias("run_failed"),
-                 F.count(F.when(F.coalesce(F.col("kept"), F.lit(False)), F.lit(1))).alias("n_fresh")))
+def run_outcomes(runs: DataFrame, budget: DataFrame, capped: DataFrame) -> DataFrame:
+    """``(run_id, feed_id, run_failed, n_fresh, stale)`` for every run in ``runs``."""
+    failed = budget.groupBy("run_id").agg(F.max("run_failed").alias("run_failed"))
+    fresh = capped.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_fresh"))
+    return (runs.select("run_id", "feed_id")
+            .join(failed, "run_id", "left")
+            .join(fresh, "run_id", "left")
+            .select("run_id", "feed_id",
+                    F.coalesce("run_failed", F.lit(False)).alias("run_failed"),
+                    F.coalesce("n_fresh", F.lit(0)).cast("long").alias("n_fresh"))
+            .withColumn("stale", F.col("run_failed") | (F.col("n_fresh") == 0)))
 
 
-def fallback_to_snapshot(runs: DataFrame, ledger: DataFrame, manifests: DataFrame,
+def fallback_to_snapshot(outcomes: DataFrame, manifests: DataFrame,
                          snapshots: DataFrame) -> DataFrame:
     """One decision row per run: stale or not, where its rows come from, and how many."""
-    sizes = snapshots.select("json_path", F.size("items").cast("long").alias("snap_rows"))
+    sizes = snapshots.select(F.col("json_path").alias("snap_path"),
+                             F.size("items").cast("long").alias("snap_rows"))
     latest = latest_manifest(manifests).select(
         "feed_id", F.lit(True).alias("has_manifest"), F.col("json_path").alias("manifest_path"))
-    decided = (runs.select("run_id", "feed_id")
-               .join(run_outcomes(ledger), "run_id", "left")
+    decided = (outcomes
                .join(latest, "feed_id", "left")
-               .join(sizes, F.col("manifest_path") == F.col("json_path"), "left")
-               .withColumn("n_fresh", F.coalesce("n_fresh", F.lit(0)))
-               .withColumn("stale", F.coalesce("run_failed", F.lit(False)) | (F.col("n_fresh") == 0)))
+               .join(sizes, F.col("manifest_path") == F.col("snap_path"), "left"))
     source = (F.when(~F.col("stale"), F.lit("fresh"))
               .when(F.col("has_manifest") & F.col("manifest_path").isNull(), F.lit("partial"))
               .when(F.col("snap_rows").isNotNull(), F.lit("snapshot"))
               .otherwise(F.lit("none")))
     return (decided.withColumn("source", source)
             .select("feed_id", "run_id", "stale", "source",
-                    F.when(F.col("source") == "snapshot", F.col("json_path")).alias("json_path"),
+                    F.when(F.col("source") == "snapshot", F.col("snap_path")).alias("json_path"),
                     F.when(F.col("source").isin("fresh", "partial"), F.col("n_fresh"))
                     .when(F.col("source") == "snapshot", F.col("snap_rows"))
                     .otherwise(F.lit(0)).cast("long").alias("n_rows")))
 
 
-def fresh_items(ledger: DataFrame, runs: DataFrame) -> DataFrame:
-    """Capped hits as items, stamped with the run's start time to the second."""
-    starts = runs.select("run_id", F.date_trunc("second", "started_at").alias("first_seen"))
-    return (capped_hits(ledger).join(starts, "run_id")
-            .select("feed_id", "run_id", "seq", "title", F.col("link").alias("url"), "snippet",
-                    "entity", "first_seen", F.lit(False).alias("is_fallback")))
-
-
-def build_feed(runs: DataFrame, ledger: DataFrame, manifests: DataFrame,
-               snapshots: DataFrame, decisions: DataFrame | None = None) -> DataFrame:
-    """Every run's published items: fresh rows, or the fallback snapshot's items."""
-    if decisions is None:
-        decisions = fallback_to_snapshot(runs, ledger, manifests, snapshots)
-    keep_own = decisions.where(F.col("source").isin("fresh", "partial")).select("run_id")
-    fresh = fresh_items(ledger, runs).join(keep_own, "run_id", "left_semi")
+def fallback_items(decisions: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Items of the snapshots stale runs fall back to, re-keyed to each such run."""
     replaced = decisions.where(F.col("source") == "snapshot").select("feed_id", "run_id",
                                                                      "json_path")
-    # Explode only the snapshots some run falls back to, then fan the items out to the runs.
     used = snapshots.join(replaced.select("json_path").distinct(), "json_path", "left_semi")
-    stale = (snapshot_items(used, "json_path")
-             .join(replaced, "json_path")
-             .select("feed_id", "run_id", "seq", "title", "url", "snippet",
-                     F.col("company").alias("entity"), parse_iso("first_seen").alias("first_seen"),
-                     F.lit(True).alias("is_fallback")))
-    return fresh.unionByName(stale).select(*FEED_COLUMNS)
+    return (snapshot_items(used, "json_path")
+            .join(replaced, "json_path")
+            .select("feed_id", "run_id", "seq", "title", "url", "snippet",
+                    F.col("company").alias("entity"), parse_iso("first_seen").alias("first_seen"),
+                    F.lit(True).alias("is_fallback")))
+
+
+def build_feed(fresh_items: DataFrame, decisions: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Every run's published items: its own capped items, or its fallback snapshot's items.
+
+    ``fresh_items`` are the capped items with ``first_seen`` stamped.
+    """
+    keep_own = decisions.where(F.col("source").isin("fresh", "partial")).select("run_id")
+    fresh = (fresh_items.join(keep_own, "run_id", "left_semi")
+             .withColumn("is_fallback", F.lit(False)))
+    return (fresh.select(*FEED_COLUMNS)
+            .unionByName(fallback_items(decisions, snapshots).select(*FEED_COLUMNS)))

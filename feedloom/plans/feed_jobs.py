@@ -1,124 +1,158 @@
 """Feed-building jobs over a folder of feed tables.
 
-Each function takes a session and the folder holding the tables and returns a
-lazy DataFrame; nothing is collected except the two small dictionaries.
+Each job takes a session and the folder holding the tables and returns a lazy
+DataFrame. :class:`FeedContext` builds every curation stage once per job.
+Stages that later steps read more than once (tagged hits, the page budget, the
+capped items, the fallback decisions) are written once as Parquet under the
+session's shared checkpoint folder and read back, so the explode-and-match
+scan over the landed pages runs once per job and the plans stay small.
+Nothing is collected except the two small dictionaries and one scalar (the
+largest feed cap).
 """
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.functions.dictionaries import read_dictionary
+from feedloom.functions.dictionaries import Entry, read_dictionary
 from feedloom.operators import curate, feed
 from feedloom.rules import FeedRules
-from feedloom.session import use_job_settings
+from feedloom.session import stage, use_job_settings
 from feedloom.sources.tables import FeedTables
 
 
 class FeedContext:
-    """Tables, rules and compiled dictionaries of one job."""
+    """Tables, rules, compiled dictionaries and the curation stages of one job."""
 
     def __init__(self, spark: SparkSession, folder: str, rules: FeedRules | None = None):
         use_job_settings(spark)
         self.spark = spark
         self.t = FeedTables(spark, folder)
         self.rules = rules or FeedRules()
-        self._entities = None
-        self._topics = None
-        self._ledger = None
-
-    @property
-    def entities(self):
-        if self._entities is None:
-            self._entities = read_dictionary(self.t.entity_dict, "entity", "aliases")
-        return self._entities
-
-    @property
-    def topics(self):
-        if self._topics is None:
-            self._topics = read_dictionary(self.t.topic_dict, "topic", "keywords")
-        return self._topics
-
-    @property
-    def ledger(self) -> DataFrame:
-        if self._ledger is None:
-            self._ledger = curate.run_ledger(self.t.search_pages, self.t.feeds, self.entities,
-                                             self.rules)
-        return self._ledger
 
+    @cached_property
+    def entities(self) -> list[Entry]:
+        return read_dictionary(self.t.entity_dict, "entity", "aliases")
+
+    @cached_property
+    def topics(self) -> list[Entry]:
+        return read_dictionary(self.t.topic_dict, "topic", "keywords")
+
+    @cached_property
+    def cap_bound(self) -> int:
+        return curate.largest_cap(self.t.feeds, self.rules)
+
+    # stages, in flow order
+    @cached_property
+    def hits(self) -> DataFrame:
+        return curate.scan_search_pages(self.t.search_pages)
+
+    @cached_property
+    def allowed(self) -> DataFrame:
+        return curate.filter_url_allowlist(self.hits, self.rules)
+
+    @cached_property
+    def keyworded(self) -> DataFrame:
+        return curate.filter_keywords(self.allowed, self.rules)
+
+    @cached_property
+    def tagged(self) -> DataFrame:
+        return curate.accepted_hits(self.t.search_pages, self.entities, self.rules)
+
+    @cached_property
+    def tagged_stage(self) -> DataFrame:
+        """The tagged hits, written once: every later stage reads them."""
+        return stage(self.tagged, "tagged")
+
+    @cached_property
+    def budget(self) -> DataFrame:
+        return stage(curate.page_budget(self.t.search_pages, self.tagged_stage, self.t.feeds,
+                                        self.rules), "budget")
+
+    @cached_property
+    def budgeted(self) -> DataFrame:
+        return curate.budgeted_hits(self.tagged_stage, self.budget)
+
+    @cached_property
+    def deduped(self) -> DataFrame:
+        return curate.dedup_by_url(self.budgeted, "link")
+
+    @cached_property
+    def capped(self) -> DataFrame:
+        return stage(curate.cap_results(self.deduped, self.t.feeds, self.rules, self.cap_bound),
+                     "capped")
+
+    @cached_property
+    def outcomes(self) -> DataFrame:
+        return feed.run_outcomes(self.t.runs, self.budget, self.capped)
+
+    @cached_property
     def decisions(self) -> DataFrame:
-        return feed.fallback_to_snapshot(self.t.runs, self.ledger, self.t.manifests,
-                                         self.t.snapshots)
+        return stage(feed.fallback_to_snapshot(self.outcomes, self.t.manifests,
+                                               self.t.snapshots), "decisions")
 
+    @cached_property
     def feed_rows(self) -> DataFrame:
-        return feed.build_feed(self.t.runs, self.ledger, self.t.manifests, self.t.snapshots)
+        items = curate.project_items(self.capped, self.t.runs)
+        return feed.build_feed(items, self.decisions, self.t.snapshots)
 
-
-def _hits(ctx: FeedContext) -> DataFrame:
-    return curate.scan_search_pages(ctx.t.search_pages)
+    @cached_property
+    def fresh_rows(self) -> DataFrame:
+        """Published rows the runs fetched themselves (no fallback rows)."""
+        return self.feed_rows.where(~F.col("is_fallback"))
 
 
 def scan_search_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Landed pages flattened into ordered hits."""
-    return _hits(FeedContext(spark, folder))
+    return FeedContext(spark, folder).hits
 
 
 def filter_url_allowlist(spark: SparkSession, folder: str) -> DataFrame:
     """Hits whose link lies in an allowed forum section."""
-    ctx = FeedContext(spark, folder)
-    return curate.filter_url_allowlist(_hits(ctx), ctx.rules)
+    return FeedContext(spark, folder).allowed
 
 
 def filter_keywords(spark: SparkSession, folder: str) -> DataFrame:
     """Allowed hits naming an interview keyword as a whole word."""
-    ctx = FeedContext(spark, folder)
-    return curate.filter_keywords(curate.filter_url_allowlist(_hits(ctx), ctx.rules), ctx.rules)
+    return FeedContext(spark, folder).keyworded
 
 
 def tag_entity(spark: SparkSession, folder: str) -> DataFrame:
     """Keyword-accepted hits labelled with their first dictionary entity."""
-    ctx = FeedContext(spark, folder)
-    return curate.accepted_hits(ctx.t.search_pages, ctx.entities, ctx.rules)
+    return FeedContext(spark, folder).tagged
 
 
 def project_items(spark: SparkSession, folder: str) -> DataFrame:
     """Tagged hits as feed items stamped with their run's start time."""
     ctx = FeedContext(spark, folder)
-    return curate.project_items(curate.accepted_hits(ctx.t.search_pages, ctx.entities, ctx.rules),
-                                ctx.t.runs)
+    return curate.project_items(ctx.tagged, ctx.t.runs)
 
 
 def page_budget(spark: SparkSession, folder: str) -> DataFrame:
     """Which landed pages the fetch loop would have used, and whether each run failed."""
-    return curate.page_budget(FeedContext(spark, folder).ledger)
-
-
-def _with_first_seen(hits: DataFrame, runs: DataFrame) -> DataFrame:
-    return curate.project_items(hits, runs)
+    return FeedContext(spark, folder).budget.select(*curate.PAGE_BUDGET_COLUMNS)
 
 
 def dedup_by_url(spark: SparkSession, folder: str) -> DataFrame:
     """First item per exact URL in each run, over the used pages."""
     ctx = FeedContext(spark, folder)
-    return _with_first_seen(curate.deduped_hits(ctx.ledger), ctx.t.runs)
+    return curate.project_items(ctx.deduped, ctx.t.runs)
 
 
 def cap_results(spark: SparkSession, folder: str) -> DataFrame:
     """The first C de-duplicated items of each run."""
     ctx = FeedContext(spark, folder)
-    return _with_first_seen(curate.capped_hits(ctx.ledger), ctx.t.runs)
+    return curate.project_items(ctx.capped, ctx.t.runs)
 
 
 def fallback_to_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Per run: stale or fresh, and where its published rows come from."""
-    return FeedContext(spark, folder).decisions()
+    return FeedContext(spark, folder).decisions
 
 
 def build_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Every run's curated, de-duplicated, capped items, or its fallback snapshot's items."""
-    return FeedContext(spark, folder).feed_rows()
-
-
-def count_by_run(df: DataFrame, name: str) -> DataFrame:
-    return df.groupBy("run_id").agg(F.count(F.lit(1)).alias(name))
+    return FeedContext(spark, folder).feed_rows
