@@ -105,3 +105,17 @@ def parse_iso(col: Column | str) -> Column:
     """ISO-8601 text with an offset to a timestamp; unparsable text gives null."""
     c = F.col(col) if isinstance(col, str) else col
     return F.try_to_timestamp(c)
+
+
+def sql_string(text: str) -> str:
+    """``text`` as a Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("\n", "\\n") + "'"
+
+
+def ordered_join(value: str, separator: str, *order_by: str) -> Column:
+    """Aggregate: the group's ``value`` texts in ``order_by`` order, joined by ``separator``.
+
+    ``value`` and ``order_by`` are column names or SQL expressions; null values are skipped.
+    """
+    return F.expr(f"listagg({value}, {sql_string(separator)}) "
+                  f"WITHIN GROUP (ORDER BY {', '.join(order_by)})")
