@@ -37,9 +37,9 @@ def read_latest_snapshot(manifests: DataFrame, snapshots: DataFrame) -> DataFram
     manifest is never used instead.
     """
     latest = latest_manifest(manifests).where(F.col("json_path").isNotNull())
-    return (snapshot_items(snapshots.join(latest.select("json_path", "feed_id"), "json_path")
-                           .select("json_path", F.col("feed_id"), "items"),
-                           "feed_id", "json_path")
+    chosen = snapshots.select("json_path", "items").join(latest.select("json_path", "feed_id"),
+                                                          "json_path")
+    return (snapshot_items(chosen, "feed_id", "json_path")
             .select("feed_id", "json_path", "seq", "title", "url", "snippet", "company",
                     "first_seen"))
 

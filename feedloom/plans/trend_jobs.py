@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.functions.dictionaries import Entry
-from feedloom.operators import reports, snapshots, trends
+from feedloom.operators import reports, trends
 from feedloom.plans.feed_jobs import FeedContext
 from feedloom.session import stage
 
@@ -184,15 +184,3 @@ def choose_summary(spark: SparkSession, folder: str) -> DataFrame:
     ctx = FeedContext(spark, folder)
     return reports.choose_summary(ctx.t.runs, ctx.t.feeds, ctx.t.model_replies,
                                   run_lists(ctx).digest)
-
-
-def read_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Items of each feed's latest snapshot, in stored order."""
-    ctx = FeedContext(spark, folder)
-    return snapshots.read_latest_snapshot(ctx.t.manifests, ctx.t.snapshots)
-
-
-def audit_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    """Every distinct manifest row checked against the stored snapshots."""
-    ctx = FeedContext(spark, folder)
-    return snapshots.audit_snapshots(ctx.t.manifests, ctx.t.snapshots)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC dates and adaptive execution, which
@@ -65,12 +66,25 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def stage(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` as Parquet to a fresh folder under the shared folder and read it back.
+    """Materialize an intermediate result that several later steps read.
 
-    Used for intermediate results that several later steps read: the lineage is cut,
-    the work behind them runs once, and a lost executor recomputes nothing upstream.
+    With a shared folder configured (``spark.checkpoint.dir``) the rows are written
+    as Parquet to a fresh folder under it and read back: the lineage is cut, the work
+    behind them runs once, and a lost executor recomputes nothing upstream. Without
+    one, the rows are persisted in Spark's block manager (memory, then disk), which
+    still runs the work once and keeps the plan small.
     """
     spark = df.sparkSession
+    if not has_shared_dir(spark):
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        kept.count()
+        return kept
     path = new_work_dir(spark, purpose)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def has_shared_dir(spark: SparkSession) -> bool:
+    """True when the session names a folder shared by all executors."""
+    return bool(spark.conf.get("spark.checkpoint.dir", None)
+                or spark.sparkContext.getCheckpointDir())
