@@ -3,13 +3,13 @@
 The dictionaries are small, ordered configuration tables (tens of entries).
 They are read once on the driver, behind a size check, and turned into
 literal ``CASE``/``array`` expressions, so tagging stays inside whole-stage
-codegen with no join and no Python in the row path. Large dictionaries are
-split into chunks of ``CHUNK`` entries whose results are combined with
-``least``, which keeps every generated method within the JVM's size limits.
+codegen with no join and no Python in the row path. Entity terms of ordinary text are tested with ``contains`` on the text
+lower-cased once; only rare texts fall back to a Unicode regex scan.
 """
 
 from __future__ import annotations
 
+import functools
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -22,9 +22,6 @@ from feedloom.functions.text import any_literal
 MAX_ENTRIES = 20_000
 MAX_TERMS = 100_000
 
-# Entries compiled into one CASE chain.
-CHUNK = 64
-
 # Label of items no topic keyword matches.
 OTHER_TOPIC = "Other"
 
@@ -50,30 +47,108 @@ def read_dictionary(df: DataFrame, name_col: str, terms_col: str) -> list[Entry]
     return entries
 
 
-def first_entity(entries: list[Entry], text: Column) -> Column:
-    """Name of the smallest-ordinal entry with a term that is a substring of ``text``.
+
+
+def _stable_char(ch: str) -> bool:
+    low = ch.lower()
+    return len(low) == 1 and ch.upper().lower() == low and ch != "\u03a3"
+
+
+@functools.cache
+def _unstable_chars() -> tuple[str, ...]:
+    """Characters whose lower case does not stand for their whole case class.
+
+    A character is listed when lower-casing it gives more than one character, or when
+    lower-casing its upper case gives something else (long s, dotless i, final sigma,
+    micro sign, Greek symbol variants, sharp s...). Capital sigma is listed as well,
+    because lower-casing a whole string turns it into a final sigma at word ends.
+    """
+    return tuple(chr(c) for c in range(0x80, 0x30000) if not _stable_char(chr(c)))
+
+
+
+
+def _case_partners(a: str, b: str) -> bool:
+    return a == b or a.upper() == b.upper() or a.lower() == b.lower()
+
+
+def risky_chars(terms: list[str]) -> str | None:
+    """Regex class of text characters that can defeat a lower-cased substring test.
+
+    These are the unstable characters that a case-insensitive match may pair with a
+    character of some term, plus dotted capital I (its lower case has two
+    characters). A text free of them finds a stable term by "lower-cased text
+    contains lower-cased term" exactly when a case-insensitive match under simple
+    case folding does. None when no character is risky.
+    """
+    term_chars = {c for t in terms for c in t}
+    risky = {u for u in _unstable_chars() if any(_case_partners(u, d) for d in term_chars)}
+    risky.add("\u0130")
+    return "[" + "".join("\\x{%x}" % ord(c) for c in sorted(risky)) + "]"
+
+
+def _stable(term: str) -> bool:
+    """True when ``term`` has no character of unstable case."""
+    return all(_stable_char(c) for c in term)
+
+
+
+# Most terms compiled into one CASE chain; larger dictionaries use one array scan.
+MAX_CHAIN_TERMS = 256
+
+
+def with_first_entity(df: DataFrame, entries: list[Entry], text: Column,
+                      name: str = "entity") -> DataFrame:
+    """Add column ``name``: the smallest-ordinal entry with a term that is a substring of ``text``.
 
     Terms are used verbatim and compared with Unicode simple case folding; an
     entry without terms never matches. Null when nothing matches.
+
+    Two exact paths. In texts without a risky character (see :func:`risky_chars`;
+    the usual case), terms are found with ``contains`` on the text lower-cased
+    once, a fast byte search, in one ``CASE`` chain in dictionary order. Other
+    texts scan all terms with a case-insensitive Unicode regex in one higher-order
+    function over a literal array, so that rare path adds little generated code.
+    The text and its lower case are separate columns: inside a conditional branch
+    Spark would not share one lower-casing between the terms.
     """
     usable = [e for e in entries if e.terms]
     if not usable:
-        return F.lit(None).cast("string")
-    chunks = [usable[i:i + CHUNK] for i in range(0, len(usable), CHUNK)]
-    if len(chunks) == 1:
-        return _case_chain(chunks[0], text, lambda e: F.lit(e.name))
-    candidates = [_case_chain(chunk, text,
-                              lambda e: F.struct(F.lit(e.ordinal).alias("o"), F.lit(e.name).alias("n")))
-                  for chunk in chunks]
-    return F.least(*candidates).getField("n")
-
-
-def _case_chain(entries: list[Entry], text: Column, value) -> Column:
-    expr = None
-    for e in entries:
-        cond = text.rlike(any_literal(e.terms))
-        expr = F.when(cond, value(e)) if expr is None else expr.when(cond, value(e))
-    return expr
+        return df.withColumn(name, F.lit(None).cast("string"))
+    staged = (df.withColumn("_fe_text", text)
+              .withColumn("_fe_low", F.lower(F.col("_fe_text"))))
+    raw, low = F.col("_fe_text"), F.col("_fe_low")
+    if sum(len(e.terms) for e in usable) > MAX_CHAIN_TERMS:
+        return staged.withColumn(name, _scan_terms(usable, raw)).drop("_fe_text", "_fe_low")
+    plain = ~raw.rlike(risky_chars([t for e in usable for t in e.terms]))
+
+    def fast(e: Entry) -> Column:
+        cond = None
+        for t in e.terms:
+            hit = (low.contains(F.lit(t.lower())) if _stable(t)
+                   else raw.rlike(any_literal([t])))
+            cond = hit if cond is None else (cond | hit)
+        return cond
+
+    chain = None
+    for e in usable:
+        chain = (F.when(fast(e), F.lit(e.name)) if chain is None
+                 else chain.when(fast(e), F.lit(e.name)))
+    return (staged.withColumn(name, F.when(plain, chain).otherwise(_scan_terms(usable, raw)))
+            .drop("_fe_text", "_fe_low"))
+
+
+def _scan_terms(usable: list[Entry], text: Column) -> Column:
+    """First entry by ordinal with a term matching ``text`` case-insensitively (regex)."""
+    terms = F.array(*[
+        F.struct(F.lit(e.ordinal).alias("ordinal"), F.lit(any_literal([t])).alias("regex"))
+        for e in usable for t in e.terms])
+    found = F.filter(terms, lambda x: F.regexp_like(text, x["regex"]))
+    best = F.array_min(F.transform(found, lambda x: x["ordinal"]))
+    names: list[Column] = []
+    for e in usable:
+        names += [F.lit(e.ordinal), F.lit(e.name)]
+    return F.when(best.isNotNull(), F.try_element_at(F.create_map(*names), best))
 
 
 def topic_set(entries: list[Entry], lowered_text: Column, other: str = OTHER_TOPIC) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedloom.functions.dictionaries import Entry, first_entity
+from feedloom.functions.dictionaries import Entry, with_first_entity
 from feedloom.operators.curate import has_keyword, hit_text, url_allowed
 from feedloom.rules import FeedRules
 
@@ -28,8 +28,11 @@ def rule_counts(hits: DataFrame, entities: list[Entry], rules: FeedRules) -> Dat
     """``(run_id, hits, allowed, keyworded, tagged)`` from one pass over the hits."""
     allowed = url_allowed(F.col("link"), rules)
     keyworded = allowed & has_keyword(hit_text(), rules)
-    tagged = keyworded & first_entity(entities, hit_text()).isNotNull()
-    flags = hits.select("run_id", allowed.alias("a"), keyworded.alias("k"), tagged.alias("t"))
+    flags = with_first_entity(
+        hits.select("run_id", "link", "title", "snippet", allowed.alias("a"),
+                    keyworded.alias("k")), entities, hit_text(), "_entity")
+    flags = flags.select("run_id", "a", "k",
+                         (F.col("k") & F.col("_entity").isNotNull()).alias("t"))
     return flags.groupBy("run_id").agg(
         _count("hits"),
         F.count(F.when(F.col("a"), F.lit(1))).alias("allowed"),

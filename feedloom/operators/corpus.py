@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedloom.functions.dictionaries import Entry, first_entity, topic_set
+from feedloom.functions.dictionaries import Entry, topic_set, with_first_entity
 from feedloom.functions.text import any_whole_word, joined
 
 # Most distinct site lengths a search compiles into one explode.
@@ -26,7 +26,7 @@ def post_text() -> Column:
 
 def tag_posts_entity(posts: DataFrame, entities: list[Entry]) -> DataFrame:
     """Every post with the first dictionary entity its text names (null when none)."""
-    return posts.select("post_id", first_entity(entities, post_text()).alias("entity"))
+    return with_first_entity(posts, entities, post_text()).select("post_id", "entity")
 
 
 def classify_posts_topics(posts: DataFrame, topics: list[Entry]) -> DataFrame:

@@ -28,7 +28,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedloom.functions.dictionaries import Entry, first_entity
+from feedloom.functions.dictionaries import Entry, with_first_entity
 from feedloom.functions.text import any_whole_word, joined, url_prefix_pattern
 from feedloom.rules import FeedRules
 
@@ -114,8 +114,11 @@ def tag_entity(hits: DataFrame, entities: list[Entry]) -> DataFrame:
 
     Dictionary order wins over position in the text; hits no entity names are dropped.
     """
-    return (hits.withColumn("entity", first_entity(entities, hit_text()))
-            .where(F.col("entity").isNotNull()))
+    # Drop untagged rows by exploding a zero- or one-element array: a plain filter on the
+    # new column would be pushed below its projection and evaluate the lookup twice.
+    tagged = with_first_entity(hits, entities, hit_text(), "_entity")
+    return (tagged.withColumn("entity", F.explode(F.array_compact(F.array("_entity"))))
+            .drop("_entity"))
 
 
 def curate_hits(hits: DataFrame, entities: list[Entry], rules: FeedRules) -> DataFrame:

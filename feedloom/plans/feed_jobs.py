@@ -21,7 +21,7 @@ from feedloom.functions.dictionaries import Entry, read_dictionary
 from feedloom.operators import curate, feed
 from feedloom.rules import FeedRules
 from feedloom.session import stage, use_job_settings
-from feedloom.sources.tables import FeedTables
+from feedloom.sources.tables import FeedTables, spread
 
 
 class FeedContext:
@@ -45,10 +45,20 @@ class FeedContext:
     def cap_bound(self) -> int:
         return curate.largest_cap(self.t.feeds, self.rules)
 
+    @cached_property
+    def pages(self) -> DataFrame:
+        """The landed pages, spread over all cores when the scan has few splits."""
+        return spread(self.t.search_pages)
+
+    @cached_property
+    def posts(self) -> DataFrame:
+        """The post corpus, spread over all cores when the scan has few splits."""
+        return spread(self.t.posts)
+
     # stages, in flow order
     @cached_property
     def hits(self) -> DataFrame:
-        return curate.scan_search_pages(self.t.search_pages)
+        return curate.scan_search_pages(self.pages)
 
     @cached_property
     def allowed(self) -> DataFrame:
@@ -60,7 +70,7 @@ class FeedContext:
 
     @cached_property
     def tagged(self) -> DataFrame:
-        return curate.accepted_hits(self.t.search_pages, self.entities, self.rules)
+        return curate.accepted_hits(self.pages, self.entities, self.rules)
 
     @cached_property
     def tagged_stage(self) -> DataFrame:
@@ -69,7 +79,7 @@ class FeedContext:
 
     @cached_property
     def budget(self) -> DataFrame:
-        return stage(curate.page_budget(self.t.search_pages, self.tagged_stage, self.t.feeds,
+        return stage(curate.page_budget(self.pages, self.tagged_stage, self.t.feeds,
                                         self.rules), "budget")
 
     @cached_property
