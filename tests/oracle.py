@@ -78,18 +78,25 @@ def _row_value(x):
 
 def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
     rel = con.sql(sql)
-    cols = rel.columns
-    rows = [tuple(_norm(_duck_value(x)) for x in r) for r in rel.fetchall()]
+    cols, types = rel.columns, rel.types
+    rows = [tuple(_norm(_duck_value(x, t)) for x, t in zip(r, types)) for r in rel.fetchall()]
     return cols, rows
 
 
-def _duck_value(x):
-    if isinstance(x, dict):
+def _duck_value(x, kind):
+    """A DuckDB value as Spark's Python form: maps as dicts, structs as tuples."""
+    if x is None:
+        return None
+    if kind.id == "map":
+        value_kind = dict(kind.children)["value"]
         if set(x.keys()) == {"key", "value"} and isinstance(x["key"], list):
-            return {k: _duck_value(v) for k, v in zip(x["key"], x["value"])}
-        return tuple(_duck_value(v) for v in x.values())
-    if isinstance(x, list):
-        return [_duck_value(v) for v in x]
+            x = dict(zip(x["key"], x["value"]))
+        return {k: _duck_value(v, value_kind) for k, v in x.items()}
+    if kind.id == "struct":
+        return tuple(_duck_value(x[name], child) for name, child in kind.children)
+    if kind.id == "list":
+        child = kind.children[0][1]
+        return [_duck_value(v, child) for v in x]
     return x
 
 
