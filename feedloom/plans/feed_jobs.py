@@ -27,11 +27,20 @@ from feedloom.sources.tables import FeedTables, spread
 class FeedContext:
     """Tables, rules, compiled dictionaries and the curation stages of one job."""
 
-    def __init__(self, spark: SparkSession, folder: str, rules: FeedRules | None = None):
+    def __init__(self, spark: SparkSession, folder: str, rules: FeedRules | None = None,
+                 pages: DataFrame | None = None, runs: DataFrame | None = None):
+        """``pages`` and ``runs`` replace the folder's search pages and runs, e.g. to
+        rebuild only the runs a batch of newly landed pages touched."""
         use_job_settings(spark)
         self.spark = spark
         self.t = FeedTables(spark, folder)
         self.rules = rules or FeedRules()
+        self._pages = pages
+        self._runs = runs
+
+    @cached_property
+    def runs(self) -> DataFrame:
+        return self._runs if self._runs is not None else self.t.runs
 
     @cached_property
     def entities(self) -> list[Entry]:
@@ -48,7 +57,7 @@ class FeedContext:
     @cached_property
     def pages(self) -> DataFrame:
         """The landed pages, spread over all cores when the scan has few splits."""
-        return spread(self.t.search_pages)
+        return spread(self._pages if self._pages is not None else self.t.search_pages)
 
     @cached_property
     def posts(self) -> DataFrame:
@@ -97,7 +106,7 @@ class FeedContext:
 
     @cached_property
     def outcomes(self) -> DataFrame:
-        return feed.run_outcomes(self.t.runs, self.budget, self.capped)
+        return feed.run_outcomes(self.runs, self.budget, self.capped)
 
     @cached_property
     def decisions(self) -> DataFrame:
@@ -106,7 +115,7 @@ class FeedContext:
 
     @cached_property
     def feed_rows(self) -> DataFrame:
-        items = curate.project_items(self.capped, self.t.runs)
+        items = curate.project_items(self.capped, self.runs)
         return feed.build_feed(items, self.decisions, self.t.snapshots)
 
     @cached_property
