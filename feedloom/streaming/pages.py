@@ -185,7 +185,7 @@ def hourly_count_updater(spark: SparkSession, rows_table: str, counts_table: str
         # Recount only hits of the touched hours; page keys stay whole, since a copy
         # and its first landing may fall in different hours.
         candidates = (rows.where(F.col("kind") == HIT).withColumn("hour", hour)
-                      .join(F.broadcast(hours), "hour", "left_semi").drop("hour"))
+                      .join(hours, "hour", "left_semi").drop("hour"))
         scoped = rows.where(F.col("kind") == PAGE_KEY).unionByName(candidates)
         # A zero row per touched hour replaces an hour whose hits all turned out hidden.
         zeros = hours.select(F.lit(None).cast("string").alias("entity"), "hour",
