@@ -138,17 +138,31 @@ def search_corpus(spark: SparkSession, folder: str) -> DataFrame:
     return corpus.search_corpus(ctx.t.feeds, ctx.posts, names, list(ctx.rules.intents))
 
 
+# Groups whose sketch estimate is at most this are counted exactly: a sketch is least
+# accurate, relative to the count, on small groups, and exact counting of them is cheap.
+EXACT_BELOW = 200
+
+
 def approx_distinct_urls_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct accepted URLs per feed and UTC day of the run's start.
 
     A HyperLogLog++ sketch per group (relative standard deviation 1%), merged
-    map-side: no distinct URL set is ever gathered.
+    map-side: no distinct URL set of a large group is ever gathered. Groups the
+    sketch puts at or below ``EXACT_BELOW`` are recounted exactly, by a distinct
+    over their rows only, so small counts come out exact.
     """
     ctx = FeedContext(spark, folder)
     days = ctx.t.runs.select("run_id", F.to_date("started_at").alias("day"))
-    return (ctx.tagged.join(days, "run_id")
-            .groupBy("feed_id", "day")
-            .agg(F.approx_count_distinct("link", 0.01).cast("double").alias("approx_urls")))
+    rows = ctx.tagged_stage.select("feed_id", "run_id", "link").join(days, "run_id")
+    sketched = (rows.groupBy("feed_id", "day")
+                .agg(F.approx_count_distinct("link", 0.01).alias("approx")))
+    small = sketched.where(F.col("approx") <= F.lit(EXACT_BELOW)).select("feed_id", "day")
+    exact = (rows.join(small, ["feed_id", "day"], "left_semi")
+             .select("feed_id", "day", "link").distinct()
+             .groupBy("feed_id", "day").agg(F.count(F.lit(1)).alias("exact")))
+    return (sketched.join(exact, ["feed_id", "day"], "left")
+            .select("feed_id", "day",
+                    F.coalesce("exact", "approx").cast("double").alias("approx_urls")))
 
 
 def approx_run_yield_quantiles(spark: SparkSession, folder: str) -> DataFrame:
