@@ -58,9 +58,10 @@ def hourly_entity_count_stream(spark: SparkSession, source: str, folder: str, ro
                                files_per_batch: int | None = 1) -> DataFrame:
     """Tagged hits per entity and hour, rewriting the hours each micro-batch changes."""
     stream = sp.read_page_stream(spark, source, files_per_batch)
-    entities = FeedContext(spark, folder).entities
+    ctx = FeedContext(spark, folder)
     counts = f"{root}/hourly"
-    handler = sp.hourly_count_updater(spark, f"{root}/rows", counts)
+    handler = sp.hourly_count_updater(spark, ctx.t.runs, f"{root}/rows", counts)
+    entities = ctx.entities
     sp.drain(sp.for_each_batch(sp.landed_rows(stream, entities), handler,
                                f"{root}/checkpoints/hourly"))
     return sp.read_hourly_counts(spark, counts)
@@ -80,24 +81,29 @@ def latest_reply_stream(spark: SparkSession, source: str, root: str,
 def feed_updater(spark: SparkSession, folder: str, root: str):
     """A ``foreachBatch`` handler that lands pages and rebuilds the runs they touch.
 
-    Batch ``b`` writes its pages to ``<root>/pages/batch=b``, then rebuilds the feed
-    of every run with a page in the batch (all runs in the first batch, so runs
-    without pages get their fallback too) from all pages landed so far, writing
-    the rows to ``<root>/feed/batch=b`` and the rebuilt runs to
-    ``<root>/touched/batch=b``. A replayed batch rewrites its own folders only.
+    Batch ``b`` writes its pages under ``<root>/pages/run_day=<d>/batch=b``, then
+    rebuilds the feed of every run with a page in the batch (all runs in the first
+    batch, so runs without pages get their fallback too) from all pages landed so
+    far for those runs, reading only the run days involved. The rows go to
+    ``<root>/feed/batch=b`` and the rebuilt runs to ``<root>/touched/batch=b``. A
+    replayed batch rewrites its own folders only.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         pages_table = f"{root}/pages"
-        batch.write.mode("overwrite").parquet(f"{pages_table}/batch={batch_id}")
         base = FeedContext(spark, folder)
-        mine = spark.read.schema(SEARCH_PAGES).parquet(f"{pages_table}/batch={batch_id}")
-        runs = base.t.runs
+        sp.write_batch_by_day(sp.with_run_day(batch, base.t.runs), pages_table, batch_id)
+        landed = spark.read.parquet(pages_table)
+        mine = landed.where(F.col("batch") == F.lit(batch_id))
+        runs = base.t.runs.withColumn(
+            "run_day", F.coalesce(F.date_format("started_at", "yyyy-MM-dd"), F.lit(sp.NO_DAY)))
         if batch_id > 0:
             runs = runs.join(mine.select("run_id").distinct(), "run_id", "left_semi")
         runs = runs.persist(StorageLevel.MEMORY_AND_DISK)
-        landed = (spark.read.schema(SEARCH_PAGES).parquet(pages_table)
-                  .join(runs.select("run_id"), "run_id", "left_semi"))
-        ctx = FeedContext(spark, folder, pages=landed, runs=runs)
+        days = sp.days_of(runs)
+        pages = (landed.where(F.col("run_day").isin(days))
+                 .join(runs.select("run_id"), "run_id", "left_semi")
+                 .select(*SEARCH_PAGES.fieldNames()))
+        ctx = FeedContext(spark, folder, pages=pages, runs=runs.drop("run_day"))
         ctx.feed_rows.write.mode("overwrite").parquet(f"{root}/feed/batch={batch_id}")
         runs.select("run_id").write.mode("overwrite").parquet(f"{root}/touched/batch={batch_id}")
         runs.unpersist()

@@ -17,9 +17,10 @@ the jobs here split the work in two:
   landed rows, never a pass per micro-batch.
 
 Jobs whose result is revised by late pages (hourly counts, the feed itself)
-use ``foreachBatch``: each micro-batch appends its rows to a folder named after
-the batch id (rewritten as a whole if the batch is replayed after a failure)
-and then recomputes only the groups the batch touched.
+use ``foreachBatch``: each micro-batch writes its rows into folders named after
+its run days and its batch id (rewritten as a whole if the batch is replayed
+after a failure) and then recomputes only the run days the batch touched,
+reading only those days' folders.
 """
 
 from __future__ import annotations
@@ -163,44 +164,72 @@ def hourly_counts(rows: DataFrame) -> DataFrame:
 
 # --- hourly counts kept up to date ----------------------------------------------------------
 
-def hourly_count_updater(spark: SparkSession, rows_table: str, counts_table: str
-                         ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` handler that lands a batch and rewrites the hours it changes.
+def run_days(runs: DataFrame) -> DataFrame:
+    """``(run_id, run_day)``: the UTC start date of every run, as text."""
+    return runs.select("run_id", F.date_format("started_at", "yyyy-MM-dd").alias("run_day"))
 
-    The batch's landed rows go to ``<rows_table>/batch=<id>``. The hours to rewrite
-    are those of the batch's hits and of earlier hits that share a ``(run_id,
-    start)`` with a page of the batch (a first copy arriving late hides them). Those
-    hours are recounted from all landed rows and written with dynamic partition
-    overwrite, so every other hour of ``counts_table`` stays as it is.
+
+def with_run_day(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """Add ``run_day``; rows of runs missing from ``runs`` get ``none``."""
+    return (rows.join(run_days(runs), "run_id", "left")
+            .withColumn("run_day", F.coalesce("run_day", F.lit(NO_DAY))))
+
+
+NO_DAY = "none"
+
+
+def write_batch_by_day(rows: DataFrame, table: str, batch_id: int) -> None:
+    """Write a micro-batch's rows to ``table`` partitioned by ``run_day`` and ``batch``.
+
+    Dynamic partition overwrite replaces only this batch's folders, so a batch
+    replayed after a failure rewrites its own rows and nothing else.
+    """
+    (rows.withColumn("batch", F.lit(batch_id))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("run_day", "batch").parquet(table))
+
+
+def days_of(df: DataFrame) -> list[str]:
+    """Distinct ``run_day`` values of ``df`` (at most one per calendar day of runs)."""
+    return sorted(r["run_day"] for r in df.select("run_day").distinct().collect())
+
+
+def hourly_count_updater(spark: SparkSession, runs: DataFrame, rows_table: str,
+                         partials_table: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` handler that lands curated rows and refreshes hourly counts.
+
+    Every landed row carries the start day of its run, and all copies of a page
+    share their run, so a page landing late can only change counts of its own run
+    day. The handler writes the batch's rows under their run days, then recounts
+    ``(entity, hour)`` for each run day the batch touched, from the rows of those
+    days only, and replaces those days' partial counts. The hourly table is the sum
+    of the partial counts of all run days, a table of at most entities x hours x
+    days of lateness rows.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{rows_table}/batch={batch_id}")
+        write_batch_by_day(with_run_day(batch, runs), rows_table, batch_id)
         rows = spark.read.parquet(rows_table)
-        mine = spark.read.parquet(f"{rows_table}/batch={batch_id}")
-        touched_keys = mine.where(F.col("kind") == PAGE_KEY).select("run_id", "start").distinct()
-        hour = F.date_trunc("hour", "fetched_at")
-        hours = (rows.where(F.col("kind") == HIT)
-                 .join(touched_keys, ["run_id", "start"], "left_semi")
-                 .select(hour.alias("hour")).distinct())
-        # Recount only hits of the touched hours; page keys stay whole, since a copy
-        # and its first landing may fall in different hours.
-        candidates = (rows.where(F.col("kind") == HIT).withColumn("hour", hour)
-                      .join(hours, "hour", "left_semi").drop("hour"))
-        scoped = rows.where(F.col("kind") == PAGE_KEY).unionByName(candidates)
-        # A zero row per touched hour replaces an hour whose hits all turned out hidden.
-        zeros = hours.select(F.lit(None).cast("string").alias("entity"), "hour",
-                             F.lit(0).cast("long").alias("n"))
-        counts = (hourly_counts(scoped.drop("batch")).unionByName(zeros)
-                  .withColumn("hour_key", F.date_format("hour", "yyyy-MM-dd'T'HH")))
-        (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("hour_key").parquet(counts_table))
+        touched = days_of(rows.where(F.col("batch") == F.lit(batch_id)))
+        if not touched:
+            return
+        scoped = rows.where(F.col("run_day").isin(touched))
+        counts = (first_copy_hits(scoped)
+                  .groupBy("run_day", "entity", F.date_trunc("hour", "fetched_at").alias("hour"))
+                  .agg(F.count(F.lit(1)).alias("n")))
+        # A zero row per touched day replaces a day whose hits all turned out hidden.
+        zeros = spark.createDataFrame([(d,) for d in touched], "run_day string").select(
+            "run_day", F.lit(None).cast("string").alias("entity"),
+            F.lit(None).cast("timestamp").alias("hour"), F.lit(0).cast("long").alias("n"))
+        (counts.unionByName(zeros)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("run_day").parquet(partials_table))
     return handle
 
 
-def read_hourly_counts(spark: SparkSession, counts_table: str) -> DataFrame:
-    """The hourly counts table: ``entity, hour, n``."""
-    return (spark.read.parquet(counts_table).where(F.col("n") > 0)
-            .select("entity", "hour", "n"))
+def read_hourly_counts(spark: SparkSession, partials_table: str) -> DataFrame:
+    """The hourly counts: ``entity, hour, n`` summed over the run days' partial counts."""
+    return (spark.read.parquet(partials_table).where(F.col("n") > 0)
+            .groupBy("entity", "hour").agg(F.sum("n").cast("long").alias("n")))
 
 
 # --- model replies ------------------------------------------------------------------------
