@@ -13,6 +13,12 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.dictionaries import Entry, with_first_entity
 from feedloom.operators.curate import has_keyword, hit_text, url_allowed
+from feedloom.operators.ordering import (
+    day_bucket,
+    last_seen_within,
+    rank_within,
+    running_sum_within,
+)
 from feedloom.rules import FeedRules
 
 
@@ -128,13 +134,17 @@ def snapshot_drift(snapshots: DataFrame) -> DataFrame:
     """URLs added, removed and kept between each feed's consecutive snapshots.
 
     Snapshots are ordered per feed by ``updated_at`` read as an instant, ties by
-    path; the window holds one narrow row per snapshot. URL sets are compared with
-    one full outer join on ``(json_path, url)``.
+    path; the previous snapshot is found per day slice of a feed (see
+    :mod:`feedloom.operators.ordering`), so a feed with most of the publishes is not
+    ordered in one task. URL sets are compared with one full outer join on
+    ``(json_path, url)``.
     """
     keys = snapshots.select("feed_id", "json_path",
                             F.try_to_timestamp("updated_at").alias("ts"))
-    w = Window.partitionBy("feed_id").orderBy(F.col("ts").asc_nulls_first(), "json_path")
-    pairs = keys.select("feed_id", "json_path", F.lag("json_path").over(w).alias("prev_path"))
+    pairs = last_seen_within(keys, ["feed_id"], [F.col("ts").asc_nulls_first(),
+                                                 F.col("json_path").asc()],
+                             day_bucket(F.col("ts")), F.col("json_path"), "prev_path",
+                             include_current=False).select("feed_id", "json_path", "prev_path")
     urls = (snapshots.select("json_path", F.explode("items.url").alias("url"))
             .where(F.col("url").isNotNull() & (F.col("url") != ""))
             .distinct())
@@ -190,13 +200,14 @@ def fallback_streaks(decisions: DataFrame, runs: DataFrame) -> DataFrame:
     """Per feed with runs: the longest and the final streak of stale runs, and the last fresh run.
 
     Runs are ordered by ``started_at`` then ``run_id``; an island of stale runs is
-    keyed by the number of fresh runs before it.
+    keyed by the number of fresh runs up to it, a running count taken per day slice
+    of the feed (see :mod:`feedloom.operators.ordering`).
     """
     ordered = runs.select("run_id", "feed_id", "started_at").join(
         decisions.select("run_id", "stale"), "run_id", "left").fillna(False, subset=["stale"])
-    w = (Window.partitionBy("feed_id").orderBy("started_at", "run_id")
-         .rowsBetween(Window.unboundedPreceding, 0))
-    islands = ordered.withColumn("island", F.sum((~F.col("stale")).cast("int")).over(w))
+    islands = running_sum_within(ordered, ["feed_id"], [F.col("started_at"), F.col("run_id")],
+                                 day_bucket(F.col("started_at")),
+                                 (~F.col("stale")).cast("long"), "island")
     streaks = (islands.where("stale").groupBy("feed_id", "island").agg(_count("len")))
     per_feed = islands.groupBy("feed_id").agg(
         F.max("island").alias("last_island"),
@@ -225,12 +236,15 @@ def fallback_origin(runs: DataFrame, outcomes: DataFrame, history: DataFrame) ->
             .join(outcomes.select("run_id", "stale", "n_fresh"), "run_id", "left")
             .fillna({"stale": True, "n_fresh": 0})
             .join(history, "feed_id", "left"))
-    order = Window.partitionBy("feed_id").orderBy("started_at", "run_id")
-    upto = order.rowsBetween(Window.unboundedPreceding, 0)
-    rows = (rows.withColumn("pos", F.row_number().over(order))
-            .withColumn("anchor", F.max_by(F.struct("pos", "run_id", "n_fresh"),
-                                           F.when(~F.col("stale"), F.col("pos"))).over(upto))
-            .withColumn("first", F.first(F.struct("run_id", "n_fresh")).over(upto)))
+    order = [F.col("started_at"), F.col("run_id")]
+    bucket = day_bucket(F.col("started_at"))
+    first = (rows.groupBy("feed_id")
+             .agg(F.min(F.struct("started_at", "run_id", "n_fresh")).alias("_first"))
+             .select("feed_id", F.struct("_first.run_id", "_first.n_fresh").alias("first")))
+    rows = rank_within(rows, ["feed_id"], order, bucket, "pos")
+    rows = last_seen_within(rows, ["feed_id"], order, bucket,
+                            F.when(~F.col("stale"), F.struct("pos", "run_id", "n_fresh")),
+                            "anchor").join(first, "feed_id")
     partial = F.coalesce(F.col("has_manifest"), F.lit(False)) & F.col("manifest_path").isNull()
     from_snapshot = ~partial & F.col("snap_rows").isNotNull()
     fresh_anchor = F.col("anchor").isNotNull()

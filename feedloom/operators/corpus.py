@@ -9,11 +9,12 @@ feeds table. No post is paired with every feed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.dictionaries import Entry, topic_set, with_first_entity
 from feedloom.functions.text import any_whole_word, joined
+from feedloom.operators.ordering import rank_within
 
 # Most distinct site lengths a search compiles into one explode.
 MAX_SITE_LENGTHS = 1_000
@@ -50,28 +51,6 @@ def site_lengths(feeds: DataFrame) -> list[int]:
     return sorted(int(r[0]) for r in rows)
 
 
-def rank_within(df: DataFrame, group: str, order: list[Column], bucket: Column,
-                name: str = "seq") -> DataFrame:
-    """1-based rank of each row in ``group`` by ``order``, computed in two levels.
-
-    Rows are ranked inside ``(group, bucket)`` slices, where ``bucket`` must sort the
-    same way as ``order``'s leading key; each slice's offset is the running count of
-    the slices before it. A group with a third of all rows is thus spread over many
-    slices, and the only window over a whole group sees one row per slice.
-    """
-    sliced = df.withColumn("_bucket", bucket)
-    w_slice = Window.partitionBy(group, "_bucket").orderBy(*order)
-    sizes = sliced.groupBy(group, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    w_offset = (Window.partitionBy(group).orderBy("_bucket")
-                .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = sizes.select(group, "_bucket",
-                           F.coalesce(F.sum("_size").over(w_offset), F.lit(0)).alias("_off"))
-    return (sliced.withColumn("_rn", F.row_number().over(w_slice))
-            .join(offsets, [group, "_bucket"])
-            .withColumn(name, (F.col("_off") + F.col("_rn")).cast("long"))
-            .drop("_bucket", "_rn", "_off"))
-
-
 def search_corpus(feeds: DataFrame, posts: DataFrame, entity_names: list[str],
                   intents: list[str]) -> DataFrame:
     """Per feed, the posts on its site naming an entity and an intent, newest first.
@@ -104,5 +83,5 @@ def search_corpus(feeds: DataFrame, posts: DataFrame, entity_names: list[str],
                                                           "posted_at")
     # Newest first: slice by day (null dates last) so one feed spreads over many tasks.
     bucket = F.coalesce(-F.unix_date(F.to_date("posted_at")), F.lit(2 ** 31 - 1))
-    return rank_within(matched, "feed_id",
+    return rank_within(matched, ["feed_id"],
                        [F.col("posted_at").desc_nulls_last(), F.col("post_id").asc()], bucket)
