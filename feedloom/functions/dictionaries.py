@@ -138,6 +138,34 @@ def with_first_entity(df: DataFrame, entries: list[Entry], text: Column,
             .drop("_fe_text", "_fe_low"))
 
 
+def matching_terms(entries: list[Entry], text: Column) -> Column:
+    """Every ``(ordinal, name, term)`` of the dictionary whose term occurs in ``text``.
+
+    Same matching as :func:`with_first_entity` (verbatim terms, Unicode simple case
+    folding): a stable term is found by ``contains`` on the lower-cased text unless
+    the text holds a risky character; other cases use a case-insensitive regex.
+    One higher-order ``filter`` over a literal array of at most ``MAX_TERMS``
+    entries, so each row is checked against the dictionary without a join.
+    """
+    usable = [e for e in entries if e.terms]
+    kind = "array<struct<ordinal:int,name:string,term:string>>"
+    if not usable:
+        return F.array().cast(kind)
+    risky = risky_chars([t for e in usable for t in e.terms])
+    plain = ~text.rlike(risky)
+    low = F.lower(text)
+    terms = F.array(*[
+        F.struct(F.lit(e.ordinal).alias("ordinal"), F.lit(e.name).alias("name"),
+                 F.lit(t).alias("term"), F.lit(t.lower()).alias("low"),
+                 F.lit(_stable(t)).alias("stable"), F.lit(any_literal([t])).alias("regex"))
+        for e in usable for t in dict.fromkeys(e.terms)])
+    found = F.filter(terms, lambda x: F.when(plain & x["stable"], F.contains(low, x["low"]))
+                     .otherwise(F.regexp_like(text, x["regex"])))
+    return F.transform(found, lambda x: F.struct(x["ordinal"].alias("ordinal"),
+                                                 x["name"].alias("name"),
+                                                 x["term"].alias("term"))).cast(kind)
+
+
 def _scan_terms(usable: list[Entry], text: Column) -> Column:
     """First entry by ordinal with a term matching ``text`` case-insensitively (regex)."""
     terms = F.array(*[

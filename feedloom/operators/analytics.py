@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedloom.functions.dictionaries import Entry, with_first_entity
+from feedloom.functions.dictionaries import Entry, matching_terms, with_first_entity
 from feedloom.operators.curate import has_keyword, hit_text, url_allowed
 from feedloom.operators.ordering import (
     day_bucket,
@@ -294,3 +294,28 @@ def validate_search_pages(pages: DataFrame, runs: DataFrame, last_page_start: in
                     F.greatest(F.coalesce(F.size("items"), F.lit(0)), F.lit(0)).cast("int")
                     .alias("n_items"),
                     missing.cast("int").alias("n_missing_link")))
+
+
+def alias_yield(keyworded: DataFrame, entity_dict: DataFrame, entities: list[Entry]) -> DataFrame:
+    """Per entity alias: hits it matched, hits it tagged and hits an earlier entity took.
+
+    ``keyworded`` are the keyword-accepted hits (the input of the entity tag). A hit
+    counts as tagged for the alias when the alias's entity is the one the tag picks
+    (the smallest ordinal with a matching alias). Every alias of the dictionary gets
+    a row, unmatched ones with zeros, so dead and shadowed aliases show up.
+    """
+    matched = (keyworded.select(matching_terms(entities, hit_text()).alias("m"))
+               .where(F.size("m") > 0)
+               .select(F.array_min(F.transform("m", lambda x: x["ordinal"])).alias("winner"),
+                       F.explode("m").alias("t"))
+               .groupBy(F.col("t.ordinal").alias("ordinal"), F.col("t.term").alias("alias"))
+               .agg(_count("n_matched"),
+                    F.count(F.when(F.col("t.ordinal") == F.col("winner"), F.lit(1)))
+                    .alias("n_tagged")))
+    aliases = (entity_dict.select("ordinal", "entity", F.explode("aliases").alias("alias"))
+               .where(F.col("alias").isNotNull()).distinct())
+    return (aliases.join(matched, ["ordinal", "alias"], "left")
+            .select("ordinal", "entity", "alias",
+                    F.coalesce("n_matched", F.lit(0)).cast("long").alias("n_matched"),
+                    F.coalesce("n_tagged", F.lit(0)).cast("long").alias("n_tagged"))
+            .withColumn("n_shadowed", F.col("n_matched") - F.col("n_tagged")))

@@ -212,3 +212,9 @@ def audit_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct manifest row checked against the stored snapshots."""
     ctx = FeedContext(spark, folder)
     return snapshots.audit_snapshots(ctx.t.manifests, ctx.t.snapshots)
+
+
+def alias_yield(spark: SparkSession, folder: str) -> DataFrame:
+    """Per entity alias, the keyword-accepted hits it matched, tagged or lost to an earlier entity."""
+    ctx = FeedContext(spark, folder)
+    return analytics.alias_yield(ctx.keyworded, ctx.t.entity_dict, ctx.entities)

@@ -5,7 +5,7 @@ views under their own names, building on the feed statements of
 :mod:`feedloom.plans.feed_jobs_sql`. Meant for small test folders only.
 """
 
-from feedloom.plans.feed_jobs_sql import FEED_CTE
+from feedloom.plans.feed_jobs_sql import _KEYWORDED, FEED_CTE
 from feedloom.plans.trend_jobs_sql import _WS
 
 _TOPIC_MATCH = """
@@ -277,3 +277,24 @@ SELECT s.feed_id, o.post_id, o.url, o.title, o.posted_at,
 FROM ok o JOIN sites s
   ON starts_with(lower(regexp_replace(o.url, '^[hH][tT][tT][pP][sS]?://', '')), s.s)""".replace(
     "WS", _WS)
+
+ALIAS_YIELD_SQL = "WITH" + _KEYWORDED + r""",
+dict_aliases AS (
+  SELECT DISTINCT ordinal, entity, alias
+  FROM (SELECT ordinal, entity, unnest(aliases) AS alias FROM entity_dict)
+  WHERE alias IS NOT NULL
+),
+alias_matches AS (
+  SELECT k.run_id, k.seq, a.ordinal, a.alias
+  FROM keyworded k JOIN dict_aliases a
+    ON regexp_matches(k.title || ' ' || k.snippet || ' ' || k.link, '(?i)\Q' || a.alias || '\E')
+),
+winners AS (SELECT run_id, seq, min(ordinal) AS winner FROM alias_matches GROUP BY run_id, seq)
+SELECT a.ordinal, a.entity, a.alias,
+       count(m.seq) AS n_matched,
+       count(CASE WHEN m.ordinal = w.winner THEN 1 END) AS n_tagged,
+       count(m.seq) - count(CASE WHEN m.ordinal = w.winner THEN 1 END) AS n_shadowed
+FROM dict_aliases a
+LEFT JOIN alias_matches m ON m.ordinal = a.ordinal AND m.alias = a.alias
+LEFT JOIN winners w ON w.run_id = m.run_id AND w.seq = m.seq
+GROUP BY a.ordinal, a.entity, a.alias"""
