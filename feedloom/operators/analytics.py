@@ -319,3 +319,22 @@ def alias_yield(keyworded: DataFrame, entity_dict: DataFrame, entities: list[Ent
                     F.coalesce("n_matched", F.lit(0)).cast("long").alias("n_matched"),
                     F.coalesce("n_tagged", F.lit(0)).cast("long").alias("n_tagged"))
             .withColumn("n_shadowed", F.col("n_matched") - F.col("n_tagged")))
+
+
+def fallback_snapshot_age(decisions: DataFrame, runs: DataFrame, snapshots: DataFrame
+                          ) -> DataFrame:
+    """Per run that republished a snapshot: that snapshot, its publishing run and its age.
+
+    ``age_s`` is the whole seconds from the snapshot's ``updated_at`` to the run's
+    start (null when either is unknown). Only one row per run meets one row per
+    snapshot used, never the item lists.
+    """
+    used = decisions.where(F.col("source") == F.lit("snapshot")).select("run_id", "json_path")
+    snaps = snapshots.select("json_path", F.col("run_id").alias("snapshot_run_id"),
+                             F.try_to_timestamp("updated_at").alias("snapshot_updated_at"))
+    age = F.floor((F.unix_micros("started_at") - F.unix_micros("snapshot_updated_at"))
+                  / F.lit(1_000_000))
+    return (used.join(runs.select("run_id", "feed_id", "started_at"), "run_id")
+            .join(snaps, "json_path", "left")
+            .select("feed_id", "run_id", "json_path", "snapshot_run_id", "snapshot_updated_at",
+                    age.cast("long").alias("age_s")))

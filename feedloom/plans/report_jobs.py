@@ -218,3 +218,9 @@ def alias_yield(spark: SparkSession, folder: str) -> DataFrame:
     """Per entity alias, the keyword-accepted hits it matched, tagged or lost to an earlier entity."""
     ctx = FeedContext(spark, folder)
     return analytics.alias_yield(ctx.keyworded, ctx.t.entity_dict, ctx.entities)
+
+
+def fallback_snapshot_age(spark: SparkSession, folder: str) -> DataFrame:
+    """How old the snapshot is that each stale run republished."""
+    ctx = FeedContext(spark, folder)
+    return analytics.fallback_snapshot_age(ctx.decisions, ctx.t.runs, ctx.t.snapshots)

@@ -5,7 +5,7 @@ views under their own names, building on the feed statements of
 :mod:`feedloom.plans.feed_jobs_sql`. Meant for small test folders only.
 """
 
-from feedloom.plans.feed_jobs_sql import _KEYWORDED, FEED_CTE
+from feedloom.plans.feed_jobs_sql import _DECISIONS, _KEYWORDED, FEED_CTE
 from feedloom.plans.trend_jobs_sql import _WS
 
 _TOPIC_MATCH = """
@@ -298,3 +298,11 @@ FROM dict_aliases a
 LEFT JOIN alias_matches m ON m.ordinal = a.ordinal AND m.alias = a.alias
 LEFT JOIN winners w ON w.run_id = m.run_id AND w.seq = m.seq
 GROUP BY a.ordinal, a.entity, a.alias"""
+
+FALLBACK_SNAPSHOT_AGE_SQL = "WITH" + _DECISIONS + """
+SELECT r.feed_id, d.run_id, d.snap_path AS json_path, s.run_id AS snapshot_run_id,
+       TRY_CAST(s.updated_at AS TIMESTAMPTZ) AS snapshot_updated_at,
+       CAST(floor((epoch_us(r.started_at) - epoch_us(TRY_CAST(s.updated_at AS TIMESTAMPTZ)))
+                  / 1000000) AS BIGINT) AS age_s
+FROM decisions d JOIN runs r USING (run_id) LEFT JOIN snapshots s ON s.json_path = d.snap_path
+WHERE d.source = 'snapshot'"""
