@@ -59,13 +59,28 @@ def fallback_to_snapshot(outcomes: DataFrame, manifests: DataFrame,
                     .otherwise(F.lit(0)).cast("long").alias("n_rows")))
 
 
-def fallback_items(decisions: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Items of the snapshots stale runs fall back to, re-keyed to each such run."""
-    replaced = decisions.where(F.col("source") == "snapshot").select("feed_id", "run_id",
-                                                                     "json_path")
+# Salts per snapshot path in the fallback join: many stale runs of one feed republish the
+# same snapshot, so its path is a hot key; each of its runs meets one of this many copies.
+FALLBACK_SALTS = 16
+
+
+def fallback_items(decisions: DataFrame, snapshots: DataFrame,
+                   salts: int = FALLBACK_SALTS) -> DataFrame:
+    """Items of the snapshots stale runs fall back to, re-keyed to each such run.
+
+    A feed stuck on one snapshot sends all its stale runs to the same ``json_path``.
+    The join is salted: each run takes a salt from a hash of its run_id and the
+    (small) item rows of every used snapshot are copied once per salt, so the runs
+    of one hot snapshot spread over ``salts`` tasks instead of one.
+    """
+    replaced = (decisions.where(F.col("source") == "snapshot")
+                .select("feed_id", "run_id", "json_path",
+                        F.pmod(F.xxhash64("run_id"), F.lit(salts)).alias("_salt")))
     used = snapshots.join(replaced.select("json_path").distinct(), "json_path", "left_semi")
-    return (snapshot_items(used, "json_path")
-            .join(replaced, "json_path")
+    items = (snapshot_items(used, "json_path")
+             .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)).cast(
+                 "array<bigint>"))))
+    return (items.join(replaced, ["json_path", "_salt"])
             .select("feed_id", "run_id", "seq", "title", "url", "snippet",
                     F.col("company").alias("entity"), parse_iso("first_seen").alias("first_seen"),
                     F.lit(True).alias("is_fallback")))
