@@ -134,13 +134,17 @@ def write_snapshots(feed_rows: DataFrame, runs: DataFrame, feeds: DataFrame, roo
 
 
 def commit_manifest(spark: SparkSession, root: str, batch: str) -> None:
-    """Append the manifest rows of a stored snapshot batch, read back from the store."""
+    """Append the manifest rows of a stored snapshot batch, read back from the store.
+
+    The batch's manifest folder is only visible once Spark commits the write; a
+    commit that stopped half way left nothing readers see, and is replaced.
+    """
     snaps = _read(spark, f"{root}/snapshots/batch={batch}", STORE_SNAPSHOTS)
     if snaps is None:
         return
     (snaps.select("run_id", "feed_id", F.to_timestamp("updated_at").alias("updated_at"),
                   "json_path", "count")
-     .write.parquet(f"{root}/manifests/batch={batch}"))
+     .write.mode("overwrite").parquet(f"{root}/manifests/batch={batch}"))
 
 
 def unlogged_batches(spark: SparkSession, root: str) -> list[str]:

@@ -170,8 +170,11 @@ def strip_section(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_lists(ctx: FeedContext) -> ItemLists:
-    """Every run's published rows as an item list keyed by ``run_id``."""
-    items = trends.feed_item_table(ctx.feed_rows)
+    """Every run's published rows as an item list keyed by ``run_id``.
+
+    The items are written once: the digest reads them in several branches.
+    """
+    items = stage(trends.feed_item_table(ctx.feed_rows), "run_items")
     lists = (ctx.t.runs.select("run_id")
              .join(items.select("run_id").distinct().withColumn("has_items", F.lit(True)),
                    "run_id", "left")
