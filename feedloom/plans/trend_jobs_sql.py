@@ -6,6 +6,10 @@ views under their own names. They state the results of
 for small test folders only.
 """
 
+import re
+
+from feedloom.plans.feed_jobs_sql import FEED_CTE
+
 # Unicode white space (the White_Space property) as an RE2 character class literal.
 _WS = r"'[\t\n\x0B\f\r\x{85}\pZ]'"
 
@@ -187,3 +191,102 @@ SELECT s.json_path,
                                       chr(10) ORDER BY seq)
                     FROM items i WHERE i.json_path = s.json_path AND i.seq <= 15), '') AS prompt
 FROM snapshots s""".replace("ws()", _WS)
+
+
+def _strip_section(source: str) -> str:
+    """CTEs removing the sample-questions section from ``source`` (columns ``k, text``),
+    ending in ``stripped (k, text)``. The lines are walked one by one with a
+    recursive CTE that carries whether a section is being skipped."""
+    return f"""
+strip_split AS (
+  SELECT k, regexp_split_to_array(text, '\\r\\n|[\\n\\r\\x{{2028}}\\x{{2029}}]') AS parts
+  FROM {source} WHERE text IS NOT NULL
+),
+strip_lines AS (
+  SELECT k, unnest(parts) AS line, generate_subscripts(parts, 1) AS pos
+  FROM (SELECT k, CASE WHEN parts[len(parts)] = '' THEN parts[1:len(parts) - 1] ELSE parts END
+                    AS parts
+        FROM strip_split)
+),
+strip_marks AS (
+  SELECT k, pos, line,
+         starts_with(regexp_replace(line, '^' || ws() || '+|' || ws() || '+$', '', 'g'), '## ')
+           AS h,
+         starts_with(lower(regexp_replace(line, '^' || ws() || '+|' || ws() || '+$', '', 'g')),
+                     '## sample questions') AS m
+  FROM strip_lines
+),
+strip_walk AS (
+  SELECT k, pos, m AS skipping, NOT m AS keep FROM strip_marks WHERE pos = 1
+  UNION ALL
+  SELECT w.k, s.pos,
+         CASE WHEN w.skipping THEN NOT s.h ELSE s.m END,
+         CASE WHEN w.skipping THEN s.h ELSE NOT s.m END
+  FROM strip_walk w JOIN strip_marks s ON s.k = w.k AND s.pos = w.pos + 1
+),
+strip_kept AS (
+  SELECT k, string_agg(line, chr(10) ORDER BY pos) AS text
+  FROM strip_walk JOIN strip_marks USING (k, pos) WHERE keep GROUP BY k
+),
+stripped AS (
+  SELECT i.k, CASE WHEN i.text IS NULL THEN NULL ELSE coalesce(kept.text, '') END AS text
+  FROM {source} i LEFT JOIN strip_kept kept USING (k)
+)""".replace("ws()", _WS)
+
+
+STRIP_SECTION_SQL = """WITH RECURSIVE
+replies AS (SELECT DISTINCT reply_id AS k, text FROM model_replies),""" + _strip_section(
+    "replies") + """
+SELECT k AS reply_id, text FROM stripped"""
+
+# Every run's published rows as item lists keyed by run_id (in the ``json_path``
+# column the snapshot statements use), then the digest statement over them.
+_RUN_LISTS = FEED_CTE + """,
+run_snaps AS (
+  SELECT r.run_id AS json_path,
+         list({'title': f.title, 'url': f.url, 'snippet': f.snippet, 'company': f.entity}
+              ORDER BY f.seq) FILTER (WHERE f.seq IS NOT NULL) AS items
+  FROM runs r LEFT JOIN feed f USING (run_id)
+  GROUP BY r.run_id
+),"""
+
+_RUN_DIGESTS = _RUN_LISTS + (
+    re.sub(r"\bFROM items\b", "FROM run_items",
+           RULES_DIGEST_SQL[len("WITH"):].replace("\nitems AS (", "\nrun_items AS ("))
+    .replace("FROM snapshots", "FROM run_snaps")
+    .replace("SELECT json_path, string_agg(line, chr(10) ORDER BY sec, k1, k2) AS digest\n"
+             "FROM parts GROUP BY json_path",
+             ",\nrun_digests AS (SELECT json_path AS run_id, "
+             "string_agg(line, chr(10) ORDER BY sec, k1, k2) AS digest\n"
+             "FROM parts GROUP BY json_path)"))
+
+CHOOSE_SUMMARY_SQL = "WITH RECURSIVE" + _RUN_DIGESTS + """,
+latest_reply AS (
+  SELECT run_id, text FROM (SELECT DISTINCT * FROM model_replies)
+  QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY received_at DESC, reply_id DESC) = 1
+),
+first_choice AS (
+  SELECT r.feed_id, r.run_id, coalesce(lr.text, d.digest) AS a,
+         lr.text IS NOT NULL AS from_model, fd.last_summary
+  FROM runs r
+  LEFT JOIN latest_reply lr USING (run_id)
+  LEFT JOIN run_digests d USING (run_id)
+  LEFT JOIN feeds fd ON fd.feed_id = r.feed_id
+),
+chosen AS (
+  SELECT feed_id, run_id,
+         CASE WHEN regexp_matches(a, '[^' || ws_chars() || ']')
+                THEN CASE WHEN from_model THEN 'model' ELSE 'digest' END
+              WHEN coalesce(last_summary, '') <> '' THEN 'stored'
+              ELSE 'none' END AS source,
+         CASE WHEN regexp_matches(a, '[^' || ws_chars() || ']') THEN a
+              WHEN coalesce(last_summary, '') <> '' THEN last_summary
+              ELSE 'No summary available.' END AS summary
+  FROM first_choice
+),
+summaries AS (SELECT run_id AS k, summary AS text FROM chosen),""" + _strip_section(
+    "summaries") + """
+SELECT c.feed_id, c.run_id, c.source, c.summary,
+       CASE WHEN c.source = 'none' THEN c.summary ELSE s.text END AS shown
+FROM chosen c JOIN stripped s ON s.k = c.run_id"""
+CHOOSE_SUMMARY_SQL = CHOOSE_SUMMARY_SQL.replace("ws_chars()", "'" + _WS[2:-2] + "'")
