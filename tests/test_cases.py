@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.text import html_escape, slug
 from feedloom.operators import publish, reports, trends
-from feedloom.plans import publish_jobs
+from feedloom.plans import publish_jobs, trend_jobs
 from feedloom.plans.feed_jobs import FeedContext
 from feedloom.plans.trend_jobs import ItemLists
 from feedloom.schemas import TABLES
@@ -237,3 +237,17 @@ def test_current_manifest_any_split(spark, folder, tmp_path):
                                      cur, log.where(p)))
     cols = a.columns
     assert _rows(a, *cols) == _rows(b, *cols)
+
+
+def test_manifest_times_and_daily_run(spark, ctx, folder):
+    manifest = publish_jobs.build_manifest(spark, folder)
+    starts = {r["run_id"]: r["started_at"] for r in ctx.t.runs.collect()}
+    for r in manifest.collect():
+        assert r["updated_at"].microsecond == 0
+        assert r["updated_at"] >= starts[r["run_id"]]
+    daily = {r["run_id"]: r for r in publish_jobs.daily_feed_run(spark, folder).collect()}
+    counts = dict(_rows(ctx.feed_rows.groupBy("run_id").count(), "run_id", "count"))
+    assert {k: v["count"] for k, v in daily.items()} == {r: counts.get(r, 0) for r in starts}
+    shown = {r["run_id"]: r["shown"] for r in trend_jobs.choose_summary(spark, folder).collect()}
+    assert {k: v["summary"] for k, v in daily.items()} == shown
+    assert "<section id='tab-Google'>" in daily["A"]["page_html"]
