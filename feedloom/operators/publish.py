@@ -195,6 +195,10 @@ def merge_current_manifest(current: DataFrame, log_batch: DataFrame) -> DataFram
     return latest_per_feed(current.select(*cols).unionByName(log_batch.select(*cols)))
 
 
+def _versions(df: DataFrame | None) -> list[str]:
+    return [] if df is None else sorted(r["v"] for r in df.select("v").distinct().collect())
+
+
 def upsert_table(spark: SparkSession, root: str, schema: StructType, merge) -> DataFrame:
     """Write ``merge(current)`` as a new version of the table under ``root`` and read it back.
 
@@ -232,14 +236,13 @@ def url_sightings(fresh_rows: DataFrame) -> DataFrame:
                  F.count_distinct("run_id").alias("n_runs")))
 
 
-def merge_url_catalog(catalog: DataFrame, new_runs_rows: DataFrame) -> DataFrame:
-    """Fold fresh rows of runs not merged before into the catalog.
+def combine_sightings(parts: DataFrame) -> DataFrame:
+    """Fold sighting rows of disjoint sets of runs into one row per ``(feed_id, url)``.
 
-    Each run enters the catalog once (the caller keeps a ledger of merged runs),
-    so ``n_runs`` adds up and merging run by run equals merging all at once.
+    Associative: first is the smallest first, last the greatest last, and run counts
+    add up because every run is folded in once.
     """
-    return (catalog.unionByName(url_sightings(new_runs_rows))
-            .groupBy("feed_id", "url")
+    return (parts.groupBy("feed_id", "url")
             .agg(F.min("first").alias("first"), F.max("last").alias("last"),
                  F.sum("n_runs").cast("long").alias("n_runs")))
 
@@ -252,31 +255,65 @@ def catalog_view(catalog: DataFrame) -> DataFrame:
                           F.col("last.first_seen").alias("last_seen"), "n_runs")
 
 
-def _versions(df: DataFrame | None) -> list[str]:
-    return [] if df is None else sorted(r["v"] for r in df.select("v").distinct().collect())
+MERGE = StructField("m", StringType())
+RUN_IDS = StructType([StructField("run_id", StringType()), MERGE])
+COMMITS = StructType([StructField("n_runs", MANIFESTS["count"].dataType), MERGE])
+
 
+def _merge_name(n: int) -> str:
+    return f"{n:010d}"
 
-def merge_url_history(spark: SparkSession, root: str, fresh_rows: DataFrame) -> DataFrame:
-    """Upsert fresh rows into the URL catalog under ``root``; idempotent per run.
 
-    Version ``n`` of the catalog is ``<root>/catalog/v=n``; ``<root>/ledger/v=n`` lists
-    the runs that version ``n`` merged and is written first. The newest catalog
-    version is current, and ledgers of later versions (a merge stopped between the
-    two writes) are ignored, so rows of a run are folded in exactly once.
+def committed_merges(spark: SparkSession, root: str) -> list[str]:
+    """Names of the complete merges of the URL history, oldest first (one row each)."""
+    commits = _read(spark, f"{root}/commits", COMMITS)
+    return [] if commits is None else sorted(r["m"] for r in commits.select("m").collect())
+
+
+def url_catalog(spark: SparkSession, root: str, merges: list[str] | None = None) -> DataFrame:
+    """The URL catalog as of the committed merges: the newest compaction plus later deltas."""
+    merges = committed_merges(spark, root) if merges is None else merges
+    if not merges:
+        return spark.createDataFrame([], URL_CATALOG)
+    last = merges[-1]
+    bases = _read(spark, f"{root}/base", StructType([*URL_CATALOG.fields, MERGE]))
+    compacted = [] if bases is None else sorted(
+        r["m"] for r in bases.select("m").distinct().collect() if r["m"] <= last)
+    since = compacted[-1] if compacted else ""
+    deltas = (_read(spark, f"{root}/delta", StructType([*URL_CATALOG.fields, MERGE]))
+              .where((F.col("m") > F.lit(since)) & F.col("m").isin(merges)).drop("m"))
+    if compacted:
+        deltas = bases.where(F.col("m") == F.lit(since)).drop("m").unionByName(deltas)
+    return combine_sightings(deltas)
+
+
+def merge_url_history(spark: SparkSession, root: str, fresh_rows: DataFrame,
+                      compact_every: int = 16) -> DataFrame:
+    """Fold fresh rows into the per-feed URL catalog under ``root``; idempotent per run.
+
+    A merge writes only what is new, so its cost follows the runs it folds in, not
+    the catalog: the runs' sightings (``<root>/delta/m=n``), the runs themselves
+    (``<root>/ledger/m=n``), then one commit row (``<root>/commits/m=n``). Rows of
+    runs already in a committed ledger are ignored; a merge stopped before its
+    commit row is invisible and is redone under the same number. Every
+    ``compact_every`` merges the catalog is written whole (``<root>/base/m=n``) so
+    readers fold few deltas. Returns the catalog after the merge.
     """
-    with_v = StructField("v", StringType())
-    catalogs = _read(spark, f"{root}/catalog", StructType([*URL_CATALOG.fields, with_v]))
-    versions = _versions(catalogs)
-    if versions:
-        current = versions[-1]
-        base = catalogs.where(F.col("v") == F.lit(current)).drop("v")
-        ledger = (_read(spark, f"{root}/ledger", StructType([StructField("run_id", StringType()),
-                                                              with_v]))
-                  .where(F.col("v") <= F.lit(current)).select("run_id"))
+    merges = committed_merges(spark, root)
+    if merges:
+        ledger = (_read(spark, f"{root}/ledger", RUN_IDS)
+                  .where(F.col("m").isin(merges)).select("run_id"))
         rows = fresh_rows.join(ledger, "run_id", "left_anti")
-        nxt = f"{int(current) + 1:08d}"
     else:
-        base, rows, nxt = spark.createDataFrame([], URL_CATALOG), fresh_rows, f"{0:08d}"
-    rows.select("run_id").distinct().write.mode("overwrite").parquet(f"{root}/ledger/v={nxt}")
-    merge_url_catalog(base, rows).write.mode("overwrite").parquet(f"{root}/catalog/v={nxt}")
-    return catalog_view(spark.read.schema(URL_CATALOG).parquet(f"{root}/catalog/v={nxt}"))
+        rows = fresh_rows
+    name = _merge_name(int(merges[-1]) + 1 if merges else 0)
+    rows.select("run_id").distinct().write.mode("overwrite").parquet(f"{root}/ledger/m={name}")
+    merged_runs = spark.read.parquet(f"{root}/ledger/m={name}")
+    (url_sightings(rows.join(merged_runs, "run_id", "left_semi"))
+     .write.mode("overwrite").parquet(f"{root}/delta/m={name}"))
+    (spark.createDataFrame([(merged_runs.count(),)], "n_runs long")
+     .write.mode("overwrite").parquet(f"{root}/commits/m={name}"))
+    merges.append(name)
+    if len(merges) % compact_every == 0:
+        url_catalog(spark, root, merges).write.mode("overwrite").parquet(f"{root}/base/m={name}")
+    return catalog_view(url_catalog(spark, root, merges))

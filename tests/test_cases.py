@@ -222,7 +222,8 @@ def test_url_history_by_run_equals_all_at_once(spark, ctx, tmp_path):
     one_by_one = None
     for run in ("A", "B", "C", "F", "A"):       # A twice: merging is idempotent per run
         one_by_one = publish.merge_url_history(spark, str(tmp_path / "each"),
-                                               fresh.where(F.col("run_id") == run))
+                                               fresh.where(F.col("run_id") == run),
+                                               compact_every=2)
     cols = whole.columns
     assert _rows(whole, *cols) == _rows(one_by_one, *cols)
 
