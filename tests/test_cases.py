@@ -74,9 +74,8 @@ SNAP_ITEMS = [{"title": f"old {i}", "url": f"{SITE}study-guide/old{i}", "snippet
                "company": "Apple", "first_seen": "2026-02-01T00:00:00+00:00"} for i in range(3)]
 
 
-@pytest.fixture(scope="module")
-def folder(spark, tmp_path_factory):
-    path = str(tmp_path_factory.mktemp("cases"))
+def write_case_tables(spark, path: str) -> str:
+    """Write the made-up feed tables of these cases under ``path``."""
     ts = dt.datetime(2026, 2, 1)
     rows = {
         "feeds": [(f, "forum.example.net/discuss", 10 if f == "fb" else None, None,
@@ -103,6 +102,11 @@ def folder(spark, tmp_path_factory):
     return path
 
 
+@pytest.fixture(scope="module")
+def folder(spark, tmp_path_factory):
+    return write_case_tables(spark, str(tmp_path_factory.mktemp("cases")))
+
+
 @pytest.fixture(scope="module")
 def ctx(spark, folder):
     return FeedContext(spark, folder)
