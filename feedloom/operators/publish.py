@@ -33,13 +33,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from feedloom.functions.text import iso_utc
+from feedloom.operators.snapshots import current_manifest
 from feedloom.schemas import MANIFESTS, SNAPSHOTS
 
 STORE_SNAPSHOTS = StructType(
     [*SNAPSHOTS.fields[:1], StructField("token", StringType()), *SNAPSHOTS.fields[1:],
      StructField("batch", StringType())])
 STORE_MANIFESTS = StructType([*MANIFESTS.fields, StructField("batch", StringType())])
-SNAPSHOT_COLUMNS = ["json_path", "token", "feed_id", "run_id", "updated_at", "count", "items"]
 MANIFEST_COLUMNS = ["run_id", "feed_id", "updated_at", "json_path", "count"]
 
 
@@ -177,22 +177,12 @@ def publish(spark: SparkSession, feed_rows: DataFrame, runs: DataFrame, feeds: D
 
 # --- current manifest ---------------------------------------------------------------------
 
-def latest_per_feed(manifest_rows: DataFrame) -> DataFrame:
-    """Per feed, the row with the greatest ``(updated_at, run_id)``; repeated rows count once.
-
-    A grouped ``max`` over a struct, combined map-side: a feed with most of the log
-    never lands whole in one task.
-    """
-    best = F.max(F.struct("updated_at", "run_id", "json_path", "count")).alias("m")
-    return (manifest_rows.groupBy("feed_id").agg(best)
-            .select("feed_id", "m.run_id", "m.updated_at", "m.json_path", "m.count"))
-
-
 def merge_current_manifest(current: DataFrame, log_batch: DataFrame) -> DataFrame:
     """Merge manifest rows into a current table (one row per feed). Idempotent and
-    order-free: the result is the latest row per feed of everything merged so far."""
+    order-free: the result is the latest row per feed, by ``(updated_at, run_id)``, of
+    everything merged so far; a grouped ``max`` over a struct, combined map-side."""
     cols = ["feed_id", "run_id", "updated_at", "json_path", "count"]
-    return latest_per_feed(current.select(*cols).unionByName(log_batch.select(*cols)))
+    return current_manifest(current.select(*cols).unionByName(log_batch.select(*cols)))
 
 
 def _versions(df: DataFrame | None) -> list[str]:

@@ -59,12 +59,6 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/feedloom/{purpose}/{uuid.uuid4().hex}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point ``SparkContext`` checkpoints at the shared folder if not done yet."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/feedloom/rdd-checkpoints")
-
-
 def stage(df: DataFrame, purpose: str) -> DataFrame:
     """Materialize an intermediate result that several later steps read.
 
