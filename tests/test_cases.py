@@ -256,3 +256,28 @@ def test_manifest_times_and_daily_run(spark, ctx, folder):
     shown = {r["run_id"]: r["shown"] for r in trend_jobs.choose_summary(spark, folder).collect()}
     assert {k: v["summary"] for k, v in daily.items()} == shown
     assert "<section id='tab-Google'>" in daily["A"]["page_html"]
+
+
+def test_landing_parses_and_quarantines(spark, tmp_path):
+    from feedloom.sources.landing import land_search_pages, quarantined_lines
+
+    # Made-up landed lines for the test: two good pages (one with an unknown field and
+    # no items), then broken lines.
+    lines = [
+        '{"page_id": 5, "feed_id": "fa", "run_id": "A", "start": 1, "failed": false, '
+        '"fetched_at": "2026-03-02T08:00:00.123456Z", "items": [{"link": "x", "title": null}], '
+        '"search_information": {"total_results": "7"}, "extra": 1}',
+        '{"page_id": 6, "feed_id": "fa", "run_id": "A", "start": 11, "failed": true}',
+        '{"page_id": 7, "feed_id": ',
+        '{"feed_id": "fa"}',
+        "plain text",
+    ]
+    src = tmp_path / "raw.jsonl"
+    src.write_text("\n".join(lines) + "\n")
+    pages = land_search_pages(spark, str(src), str(tmp_path / "out")).orderBy("page_id").collect()
+    assert [p["page_id"] for p in pages] == [5, 6]
+    assert pages[0]["fetched_at"] == dt.datetime(2026, 3, 2, 8, 0, 0, 123456)
+    assert pages[0]["items"][0]["link"] == "x" and pages[0]["items"][0]["title"] is None
+    assert pages[1]["items"] is None and pages[1]["failed"] is True
+    bad = {r["raw_text"] for r in quarantined_lines(spark, str(tmp_path / "out")).collect()}
+    assert bad == set(lines[2:])
