@@ -21,11 +21,12 @@ from feedloom.streaming import pages as sp
 
 
 def land_pages(spark: SparkSession, source: str, root: str, folder: str | None = None,
-               files_per_batch: int | None = 1) -> str:
+               files_per_batch: int | None = None) -> str:
     """Land the page stream as page keys and hits under ``<root>/rows``; returns the table.
 
     With ``folder`` (the tables holding the entity dictionary) hits are curated
-    row by row as they arrive; without, every hit is kept.
+    row by row as they arrive; without, every hit is kept. ``files_per_batch`` caps
+    the files a micro-batch takes (all available ones when None).
     """
     stream = sp.read_page_stream(spark, source, files_per_batch)
     entities = FeedContext(spark, folder).entities if folder else None
@@ -35,27 +36,29 @@ def land_pages(spark: SparkSession, source: str, root: str, folder: str | None =
     return table
 
 
-def scan_page_stream(spark: SparkSession, source: str, root: str) -> DataFrame:
+def scan_page_stream(spark: SparkSession, source: str, root: str,
+                     files_per_batch: int | None = None) -> DataFrame:
     """Hits of the streamed pages, re-landed copies dropped whichever arrived first."""
-    table = land_pages(spark, source, root)
+    table = land_pages(spark, source, root, files_per_batch=files_per_batch)
     return sp.scanned_hits(spark.read.parquet(table))
 
 
-def curate_hit_stream(spark: SparkSession, source: str, folder: str, root: str) -> DataFrame:
+def curate_hit_stream(spark: SparkSession, source: str, folder: str, root: str,
+                      files_per_batch: int | None = None) -> DataFrame:
     """Tagged hits of the streamed pages (allow-list, keywords, entity tag per row)."""
-    table = land_pages(spark, source, root, folder)
+    table = land_pages(spark, source, root, folder, files_per_batch)
     return sp.curated_hits(spark.read.parquet(table))
 
 
-def first_sighting_stream(spark: SparkSession, source: str, folder: str, root: str
-                          ) -> DataFrame:
+def first_sighting_stream(spark: SparkSession, source: str, folder: str, root: str,
+                          files_per_batch: int | None = None) -> DataFrame:
     """First sighting of every accepted URL per feed, over the streamed pages."""
-    table = land_pages(spark, source, root, folder)
+    table = land_pages(spark, source, root, folder, files_per_batch)
     return sp.first_sightings(spark.read.parquet(table))
 
 
 def hourly_entity_count_stream(spark: SparkSession, source: str, folder: str, root: str,
-                               files_per_batch: int | None = 1) -> DataFrame:
+                               files_per_batch: int | None = None) -> DataFrame:
     """Tagged hits per entity and hour, rewriting the hours each micro-batch changes."""
     stream = sp.read_page_stream(spark, source, files_per_batch)
     ctx = FeedContext(spark, folder)
@@ -68,7 +71,7 @@ def hourly_entity_count_stream(spark: SparkSession, source: str, folder: str, ro
 
 
 def latest_reply_stream(spark: SparkSession, source: str, root: str,
-                        files_per_batch: int | None = 1) -> DataFrame:
+                        files_per_batch: int | None = None) -> DataFrame:
     """Latest reply per run over streamed replies, repeated deliveries dropped on arrival."""
     stream = sp.unique_replies(sp.read_reply_stream(spark, source, files_per_batch))
     table = f"{root}/replies"
@@ -119,7 +122,7 @@ def current_feed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_feed_stream(spark: SparkSession, source: str, folder: str, root: str,
-                      files_per_batch: int | None = 1) -> DataFrame:
+                      files_per_batch: int | None = None) -> DataFrame:
     """The feed job over a page stream; once all pages arrived it equals the batch job."""
     stream = sp.read_page_stream(spark, source, files_per_batch)
     sp.drain(sp.for_each_batch(stream, feed_updater(spark, folder, root),

@@ -35,10 +35,10 @@ def _rows(df):
 def test_feed_stream_resumes(spark, folder, tmp_path):
     source, root = str(tmp_path / "source"), str(tmp_path / "root")
     _arrive(spark, folder, source, True)
-    stream_jobs.build_feed_stream(spark, source, folder, root)
+    stream_jobs.build_feed_stream(spark, source, folder, root, 1)
     _arrive(spark, folder, source, False)
-    resumed = stream_jobs.build_feed_stream(spark, source, folder, root)
-    again = stream_jobs.build_feed_stream(spark, source, folder, root)
+    resumed = stream_jobs.build_feed_stream(spark, source, folder, root, 1)
+    again = stream_jobs.build_feed_stream(spark, source, folder, root, 1)
     expected = FeedContext(spark, folder).feed_rows
     assert _rows(resumed) == _rows(expected)
     assert _rows(again) == _rows(expected)
@@ -47,10 +47,10 @@ def test_feed_stream_resumes(spark, folder, tmp_path):
 def test_scan_stream_resumes_without_repeats(spark, folder, tmp_path):
     source, root = str(tmp_path / "source"), str(tmp_path / "root")
     _arrive(spark, folder, source, True)
-    stream_jobs.scan_page_stream(spark, source, root)
+    stream_jobs.scan_page_stream(spark, source, root, 1)
     _arrive(spark, folder, source, False)
-    stream_jobs.scan_page_stream(spark, source, root)
-    got = stream_jobs.scan_page_stream(spark, source, root)
+    stream_jobs.scan_page_stream(spark, source, root, 1)
+    got = stream_jobs.scan_page_stream(spark, source, root, 1)
     expected = curate.scan_search_pages(FeedContext(spark, folder).t.search_pages)
     assert _rows(got) == _rows(expected)
 
@@ -58,9 +58,9 @@ def test_scan_stream_resumes_without_repeats(spark, folder, tmp_path):
 def test_hourly_stream_resumes(spark, folder, tmp_path):
     source, root = str(tmp_path / "source"), str(tmp_path / "root")
     _arrive(spark, folder, source, True)
-    stream_jobs.hourly_entity_count_stream(spark, source, folder, root)
+    stream_jobs.hourly_entity_count_stream(spark, source, folder, root, 1)
     _arrive(spark, folder, source, False)
-    got = stream_jobs.hourly_entity_count_stream(spark, source, folder, root)
+    got = stream_jobs.hourly_entity_count_stream(spark, source, folder, root, 1)
     ctx = FeedContext(spark, folder)
     expected = (ctx.tagged.join(ctx.t.search_pages.select("page_id", "fetched_at"), "page_id")
                 .groupBy("entity", F.date_trunc("hour", "fetched_at").alias("hour"))
