@@ -67,15 +67,15 @@ def _rule_stacks(rules: DataFrame) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: str = "allow",
-               slice_rows: int = 100_000) -> DataFrame:
+               slice_rows: int = 2_000) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` to every row of ``pages``.
 
     ``rules`` holds ``rule`` (host and path prefix) and ``verdict``. Rows that no rule
     fits have a null rule and the ``default`` verdict; so have null urls and urls without
     ``://``, whose host and path are empty. Repeated rows stay. Columns of ``pages`` with
     one of the four names are replaced. Rules with a null field are ignored; of equal rules
-    with different verdicts the alphabetically first holds. ``slice_rows`` is the number of
-    urls of one host that one sorted sweep takes.
+    with different verdicts the alphabetically first holds. One sorted sweep takes about
+    ``slice_rows`` urls of a host, or as many as the host has rules if that is more.
     """
     kept = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
     pages = (pages.withColumns({"host": url_host(F.col(url)), "path": url_path(F.col(url))})
@@ -88,8 +88,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     probes = (pages.select("host", "path").distinct()
               .select("host", "path", F.explode(domains).alias("domain"))
               .join(stacks.select("domain").distinct(), "domain", "left_semi"))
-    slices = (probes.groupBy("domain").count()
-              .select("domain", F.ceil(F.col("count") / slice_rows).alias("slices")))
+    slices = (probes.groupBy("domain").agg(F.count("*").alias("urls"))
+              .join(stacks.groupBy("domain").agg(F.count("*").alias("rules")), "domain")
+              .select("domain", F.ceil(F.col("urls") / F.greatest("rules", F.lit(slice_rows)))
+                      .alias("slices")))
     events = (probes.join(slices, "domain")
               .select("domain", F.pmod(F.xxhash64("host", "path"), "slices").alias("slice"),
                       F.col("path").alias("at"), F.lit(1).alias("is_url"), "host",
@@ -99,7 +101,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
                   .select("domain", F.explode(F.expr("sequence(0L, slices - 1)")).alias("slice"),
                           F.col("start").alias("at"), F.lit(0).alias("is_url"),
                           F.lit("").alias("host"), "stack")))
-    sweep = (Window.partitionBy("domain", "slice").orderBy("at", "is_url")
+    # One column, so that rows already grouped by domain are dealt out again by slice.
+    events = events.withColumn("sweep", F.concat_ws("/", "slice", "domain"))
+    sweep = (Window.partitionBy("sweep").orderBy("at", "is_url")
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     fitting = F.filter("open", lambda r: F.startswith(F.col("at"), r["prefix"]))
     best = (events.withColumn("open", F.last("stack", ignorenulls=True).over(sweep))
