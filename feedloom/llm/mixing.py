@@ -119,22 +119,21 @@ def take_words(records: DataFrame, wanted: DataFrame, whole: bool = False) -> Da
 
 
 def mix_sources(docs: DataFrame, weights: list[float], sources: Column | None = None,
-                most: int = 3, seed: int = 0, whole: bool = False,
-                keep: list[str] | None = None) -> DataFrame:
+                most: int = 3, seed: int = 0, whole: bool = False) -> DataFrame:
     """Decide how many words of each document go into a mix as large as the corpus.
 
     ``sources`` is an array column with the sources of a document, by default the column
     ``source`` alone; a null source is a source of its own. In code point order, null last,
-    the sources weigh ``weights``, repeated as often as needed. Returns ``doc_id``, the
-    columns in ``keep``, ``pattern``, ``size`` (words), ``source_size`` and ``target`` (of
-    the first source) and ``taken``. Null and empty texts have size 0 and are never taken.
+    the sources weigh ``weights``, repeated as often as needed. Returns ``doc_id``,
+    ``pattern``, ``size`` (words), ``source_size`` and ``target`` (of the first source) and
+    ``taken``; with ``whole`` that is a multiple of the size. Null and empty texts have size 0 and are never taken.
     Repeated rows count as rows. Reruns with one ``seed`` agree. The number of membership
     patterns, not of documents, bounds what the driver holds.
     """
     spark = docs.sparkSession
     members = F.array_sort(F.array_distinct(sources if sources is not None else F.array("source")))
     records = stage(
-        docs.select("doc_id", *(keep or []), members.alias("members"), word_count("text").alias("size"),
+        docs.select("doc_id", members.alias("members"), word_count("text").alias("size"),
                     F.xxhash64(F.lit(seed), "doc_id", F.length("text")).alias("draw"))
         .withColumn("pattern", F.to_json("members", {"ignoreNullFields": "false"}))
         .withColumn("bucket", F.pmod(F.shiftright("draw", 40), F.lit(BUCKETS)))
@@ -160,7 +159,7 @@ def mix_sources(docs: DataFrame, weights: list[float], sources: Column | None =
         rows, "pattern string, passes long, rest long, source_size long, target double")
     taken = take_words(records, wanted.select("pattern", "passes", "rest"), whole)
     return (taken.join(F.broadcast(wanted.select("pattern", "source_size", "target")), "pattern")
-            .select("doc_id", *(keep or []), "pattern", "size", "source_size", "target", "taken"))
+            .select("doc_id", "pattern", "size", "source_size", "target", "taken"))
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
