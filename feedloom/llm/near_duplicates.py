@@ -143,8 +143,11 @@ def compare_pairs(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
 def _links(near: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """All links between entries that share a bucket, or enough of them to join each group."""
     linked = f"100 * common >= {percent} * total"
-    hubs = near.groupBy("bucket").agg(
-        F.min(F.struct(F.xxhash64("id", F.pmod("bucket", F.lit(3))), "id"))["id"].alias("hub"))
+    # The entry that shares the most buckets is the most central one of its group.
+    central = near.groupBy("id").agg(F.sum("members").alias("met"))
+    hubs = (near.join(central, "id").groupBy("bucket")
+            .agg(F.max(F.struct("met", -F.col("id")))["col2"].alias("hub"))
+            .select("bucket", (-F.col("hub")).alias("hub")))
     placed = stage(near.join(hubs, "bucket"), "hubs")
     tested = stage(compare_pairs(placed.where("id <> hub").select("hub", "id").distinct(),
                                  texts, words), "hub-distances")
@@ -182,8 +185,8 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
                     .agg(F.min("doc_id").alias("id"), F.min_by("buckets", "doc_id").alias("buckets")),
                     "distinct-sets")
     placed = entries.select("id", "n_shingles", F.explode("buckets").alias("bucket"))
-    shared = placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    near = stage(placed.join(shared, "bucket", "left_semi"), "shared-buckets")
+    shared = placed.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
+    near = stage(placed.join(shared, "bucket"), "shared-buckets")
     needed = stage(texts.withColumnRenamed("doc_id", "id")
                    .join(near.select("id").distinct(), "id", "left_semi"), "near-texts")
     groups = connected_components(_links(near, needed, words, percent))
