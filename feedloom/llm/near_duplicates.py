@@ -7,7 +7,8 @@ buckets. Links are confirmed on the full sets, and links make groups.
 No bucket is paired out. Documents with equal sets are one entry from the start. In each
 bucket every entry is compared with one hub. Distances between sets obey the triangle
 inequality, so the distances to the hub rule out most other pairs, and entries of one group
-need no comparison; what remains is compared exactly.
+need no comparison. Of the rest, pairs whose signatures leave them a chance are compared
+exactly.
 """
 
 from __future__ import annotations
@@ -26,7 +27,8 @@ from feedloom.session import stage
 BANDS, ROWS = 40, 7
 #: Members that one comparison task may meet for one hub.
 BLOCK = 200
-SETS = ("doc_id long, n_shingles long, key_a long, key_b long, buckets array<long>")
+SETS = ("doc_id long, n_shingles long, key_a long, key_b long, buckets array<long>, "
+        "sketch array<long>")
 
 
 class _WordHashes(dict):
@@ -75,10 +77,27 @@ def _multipliers(n: int) -> tuple[np.ndarray, np.ndarray]:
 def minima(shingle_set: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The smallest value of each hash function over a set that isn't empty."""
     x = (shingle_set >> np.uint64(32)).astype(np.uint32)
-    parts = [(a * x[i:i + 1024] + b).min(axis=1) for i in range(0, len(x), 1024)]
+    parts = [(a * x[i:i + 256] + b).min(axis=1) for i in range(0, len(x), 256)]
     return np.minimum.reduce(parts)
 
 
+def sketch(signature: np.ndarray) -> np.ndarray:
+    """One bit of each minimum, packed into 64-bit words."""
+    bits = np.packbits((signature >> np.uint32(5) & np.uint32(1)).astype(bool))
+    return np.append(bits, np.zeros(-len(bits) % 8, np.uint8)).view(np.int64)
+
+
+def may_be_alike(percent: int) -> str:
+    """Whether the sketches of x and y differ in no more bits than those of similar sets.
+
+    Sets alike by J differ in a bit with a chance of (1 - J) / 2. The limit lies 5.5
+    standard deviations above the mean: it is passed wrongly once in 10 million times.
+    """
+    n, p = BANDS * ROWS, (1 - percent / 100) / 2
+    differing = " + ".join(f"bit_count(x.sketch[{i}] ^ y.sketch[{i}])" for i in range(-(-n // 64)))
+    return f"{differing} <= {n * p + 5.5 * (n * p * (1 - p)) ** 0.5}"
+
+
 def _sign(batches: Iterator[pa.RecordBatch], words: int, bands: int,
           rows: int) -> Iterator[pa.RecordBatch]:
     a, b = _multipliers(bands * rows)
@@ -88,18 +107,20 @@ def _sign(batches: Iterator[pa.RecordBatch], words: int, bands: int,
         for text in batch["text"]:
             found = shingles(text.as_py(), words)
             if not len(found):
-                out.append((0, 0, 0, None))
+                out.append((0, 0, 0, None, None))
                 continue
             runs = band
-            for column in minima(found, a, b).reshape(bands, rows).T:
+            signature = minima(found, a, b)
+            for column in signature.reshape(bands, rows).T:
                 runs = _mix(runs * np.uint64(0x9E3779B97F4A7C15) + column)
             keys = np.array([found.sum(), _mix(found + np.uint64(1)).sum()]).view(np.int64)
-            out.append((len(found), int(keys[0]), int(keys[1]), runs.view(np.int64)))
-        sizes, key_a, key_b, buckets = zip(*out) if out else ((),) * 4
+            out.append((len(found), int(keys[0]), int(keys[1]), runs.view(np.int64), sketch(signature)))
+        sizes, key_a, key_b, buckets, sketches = zip(*out) if out else ((),) * 5
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(key_a, pa.int64()),
-             pa.array(key_b, pa.int64()), pa.array(buckets, pa.list_(pa.int64()))],
-            ["doc_id", "n_shingles", "key_a", "key_b", "buckets"])
+             pa.array(key_b, pa.int64()), pa.array(buckets, pa.list_(pa.int64())),
+             pa.array(sketches, pa.list_(pa.int64()))],
+            ["doc_id", "n_shingles", "key_a", "key_b", "buckets", "sketch"])
 
 
 def _compare(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
@@ -140,7 +161,8 @@ def compare_pairs(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
                         "hub long, id long, common long, total long"))
 
 
-def _links(near: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+def _links(near: DataFrame, entries: DataFrame, texts: DataFrame, words: int,
+           percent: int) -> DataFrame:
     """All links between entries that share a bucket, or enough of them to join each group."""
     linked = f"100 * common >= {percent} * total"
     # The entry that shares the most buckets is the most central one of its group.
@@ -159,11 +181,13 @@ def _links(near: DataFrame, texts: DataFrame, words: int, percent: int) -> DataF
                      F.coalesce(1 - F.col("common") / F.col("total"), F.lit(0.0)).alias("away")))
     open_ = (known.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("bucket"))
-    known = stage(known.join(open_, "bucket", "left_semi"), "open-buckets")
+    known = stage(known.join(open_, "bucket", "left_semi").join(entries.select("id", "sketch"), "id"),
+                  "open-buckets")
     rest = (known.alias("x").join(known.alias("y"), "bucket")
             .where("x.component < y.component")
             .where(f"100 * least(x.n_shingles, y.n_shingles) >= {percent} * greatest(x.n_shingles, y.n_shingles)")
             .where(f"abs(x.away - y.away) <= {1 - percent / 100 + 1e-9} and x.away > 0 and y.away > 0")
+            .where(may_be_alike(percent))
             .select(F.col("x.id").alias("hub"), F.col("y.id").alias("id")).distinct())
     return to_hub.unionByName(compare_pairs(rest, texts, words).where(linked).select("hub", "id"))
 
@@ -182,14 +206,15 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     sets = stage(texts.mapInArrow(lambda b: _sign(b, words, BANDS, ROWS), SETS), "shingle-sets")
     keys = ["key_a", "key_b", "n_shingles"]
     entries = stage(sets.where("n_shingles > 0 and doc_id is not null").groupBy(*keys)
-                    .agg(F.min("doc_id").alias("id"), F.min_by("buckets", "doc_id").alias("buckets")),
+                    .agg(F.min("doc_id").alias("id"), F.min_by("buckets", "doc_id").alias("buckets"),
+                         F.min_by("sketch", "doc_id").alias("sketch")),
                     "distinct-sets")
     placed = entries.select("id", "n_shingles", F.explode("buckets").alias("bucket"))
     shared = placed.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     near = stage(placed.join(shared, "bucket"), "shared-buckets")
     needed = stage(texts.withColumnRenamed("doc_id", "id")
                    .join(near.select("id").distinct(), "id", "left_semi"), "near-texts")
-    groups = connected_components(_links(near, needed, words, percent))
+    groups = connected_components(_links(near, entries, needed, words, percent))
     classes = (entries.select(*keys, "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
                .select(*keys, F.coalesce("component", "id").alias("component_id")))
     return (sets.join(classes, keys, "left")
