@@ -135,16 +135,20 @@ def _compare(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Recor
                 hub, hub_set = name, found
             elif hub == name:
                 both = len(hub_set) + len(found)
-                union = len(np.union1d(hub_set, found))
-                rows.append((name, doc_id, both - union, union))
+                own = np.setdiff1d(found, hub_set, assume_unique=True)
+                union = len(hub_set) + len(own)
+                rows.append((name, doc_id, both - union, union,
+                             own.view(np.int64) if 3 * len(own) <= len(found) else None))
+        columns = zip(*rows) if rows else ((),) * 5
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c, pa.int64()) for c in (zip(*rows) if rows else ((),) * 4)],
-            ["hub", "id", "common", "total"])
+            [pa.array(c, kind) for c, kind in zip(columns, [pa.int64()] * 4 + [pa.list_(pa.int64())])],
+            ["hub", "id", "common", "total", "own"])
 
 
 def compare_pairs(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
     """``common`` and ``total`` shingles of each pair of ``hub`` and ``id``.
 
+    ``own`` are those that the hub lacks, or null if they are over a third of the set.
     A hub with many partners meets them in blocks, in as many tasks.
     """
     blocks = pairs.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
@@ -158,7 +162,7 @@ def compare_pairs(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
             .repartition("task").sortWithinPartitions("task", "hub", "is_member")
             .select("hub", "id", "is_member", "text")
             .mapInArrow(lambda batches: _compare(batches, words),
-                        "hub long, id long, common long, total long"))
+                        "hub long, id long, common long, total long, own array<long>"))
 
 
 def _links(near: DataFrame, entries: DataFrame, texts: DataFrame, words: int,
@@ -178,7 +182,8 @@ def _links(near: DataFrame, entries: DataFrame, texts: DataFrame, words: int,
     known = (placed.join(tested, ["hub", "id"], "left")
              .join(groups.withColumnRenamed("node", "id"), "id", "left")
              .select("bucket", "id", "n_shingles", F.coalesce("component", "id").alias("component"),
-                     F.coalesce(1 - F.col("common") / F.col("total"), F.lit(0.0)).alias("away")))
+                     F.coalesce(1 - F.col("common") / F.col("total"), F.lit(0.0)).alias("away"),
+                     "common", "own"))
     open_ = (known.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("bucket"))
     known = stage(known.join(open_, "bucket", "left_semi").join(entries.select("id", "sketch"), "id"),
@@ -188,6 +193,10 @@ def _links(near: DataFrame, entries: DataFrame, texts: DataFrame, words: int,
             .where(f"100 * least(x.n_shingles, y.n_shingles) >= {percent} * greatest(x.n_shingles, y.n_shingles)")
             .where(f"abs(x.away - y.away) <= {1 - percent / 100 + 1e-9} and x.away > 0 and y.away > 0")
             .where(may_be_alike(percent))
+            # What two sets share lies in what each shares with the hub, or in both rests.
+            .where(f"""x.own is null or y.own is null or
+                {100 + percent} * (least(x.common, y.common) + size(array_intersect(x.own, y.own)))
+                >= {percent} * (x.n_shingles + y.n_shingles)""")
             .select(F.col("x.id").alias("hub"), F.col("y.id").alias("id")).distinct())
     return to_hub.unionByName(compare_pairs(rest, texts, words).where(linked).select("hub", "id"))
 
