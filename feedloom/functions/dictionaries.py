@@ -93,10 +93,6 @@ def _stable(term: str) -> bool:
 
 
 
-# Most terms compiled into one CASE chain; larger dictionaries use one array scan.
-MAX_CHAIN_TERMS = 256
-
-
 def with_first_entity(df: DataFrame, entries: list[Entry], text: Column,
                       name: str = "entity") -> DataFrame:
     """Add column ``name``: the smallest-ordinal entry with a term that is a substring of ``text``.
@@ -118,8 +114,6 @@ def with_first_entity(df: DataFrame, entries: list[Entry], text: Column,
     staged = (df.withColumn("_fe_text", text)
               .withColumn("_fe_low", F.lower(F.col("_fe_text"))))
     raw, low = F.col("_fe_text"), F.col("_fe_low")
-    if sum(len(e.terms) for e in usable) > MAX_CHAIN_TERMS:
-        return staged.withColumn(name, _scan_terms(usable, raw)).drop("_fe_text", "_fe_low")
     plain = ~raw.rlike(risky_chars([t for e in usable for t in e.terms]))
 
     def fast(e: Entry) -> Column:

@@ -19,18 +19,26 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters that neighbour a whole word: anything but a letter, digit or underscore.
-WORD_CHAR = r"[\p{L}\p{N}_]"
+# Characters that a whole word can't have beside it. The letter outside the basic plane
+# makes Java look behind by code points; else it would see half of such a letter.
+WORD_CHAR = "[\\p{L}\\p{N}_\U0001D400]"
 
 # Unicode white space (the White_Space property): tabs, line breaks, no-break spaces.
 _EDGE_SPACE = r"(?U)^\s+|\s+\z"
 
 
 def quote_literal(text: str) -> str:
-    """Escape ``text`` so a Java (or RE2) regex matches it literally."""
+    """Escape ``text`` so a Java (or RE2) regex matches it literally.
+
+    Java takes the dotted capital and the dotless small i for cases of ``i``; simple case
+    folding doesn't, so every kind of i is matched with its own cases only.
+    """
     out = []
     for ch in text:
         code = ord(ch)
+        if ch in "iI\u0130\u0131":
+            out.append("(?-i:[iI])" if ch in "iI" else f"(?-i:{ch})")
+            continue
         if code < 0x20 or code == 0x7F:
             out.append("\\x{%x}" % code)
         elif ch.isascii() and not ch.isalnum() and ch not in " _":
