@@ -1,9 +1,10 @@
 """Land raw search responses (one JSON document per line) into the pages table.
 
 Lines are read as text and parsed with ``from_json`` against the declared page
-schema, never by inference. A line that does not parse, or parses without a
-``page_id``, is quarantined with its raw text. Both outcomes are written in one
-pass, as two partitions of one dataset::
+schema, never by inference. A line must be one whole JSON document with a
+``page_id`` and declared fields of the declared types; any other is quarantined
+with its raw text. Both outcomes are written in one pass, as two partitions of
+one dataset::
 
     <out>/landed/status=ok/          the pages table (search_pages columns)
     <out>/landed/status=quarantine/  raw_text of every rejected line
@@ -28,9 +29,15 @@ LANDED = StructType([*SEARCH_PAGES.fields, StructField("raw_text", StringType())
 
 def parse_pages(lines: DataFrame) -> DataFrame:
     """``status``, ``raw_text`` (rejected lines only) and the page columns of each line."""
-    doc = F.from_json("value", SEARCH_PAGES, {"mode": "PERMISSIVE"})
-    parsed = lines.select("value", doc.alias("p"))
-    good = F.col("p").isNotNull() & F.col("p.page_id").isNotNull()
+    checked = StructType([*SEARCH_PAGES.fields, StructField("_broken", StringType())])
+    doc = F.from_json("value", checked, {"mode": "PERMISSIVE", "allowSingleQuotes": "false",
+                                         "columnNameOfCorruptRecord": "_broken"})
+    # Parsing a document stops at its end. As the only element of an array, the line must
+    # end there too.
+    alone = F.json_array_length(F.concat(F.lit("["), "value", F.lit("]"))) == 1
+    parsed = lines.select("value", doc.alias("p"), alone.alias("alone"))
+    good = F.coalesce(F.col("alone") & F.col("p.page_id").isNotNull() & F.col("p._broken").isNull(),
+                      F.lit(False))
     return parsed.select(
         *[F.when(good, F.col("p." + f.name)).alias(f.name) for f in SEARCH_PAGES.fields],
         F.when(~good, F.col("value")).alias("raw_text"),
