@@ -1,7 +1,7 @@
 """Feed-building jobs over a folder of feed tables.
 
-Each job takes a session and the folder holding the tables and returns a lazy
-DataFrame. :class:`FeedContext` builds every curation stage once per job.
+Each job takes a session and the folder holding the tables and returns a
+DataFrame; ``build_feed`` also publishes it. :class:`FeedContext` builds every curation stage once per job.
 Stages that later steps read more than once (tagged hits, the page budget, the
 capped items, the fallback decisions) are written once as Parquet under the
 session's shared checkpoint folder and read back, so the explode-and-match
@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.functions.dictionaries import Entry, read_dictionary
-from feedloom.operators import curate, feed
+from feedloom.operators import curate, feed, publish
 from feedloom.rules import FeedRules
-from feedloom.session import stage, use_job_settings
+from feedloom.session import new_work_dir, stage, use_job_settings
 from feedloom.sources.tables import FeedTables, spread
 
 
@@ -28,20 +28,39 @@ class FeedContext:
     """Tables, rules, compiled dictionaries and the curation stages of one job."""
 
     def __init__(self, spark: SparkSession, folder: str, rules: FeedRules | None = None,
-                 pages: DataFrame | None = None, runs: DataFrame | None = None):
+                 pages: DataFrame | None = None, runs: DataFrame | None = None,
+                 store: str | None = None):
         """``pages`` and ``runs`` replace the folder's search pages and runs, e.g. to
-        rebuild only the runs a batch of newly landed pages touched."""
+        rebuild only the runs a batch of newly landed pages touched. Runs fall back to
+        what the folder's tables or the feed store at ``store`` have published."""
         use_job_settings(spark)
         self.spark = spark
         self.t = FeedTables(spark, folder)
         self.rules = rules or FeedRules()
         self._pages = pages
         self._runs = runs
+        self._store = store
 
     @cached_property
     def runs(self) -> DataFrame:
         return self._runs if self._runs is not None else self.t.runs
 
+    @cached_property
+    def manifests(self) -> DataFrame:
+        """Every known publish: the folder's manifest log and the store's."""
+        if self._store is None:
+            return self.t.manifests
+        return self.t.manifests.unionByName(
+            publish.stored_manifests(self.spark, self._store).select(self.t.manifests.columns))
+
+    @cached_property
+    def snapshots(self) -> DataFrame:
+        """Every snapshot a run can fall back to."""
+        if self._store is None:
+            return self.t.snapshots
+        return self.t.snapshots.unionByName(
+            publish.published_snapshots(self.spark, self._store).select(self.t.snapshots.columns))
+
     @cached_property
     def entities(self) -> list[Entry]:
         return read_dictionary(self.t.entity_dict, "entity", "aliases")
@@ -110,13 +129,13 @@ class FeedContext:
 
     @cached_property
     def decisions(self) -> DataFrame:
-        return stage(feed.fallback_to_snapshot(self.outcomes, self.t.manifests,
-                                               self.t.snapshots), "decisions")
+        return stage(feed.fallback_to_snapshot(self.outcomes, self.manifests,
+                                               self.snapshots), "decisions")
 
     @cached_property
     def feed_rows(self) -> DataFrame:
         items = curate.project_items(self.capped, self.runs)
-        return feed.build_feed(items, self.decisions, self.t.snapshots)
+        return feed.build_feed(items, self.decisions, self.snapshots)
 
     @cached_property
     def fresh_rows(self) -> DataFrame:
@@ -172,6 +191,15 @@ def fallback_to_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return FeedContext(spark, folder).decisions
 
 
-def build_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """Every run's curated, de-duplicated, capped items, or its fallback snapshot's items."""
-    return FeedContext(spark, folder).feed_rows
+def build_feed(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Publish every run's curated, de-duplicated, capped items, or its fallback snapshot's.
+
+    Writes a snapshot and then a manifest row per run to the feed store at ``root``, and
+    returns the published items. Later runs fall back to what the store holds. Without a
+    ``root`` the store is a new folder under the shared folder.
+    """
+    root = root or new_work_dir(spark, "feed-store")
+    ctx = FeedContext(spark, folder, store=root)
+    rows = stage(ctx.feed_rows, "feed-rows")
+    publish.publish(spark, rows, ctx.runs, ctx.t.feeds, root)
+    return rows

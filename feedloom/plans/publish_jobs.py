@@ -1,7 +1,8 @@
 """Publishing jobs: snapshots, manifest, summaries, current manifest, URL catalog.
 
-Every job writes under a fresh folder below the session's shared checkpoint
-folder (``spark.checkpoint.dir``) and returns what it stored, read back, so the
+Feeds are published to the store at ``root``, which later runs fall back to. Without a
+``root``, and for all else, a job writes to a fresh folder below the session's shared
+folder (``spark.checkpoint.dir``). It returns what it stored, read back, so the
 result a caller sees is the published state, not a recomputation.
 """
 
@@ -38,19 +39,19 @@ def publish_feed(ctx: FeedContext, root: str) -> DataFrame:
     return publish.publish(ctx.spark, ctx.feed_rows, ctx.t.runs, ctx.t.feeds, root)
 
 
-def write_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+def write_snapshot(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Publish every run and list the snapshots it stored: path, token and item count."""
-    ctx = FeedContext(spark, folder)
-    root = new_work_dir(spark, "feed-store")
+    root = root or new_work_dir(spark, "feed-store")
+    ctx = FeedContext(spark, folder, store=root)
     publish_feed(ctx, root)
     return (publish.published_snapshots(spark, root)
             .select("feed_id", "run_id", "token", "json_path", "count"))
 
 
-def build_manifest(spark: SparkSession, folder: str) -> DataFrame:
+def build_manifest(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Publish every run and return the manifest rows it appended, one per run."""
-    ctx = FeedContext(spark, folder)
-    root = new_work_dir(spark, "feed-store")
+    root = root or new_work_dir(spark, "feed-store")
+    ctx = FeedContext(spark, folder, store=root)
     return publish_feed(ctx, root).select("feed_id", "run_id", "updated_at", "json_path",
                                           "count")
 
@@ -115,16 +116,12 @@ CURRENT_MANIFEST = StructType([
 def upsert_current_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the manifest log into a current-manifest table, one row per feed.
 
-    The log is merged twice to show the merge is idempotent; the second merge
-    changes nothing.
+    Merging a row again changes nothing.
     """
     log = FeedContext(spark, folder).t.manifests
     root = new_work_dir(spark, "current-manifest")
-    for _ in range(2):
-        current = publish.upsert_table(
-            spark, root, CURRENT_MANIFEST,
-            lambda cur: publish.merge_current_manifest(cur, log))
-    return current
+    return publish.upsert_table(spark, root, CURRENT_MANIFEST,
+                                lambda current: publish.merge_current_manifest(current, log))
 
 
 def url_history_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,15 +143,15 @@ def page_sections(order: DataFrame, items: DataFrame, keys: list[str]) -> DataFr
             .agg(ordered_join("section", "\n", "position").alias("sections")))
 
 
-def daily_feed_run(spark: SparkSession, folder: str) -> DataFrame:
+def daily_feed_run(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Build, publish, summarize and render every run.
 
     One row per run: where its items came from, the snapshot and count it
     published, the summary it shows and the HTML body of its feed page. Trends and
     cards are computed from the stored snapshots, read back once.
     """
-    ctx = FeedContext(spark, folder)
-    root = new_work_dir(spark, "feed-store")
+    root = root or new_work_dir(spark, "feed-store")
+    ctx = FeedContext(spark, folder, store=root)
     manifest = publish_feed(ctx, root)
     stored = publish.published_snapshots(spark, root)
     items = (snapshots.snapshot_items(stored, "run_id")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feedloom.operators import analytics, corpus, curate, snapshots, trends
 from feedloom.plans.feed_jobs import FeedContext
-from feedloom.session import has_shared_dir, new_work_dir, stage
+from feedloom.session import new_work_dir, stage
 
 
 def run_yield_funnel(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,11 +111,9 @@ def validate_search_pages(spark: SparkSession, folder: str,
     ctx = FeedContext(spark, folder)
     labels = stage(analytics.validate_search_pages(ctx.t.search_pages, ctx.t.runs,
                                                    ctx.rules.last_page_start), "page_labels")
-    if quarantine is None and has_shared_dir(spark):
-        quarantine = new_work_dir(spark, "quarantine_pages")
-    if quarantine is not None:
-        bad = labels.where(F.col("status") != "ok").select("page_id", "status")
-        (ctx.t.search_pages.join(bad, "page_id").write.mode("append").parquet(quarantine))
+    bad = labels.where(F.col("status") != "ok").select("page_id", "status")
+    (ctx.t.search_pages.join(bad, "page_id")
+     .write.mode("append").parquet(quarantine or new_work_dir(spark, "quarantine_pages")))
     return labels
 
 
@@ -138,31 +136,18 @@ def search_corpus(spark: SparkSession, folder: str) -> DataFrame:
     return corpus.search_corpus(ctx.t.feeds, ctx.posts, names, list(ctx.rules.intents))
 
 
-# Groups whose sketch estimate is at most this are counted exactly: a sketch is least
-# accurate, relative to the count, on small groups, and exact counting of them is cheap.
-EXACT_BELOW = 200
-
-
 def approx_distinct_urls_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct accepted URLs per feed and UTC day of the run's start.
 
-    A HyperLogLog++ sketch per group (relative standard deviation 1%), merged
-    map-side: no distinct URL set of a large group is ever gathered. Groups the
-    sketch puts at or below ``EXACT_BELOW`` are recounted exactly, by a distinct
-    over their rows only, so small counts come out exact.
+    A theta sketch per group, merged map-side: no distinct URL set of a large group is
+    ever gathered. It is exact up to 4,096 URLs, with a standard error of 1.6% beyond.
     """
     ctx = FeedContext(spark, folder)
     days = ctx.t.runs.select("run_id", F.to_date("started_at").alias("day"))
     rows = ctx.tagged_stage.select("feed_id", "run_id", "link").join(days, "run_id")
-    sketched = (rows.groupBy("feed_id", "day")
-                .agg(F.approx_count_distinct("link", 0.01).alias("approx")))
-    small = sketched.where(F.col("approx") <= F.lit(EXACT_BELOW)).select("feed_id", "day")
-    exact = (rows.join(small, ["feed_id", "day"], "left_semi")
-             .select("feed_id", "day", "link").distinct()
-             .groupBy("feed_id", "day").agg(F.count(F.lit(1)).alias("exact")))
-    return (sketched.join(exact, ["feed_id", "day"], "left")
+    return (rows.groupBy("feed_id", "day").agg(F.theta_sketch_agg("link", 12).alias("sketch"))
             .select("feed_id", "day",
-                    F.coalesce("exact", "approx").cast("double").alias("approx_urls")))
+                    F.theta_sketch_estimate("sketch").cast("double").alias("approx_urls")))
 
 
 def approx_run_yield_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -208,9 +193,15 @@ def read_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return snapshots.read_latest_snapshot(ctx.t.manifests, ctx.t.snapshots)
 
 
-def audit_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    """Every distinct manifest row checked against the stored snapshots."""
+def audit_snapshots(spark: SparkSession, folder: str, unnamed: str | None = None) -> DataFrame:
+    """Every distinct manifest row checked against the stored snapshots.
+
+    Snapshots that no manifest row names are listed in a table at ``unnamed`` (default: a
+    fresh folder under the shared folder).
+    """
     ctx = FeedContext(spark, folder)
+    (snapshots.unnamed_snapshots(ctx.t.manifests, ctx.t.snapshots)
+     .write.parquet(unnamed or new_work_dir(spark, "unnamed-snapshots")))
     return snapshots.audit_snapshots(ctx.t.manifests, ctx.t.snapshots)
 
 
@@ -224,3 +215,13 @@ def fallback_snapshot_age(spark: SparkSession, folder: str) -> DataFrame:
     """How old the snapshot is that each stale run republished."""
     ctx = FeedContext(spark, folder)
     return analytics.fallback_snapshot_age(ctx.decisions, ctx.t.runs, ctx.t.snapshots)
+
+
+def publish_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run, the whole seconds from its start to its manifest row; null if it never published."""
+    ctx = FeedContext(spark, folder)
+    logged = ctx.t.publish_log.groupBy("run_id").agg(F.min("updated_at").alias("published_at"))
+    waited = F.unix_micros("published_at") - F.unix_micros("started_at")
+    return (ctx.t.runs.select("feed_id", "run_id", "started_at").join(logged, "run_id", "left")
+            .select("feed_id", "run_id", "started_at", "published_at",
+                    F.floor(waited / 1_000_000).cast("long").alias("latency_s")))

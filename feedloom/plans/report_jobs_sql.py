@@ -306,3 +306,9 @@ SELECT r.feed_id, d.run_id, d.snap_path AS json_path, s.run_id AS snapshot_run_i
                   / 1000000) AS BIGINT) AS age_s
 FROM decisions d JOIN runs r USING (run_id) LEFT JOIN snapshots s ON s.json_path = d.snap_path
 WHERE d.source = 'snapshot'"""
+
+PUBLISH_LATENCY_SQL = """
+SELECT r.feed_id, r.run_id, r.started_at, p.updated_at AS published_at,
+       CAST(floor((epoch_us(p.updated_at) - epoch_us(r.started_at)) / 1000000) AS BIGINT) AS latency_s
+FROM runs r LEFT JOIN (SELECT DISTINCT run_id, updated_at FROM publish_log) p USING (run_id)
+"""

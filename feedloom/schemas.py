@@ -92,6 +92,12 @@ MANIFESTS = _struct(
     ("count", LongType()),
 )
 
+PUBLISH_LOG = _struct(
+    ("run_id", StringType()),
+    ("feed_id", StringType()),
+    ("updated_at", TimestampType()),
+)
+
 MODEL_REPLIES = _struct(
     ("reply_id", LongType()),
     ("run_id", StringType()),
@@ -110,4 +116,5 @@ TABLES: dict[str, StructType] = {
     "snapshots": SNAPSHOTS,
     "manifests": MANIFESTS,
     "model_replies": MODEL_REPLIES,
+    "publish_log": PUBLISH_LOG,
 }

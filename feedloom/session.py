@@ -2,14 +2,15 @@
 
 Jobs that publish or checkpoint need a folder every executor can reach. The
 library takes it from the session's ``spark.checkpoint.dir`` setting (or the
-context's checkpoint folder) and never falls back to a machine-local path.
+context's checkpoint folder). Only a session in local mode, where driver and
+executors are one process, may do without: it gets a temporary folder.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC dates and adaptive execution, which
@@ -42,11 +43,15 @@ def use_job_settings(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session names none: a job must not invent a local folder.
+    Raises when a session on a cluster names none: executors don't share local folders.
     """
+    context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
+        path = context.getCheckpointDir()
+    if not path and (context.master == "local" or context.master.startswith("local[")):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="feedloom-"))
+        path = context.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a folder "
@@ -62,23 +67,11 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 def stage(df: DataFrame, purpose: str) -> DataFrame:
     """Materialize an intermediate result that several later steps read.
 
-    With a shared folder configured (``spark.checkpoint.dir``) the rows are written
-    as Parquet to a fresh folder under it and read back: the lineage is cut, the work
-    behind them runs once, and a lost executor recomputes nothing upstream. Without
-    one, the rows are persisted in Spark's block manager (memory, then disk), which
-    still runs the work once and keeps the plan small.
+    The rows are written as Parquet to a fresh folder under the shared one and read
+    back: the lineage is cut, the work behind them runs once, and a lost executor
+    recomputes nothing upstream.
     """
     spark = df.sparkSession
-    if not has_shared_dir(spark):
-        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-        kept.count()
-        return kept
     path = new_work_dir(spark, purpose)
     df.write.parquet(path)
     return spark.read.parquet(path)
-
-
-def has_shared_dir(spark: SparkSession) -> bool:
-    """True when the session names a folder shared by all executors."""
-    return bool(spark.conf.get("spark.checkpoint.dir", None)
-                or spark.sparkContext.getCheckpointDir())

@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 
 TABLE_NAMES = ["feeds", "entity_dict", "topic_dict", "runs", "posts", "search_pages", "snapshots",
-               "manifests", "model_replies"]
+               "manifests", "model_replies", "publish_log"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

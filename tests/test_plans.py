@@ -15,8 +15,14 @@ from conftest import table_folder
 
 from feedloom.plans import feed_jobs, publish_jobs, report_jobs, trend_jobs
 
+
+
+def feed_rows(spark, folder):
+    return feed_jobs.FeedContext(spark, folder).feed_rows
+
+
 JOBS = [
-    feed_jobs.build_feed, feed_jobs.tag_entity, feed_jobs.page_budget,
+    feed_rows, feed_jobs.tag_entity, feed_jobs.page_budget,
     trend_jobs.rules_digest, trend_jobs.choose_summary, trend_jobs.entity_cards,
     report_jobs.run_yield_funnel, report_jobs.fallback_streaks, report_jobs.fallback_origin,
     report_jobs.snapshot_drift, report_jobs.search_corpus, report_jobs.alias_yield,
