@@ -19,6 +19,9 @@ import pyarrow.compute
 PIECES = re.compile(r"\s*\S+|\s+")
 #: White space for Python's patterns, but not for the tokenizer's.
 CONTROL = re.compile(r"[\x1c-\x1f]")
+#: A plain word: its line end, its Latin letters and what punctuation follows are merged apart.
+LETTERS, MARKS = "A-Za-zÀ-ÖØ-öø-ÿ", r"!-/:-@\[-`{-~"
+PLAIN = re.compile(rf"(\n?)( ?[{LETTERS}]+)([{MARKS}]*)")
 
 
 def default_tokenizer() -> str:
@@ -40,9 +43,13 @@ class TextEncoder:
     def __init__(self, path: str, memo: int = 700_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        spell = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.spelling = {c: spell.pre_tokenize_str(chr(c))[0][0] for c in range(256)
+                         if re.match(rf"[\n {LETTERS}{MARKS}]", chr(c))}
         self.memo = memo
         self._forget()
 
@@ -77,7 +84,18 @@ class TextEncoder:
         return out, sizes
 
     def _learn(self, pieces: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        merge, found, others = self.tokenizer.model.tokenize, [], []
+        for i, piece in enumerate(pieces):
+            plain = PLAIN.fullmatch(piece)
+            if plain:
+                found.append([t.id for part in plain.groups() if part
+                              for t in merge(part.translate(self.spelling))])
+            else:
+                found.append(None)
+                others.append(i)
+        whole = self.tokenizer.encode_batch_fast([pieces[i] for i in others], add_special_tokens=False)
+        for i, encoded in zip(others, whole):
+            found[i] = encoded.ids
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         new = np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes.sum()))
         self.ids = np.concatenate([self.ids, new])
