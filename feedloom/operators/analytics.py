@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedloom.functions.dictionaries import Entry, matching_terms, with_first_entity
+from feedloom.functions.dictionaries import Entry, matching_terms
 from feedloom.operators.curate import has_keyword, hit_text, url_allowed
 from feedloom.operators.ordering import (
     day_bucket,
@@ -30,26 +30,21 @@ def _zero(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.fillna(0, subset=cols)
 
 
-def rule_counts(hits: DataFrame, entities: list[Entry], rules: FeedRules) -> DataFrame:
-    """``(run_id, hits, allowed, keyworded, tagged)`` from one pass over the hits."""
+def rule_counts(hits: DataFrame, rules: FeedRules) -> DataFrame:
+    """``(run_id, hits, allowed, keyworded)`` from one pass over the hits."""
     allowed = url_allowed(F.col("link"), rules)
-    keyworded = allowed & has_keyword(hit_text(), rules)
-    flags = with_first_entity(
-        hits.select("run_id", "link", "title", "snippet", allowed.alias("a"),
-                    keyworded.alias("k")), entities, hit_text(), "_entity")
-    flags = flags.select("run_id", "a", "k",
-                         (F.col("k") & F.col("_entity").isNotNull()).alias("t"))
-    return flags.groupBy("run_id").agg(
-        _count("hits"),
-        F.count(F.when(F.col("a"), F.lit(1))).alias("allowed"),
-        F.count(F.when(F.col("k"), F.lit(1))).alias("keyworded"),
-        F.count(F.when(F.col("t"), F.lit(1))).alias("tagged"))
-
-
-def run_yield_funnel(runs: DataFrame, rule_totals: DataFrame, budgeted: DataFrame,
-                     deduped: DataFrame, capped: DataFrame, published: DataFrame) -> DataFrame:
+    flags = hits.select("run_id", allowed.alias("a"),
+                        (allowed & has_keyword(hit_text(), rules)).alias("k"))
+    return flags.groupBy("run_id").agg(_count("hits"), F.count_if("a").alias("allowed"),
+                                       F.count_if("k").alias("keyworded"))
+
+
+def run_yield_funnel(runs: DataFrame, rule_totals: DataFrame, tagged: DataFrame,
+                     budgeted: DataFrame, deduped: DataFrame, capped: DataFrame,
+                     published: DataFrame) -> DataFrame:
     """Rows surviving each curation stage, per run in ``runs``; 0 where a stage has none."""
-    stages = [budgeted.groupBy("run_id").agg(_count("budgeted")),
+    stages = [tagged.groupBy("run_id").agg(_count("tagged")),
+              budgeted.groupBy("run_id").agg(_count("budgeted")),
               deduped.groupBy("run_id").agg(_count("deduped")),
               capped.groupBy("run_id").agg(_count("capped")),
               published.groupBy("run_id").agg(_count("published"))]

@@ -4,7 +4,8 @@ The search pairs feeds with posts through equi-joins only. A post matches a
 feed's site when the URL (after its scheme) starts with the site; that prefix
 test becomes an equality on ``substring(url, 1, len(site))`` after exploding
 each post once per distinct site length, a handful of values read from the
-feeds table. No post is paired with every feed.
+feeds table. Posts are
+ranked once per site; feeds that share a site share its ranking.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from feedloom.operators.ordering import rank_within
 
 # Most distinct site lengths a search compiles into one explode.
 MAX_SITE_LENGTHS = 1_000
+#: Middle of the slices of undated posts, all of which follow those of any day.
+UNDATED_BUCKET = 1 << 50
 
 
 def post_text() -> Column:
@@ -77,11 +80,12 @@ def search_corpus(feeds: DataFrame, posts: DataFrame, entity_names: list[str],
              .where(F.length("_rest") >= F.col("_len"))
              .withColumn("_key", F.expr("substring(_rest, 1, _len)")))
     sites = (feeds.select("feed_id", normalized_site(F.col("site")).alias("_key"))
-             .where(F.col("_key").isNotNull())
-             .withColumn("_len", F.length("_key")))
-    matched = keyed.join(sites, ["_len", "_key"]).select("feed_id", "post_id", "url", "title",
-                                                          "posted_at")
-    # Newest first: slice by day (null dates last) so one feed spreads over many tasks.
-    bucket = F.coalesce(-F.unix_date(F.to_date("posted_at")), F.lit(2 ** 31 - 1))
-    return rank_within(matched, ["feed_id"],
-                       [F.col("posted_at").desc_nulls_last(), F.col("post_id").asc()], bucket)
+             .where(F.col("_key").isNotNull()))
+    matched = keyed.join(sites.select("_key").distinct(), "_key", "left_semi")
+    # Newest first: slices of a day, then undated posts in slices of their ids, so that one
+    # site spreads over many tasks.
+    undated = F.lit(UNDATED_BUCKET) + F.shiftright("post_id", 16)
+    bucket = F.coalesce(-F.unix_date(F.to_date("posted_at")).cast("long"), undated)
+    ranked = rank_within(matched, ["_key"],
+                         [F.col("posted_at").desc_nulls_last(), F.col("post_id").asc()], bucket)
+    return ranked.join(sites, "_key").select("feed_id", "post_id", "url", "title", "posted_at", "seq")

@@ -8,9 +8,10 @@ Plan shape, chosen so that no run, feed or URL has to fit in one task:
 * The allow-list, keyword and entity rules are per-row expressions on the
   exploded hits; they run in the scan's stage and drop most rows before any
   shuffle.
-* Re-landed page copies are found with a grouped ``min(page_id)`` per
-  ``(run_id, start)`` on three narrow columns (combined map-side), and the
-  accepted hits are semi-joined to the first copies on the unique ``page_id``.
+* Re-landed page copies are found from three narrow columns, and hits are
+  anti-joined to these few page ids after the rules have dropped most hits.
+  Written to a table first, the ids have a known size, and Spark broadcasts
+  them if they are few.
 * The page budget is a window over **page** rows only, and only over pages
   with ``start <= 91``; a run therefore contributes at most 91 rows to its
   window partition, however many pages or hits it landed.
@@ -56,6 +57,22 @@ def first_copy_pages(search_pages: DataFrame) -> DataFrame:
     return search_pages.join(first_copies(search_pages), "page_id", "left_semi")
 
 
+def later_copies(search_pages: DataFrame) -> DataFrame:
+    """``page_id`` of the pages that landed after the first copy of their ``(run_id, start)``."""
+    keys = search_pages.select("run_id", "start", "page_id")
+    repeated = (keys.groupBy(F.col("run_id").alias("_run"), F.col("start").alias("_start"))
+                .agg(F.min("page_id").alias("_first"), F.max("page_id").alias("_last"))
+                .where("_last > _first"))
+    return (keys.join(repeated, F.col("run_id").eqNullSafe(F.col("_run"))
+                      & F.col("start").eqNullSafe(F.col("_start")))
+            .where("page_id > _first").select("page_id"))
+
+
+def drop_later_copies(hits: DataFrame, later: DataFrame) -> DataFrame:
+    """Hits of pages that aren't among the ``later`` copies."""
+    return hits.where(F.col("page_id").isNotNull()).join(later, "page_id", "left_anti")
+
+
 def explode_hits(search_pages: DataFrame) -> DataFrame:
     """One row per element of ``items`` of every page; missing text becomes ``""``.
 
@@ -73,7 +90,8 @@ def explode_hits(search_pages: DataFrame) -> DataFrame:
 
 def scan_search_pages(search_pages: DataFrame) -> DataFrame:
     """Flatten pages into ordered hits, reading each (run_id, start) from its first copy only."""
-    return explode_hits(first_copy_pages(search_pages)).select(*HIT_COLUMNS)
+    return drop_later_copies(explode_hits(search_pages), later_copies(search_pages)).select(
+        *HIT_COLUMNS)
 
 
 # --- per-row rules ------------------------------------------------------------------------
@@ -126,17 +144,6 @@ def curate_hits(hits: DataFrame, entities: list[Entry], rules: FeedRules) -> Dat
     return tag_entity(filter_keywords(filter_url_allowlist(hits, rules), rules), entities)
 
 
-def accepted_hits(search_pages: DataFrame, entities: list[Entry], rules: FeedRules) -> DataFrame:
-    """Tagged hits of the first page copies.
-
-    The rules run on the hits of every copy first, so only accepted rows take part
-    in the shuffle that drops re-landed copies.
-    """
-    tagged = curate_hits(explode_hits(search_pages), entities, rules)
-    return (tagged.join(first_copies(search_pages), "page_id", "left_semi")
-            .select(*TAGGED_COLUMNS))
-
-
 def run_starts(runs: DataFrame) -> DataFrame:
     """``(run_id, first_seen)``: each run's start time truncated to the second."""
     return runs.select("run_id", F.date_trunc("second", "started_at").alias("first_seen"))

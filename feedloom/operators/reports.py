@@ -152,6 +152,12 @@ def latest_replies(replies: DataFrame) -> DataFrame:
             .select("run_id", "r.reply_id", "r.received_at", "r.text"))
 
 
+def unanswered_runs(runs: DataFrame, replies: DataFrame) -> DataFrame:
+    """``run_id`` of the runs without a model reply, which need a digest."""
+    answered = latest_replies(replies).where(F.col("text").isNotNull())
+    return runs.select("run_id").join(answered, "run_id", "left_anti")
+
+
 def choose_summary(runs: DataFrame, feeds: DataFrame, replies: DataFrame,
                    digests: DataFrame, key: str = "run_id") -> DataFrame:
     """The summary each run shows and where it came from.
@@ -159,7 +165,8 @@ def choose_summary(runs: DataFrame, feeds: DataFrame, replies: DataFrame,
     The model reply if its text is not null (a blank reply counts), else the run's
     digest. Text with a non-white-space character is used; else the feed's stored
     summary when it is a non-empty string; else a placeholder. ``shown`` is the
-    summary without its sample-questions section (the placeholder as is).
+    summary without its sample-questions section (the placeholder as is). ``digests`` may
+    leave out runs that have a reply.
     """
     latest = latest_replies(replies).select(key, F.col("text").alias("reply"))
     stored = feeds.select("feed_id", "last_summary")

@@ -21,7 +21,7 @@ from feedloom.functions.dictionaries import Entry, read_dictionary
 from feedloom.operators import curate, feed, publish
 from feedloom.rules import FeedRules
 from feedloom.session import new_work_dir, stage, use_job_settings
-from feedloom.sources.tables import FeedTables, spread
+from feedloom.sources.tables import FeedTables
 
 
 class FeedContext:
@@ -75,30 +75,41 @@ class FeedContext:
 
     @cached_property
     def pages(self) -> DataFrame:
-        """The landed pages, spread over all cores when the scan has few splits."""
-        return spread(self._pages if self._pages is not None else self.t.search_pages)
+        return self._pages if self._pages is not None else self.t.search_pages
 
+    # stages, in flow order
     @cached_property
-    def posts(self) -> DataFrame:
-        """The post corpus, spread over all cores when the scan has few splits."""
-        return spread(self.t.posts)
+    def every_hit(self) -> DataFrame:
+        """Hits of all landed pages, those of later copies among them."""
+        return curate.explode_hits(self.pages)
+
+    @cached_property
+    def later_copies(self) -> DataFrame:
+        """Page ids of later copies, written once so that their size is known."""
+        return stage(curate.later_copies(self.pages), "later-copies")
+
+    def _of_first_copies(self, hits: DataFrame, columns: list[str]) -> DataFrame:
+        return curate.drop_later_copies(hits, self.later_copies).select(*columns)
 
-    # stages, in flow order
     @cached_property
     def hits(self) -> DataFrame:
-        return curate.scan_search_pages(self.pages)
+        return self._of_first_copies(self.every_hit, curate.HIT_COLUMNS)
 
     @cached_property
     def allowed(self) -> DataFrame:
-        return curate.filter_url_allowlist(self.hits, self.rules)
+        return self._of_first_copies(curate.filter_url_allowlist(self.every_hit, self.rules),
+                                     curate.HIT_COLUMNS)
 
     @cached_property
     def keyworded(self) -> DataFrame:
-        return curate.filter_keywords(self.allowed, self.rules)
+        allowed = curate.filter_url_allowlist(self.every_hit, self.rules)
+        return self._of_first_copies(curate.filter_keywords(allowed, self.rules),
+                                     curate.HIT_COLUMNS)
 
     @cached_property
     def tagged(self) -> DataFrame:
-        return curate.accepted_hits(self.pages, self.entities, self.rules)
+        return self._of_first_copies(
+            curate.curate_hits(self.every_hit, self.entities, self.rules), curate.TAGGED_COLUMNS)
 
     @cached_property
     def tagged_stage(self) -> DataFrame:

@@ -23,7 +23,7 @@ from feedloom.functions.text import html_escape, ordered_join
 from feedloom.operators import publish, reports, snapshots, trends
 from feedloom.plans.feed_jobs import FeedContext
 from feedloom.plans.trend_jobs import ItemLists
-from feedloom.session import new_work_dir
+from feedloom.session import new_work_dir, stage
 
 SUMMARY = StructType([
     StructField("feed_id", StringType()),
@@ -92,7 +92,7 @@ def summary_records(lists: ItemLists, feeds_with_manifest: DataFrame) -> DataFra
 def summarize_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Summarize each feed's latest snapshot and store a summary record and digest per feed."""
     ctx = FeedContext(spark, folder)
-    latest = snapshots.read_latest_snapshot(ctx.t.manifests, ctx.t.snapshots)
+    latest = stage(snapshots.read_latest_snapshot(ctx.t.manifests, ctx.t.snapshots), "latest-items")
     items = latest.select("feed_id", "seq", "title", "url", "snippet",
                           F.coalesce("company", F.lit(trends.UNKNOWN_ENTITY)).alias("entity"))
     feeds = ctx.t.manifests.select("feed_id").distinct()
@@ -154,13 +154,17 @@ def daily_feed_run(spark: SparkSession, folder: str, root: str | None = None) ->
     ctx = FeedContext(spark, folder, store=root)
     manifest = publish_feed(ctx, root)
     stored = publish.published_snapshots(spark, root)
-    items = (snapshots.snapshot_items(stored, "run_id")
-             .select("run_id", "seq", "title", "url", "snippet",
-                     F.coalesce("company", F.lit(trends.UNKNOWN_ENTITY)).alias("entity")))
+    items = stage(snapshots.snapshot_items(stored, "run_id")
+                  .select("run_id", "seq", "title", "url", "snippet",
+                          F.coalesce("company", F.lit(trends.UNKNOWN_ENTITY)).alias("entity")),
+                  "stored-items")
     lists_table = stored.select("run_id", (F.col("count") > 0).alias("has_items"))
     lists = ItemLists(items, lists_table, ["run_id"], ctx.topics)
-    summary = reports.choose_summary(ctx.t.runs, ctx.t.feeds, ctx.t.model_replies,
-                                     lists.digest)
+    unanswered = reports.unanswered_runs(ctx.t.runs, ctx.t.model_replies)
+    digests = ItemLists(items.join(unanswered, "run_id", "left_semi"),
+                        lists_table.join(unanswered, "run_id", "left_semi"), ["run_id"],
+                        ctx.topics).digest
+    summary = reports.choose_summary(ctx.t.runs, ctx.t.feeds, ctx.t.model_replies, digests)
     order = trends.order_entities(lists.counts, ctx.t.runs.select("run_id", "feed_id"),
                                   ctx.t.feeds, ctx.t.entity_dict, ["run_id"])
     body = page_sections(order, items, ["run_id"])

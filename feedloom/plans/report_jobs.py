@@ -17,9 +17,9 @@ from feedloom.session import new_work_dir, stage
 def run_yield_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Rows surviving each curation stage, for every run."""
     ctx = FeedContext(spark, folder)
-    totals = analytics.rule_counts(ctx.hits, ctx.entities, ctx.rules)
-    return analytics.run_yield_funnel(ctx.t.runs, totals, ctx.budgeted, ctx.deduped, ctx.capped,
-                                      ctx.feed_rows)
+    totals = analytics.rule_counts(ctx.hits, ctx.rules)
+    return analytics.run_yield_funnel(ctx.t.runs, totals, ctx.tagged_stage, ctx.budgeted, ctx.deduped,
+                                      ctx.capped, ctx.feed_rows)
 
 
 def feed_health(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,20 +120,20 @@ def validate_search_pages(spark: SparkSession, folder: str,
 def tag_posts_entity(spark: SparkSession, folder: str) -> DataFrame:
     """Every post with the first dictionary entity its text names."""
     ctx = FeedContext(spark, folder)
-    return corpus.tag_posts_entity(ctx.posts, ctx.entities)
+    return corpus.tag_posts_entity(ctx.t.posts, ctx.entities)
 
 
 def classify_posts_topics(spark: SparkSession, folder: str) -> DataFrame:
     """Every post with the topics its title and body mention."""
     ctx = FeedContext(spark, folder)
-    return corpus.classify_posts_topics(ctx.posts, ctx.topics)
+    return corpus.classify_posts_topics(ctx.t.posts, ctx.topics)
 
 
 def search_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Per feed, posts on its site naming an entity and an interview intent, newest first."""
     ctx = FeedContext(spark, folder)
     names = sorted({e.name for e in ctx.entities})
-    return corpus.search_corpus(ctx.t.feeds, ctx.posts, names, list(ctx.rules.intents))
+    return corpus.search_corpus(ctx.t.feeds, ctx.t.posts, names, list(ctx.rules.intents))
 
 
 def approx_distinct_urls_daily(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,13 +10,13 @@ continuously.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.plans.feed_jobs import FeedContext
 from feedloom.operators.feed import FEED_COLUMNS
 from feedloom.schemas import SEARCH_PAGES
+from feedloom.session import stage
 from feedloom.streaming import pages as sp
 
 
@@ -63,7 +63,7 @@ def hourly_entity_count_stream(spark: SparkSession, source: str, folder: str, ro
     stream = sp.read_page_stream(spark, source, files_per_batch)
     ctx = FeedContext(spark, folder)
     counts = f"{root}/hourly"
-    handler = sp.hourly_count_updater(spark, ctx.t.runs, f"{root}/rows", counts)
+    handler = sp.hourly_count_updater(spark, lambda: ctx.t.runs, f"{root}/rows", counts)
     entities = ctx.entities
     sp.drain(sp.for_each_batch(sp.landed_rows(stream, entities), handler,
                                f"{root}/checkpoints/hourly"))
@@ -72,8 +72,8 @@ def hourly_entity_count_stream(spark: SparkSession, source: str, folder: str, ro
 
 def latest_reply_stream(spark: SparkSession, source: str, root: str,
                         files_per_batch: int | None = None) -> DataFrame:
-    """Latest reply per run over streamed replies, repeated deliveries dropped on arrival."""
-    stream = sp.unique_replies(sp.read_reply_stream(spark, source, files_per_batch))
+    """Latest reply per run over streamed replies, repeated deliveries counted once."""
+    stream = sp.read_reply_stream(spark, source, files_per_batch)
     table = f"{root}/replies"
     sp.drain(sp.append_to_table(stream, table, f"{root}/checkpoints/replies"))
     return sp.latest_reply_per_run(spark.read.parquet(table))
@@ -84,41 +84,58 @@ def latest_reply_stream(spark: SparkSession, source: str, root: str,
 def feed_updater(spark: SparkSession, folder: str, root: str):
     """A ``foreachBatch`` handler that lands pages and rebuilds the runs they touch.
 
-    Batch ``b`` writes its pages under ``<root>/pages/run_day=<d>/batch=b``, then
-    rebuilds the feed of every run with a page in the batch (all runs in the first
-    batch, so runs without pages get their fallback too) from all pages landed so
-    far for those runs, reading only the run days involved. The rows go to
-    ``<root>/feed/batch=b`` and the rebuilt runs to ``<root>/touched/batch=b``. A
-    replayed batch rewrites its own folders only.
+    Batch ``b`` writes its pages under ``<root>/pages/batch=b``, then rebuilds the feed of
+    every run that has a page in the batch or was never built (runs without pages get
+    their fallback too) from all pages landed so far for those runs, reading only the run
+    days involved. The rows go to ``<root>/feed/batch=b`` and the rebuilt runs to
+    ``<root>/touched/batch=b``. A replayed batch rewrites its own folders only.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        pages_table = f"{root}/pages"
-        base = FeedContext(spark, folder)
-        sp.write_batch_by_day(sp.with_run_day(batch, base.t.runs), pages_table, batch_id)
-        landed = spark.read.parquet(pages_table)
-        mine = landed.where(F.col("batch") == F.lit(batch_id))
-        runs = base.t.runs.withColumn(
-            "run_day", F.coalesce(F.date_format("started_at", "yyyy-MM-dd"), F.lit(sp.NO_DAY)))
+        runs = FeedContext(spark, folder).t.runs
+        landed = sp.land_by_day(spark, batch, runs, f"{root}/pages", batch_id)
         if batch_id > 0:
-            runs = runs.join(mine.select("run_id").distinct(), "run_id", "left_semi")
-        runs = runs.persist(StorageLevel.MEMORY_AND_DISK)
-        days = sp.days_of(runs)
-        pages = (landed.where(F.col("run_day").isin(days))
-                 .join(runs.select("run_id"), "run_id", "left_semi")
-                 .select(*SEARCH_PAGES.fieldNames()))
-        ctx = FeedContext(spark, folder, pages=pages, runs=runs.drop("run_day"))
-        ctx.feed_rows.write.mode("overwrite").parquet(f"{root}/feed/batch={batch_id}")
-        runs.select("run_id").write.mode("overwrite").parquet(f"{root}/touched/batch={batch_id}")
-        runs.unpersist()
+            mine = landed.where(F.col("batch") == batch_id).select("run_id")
+            settled = (built_runs(spark, root).where(F.col("batch") < batch_id)
+                       .join(mine, "run_id", "left_anti").select("run_id"))
+            runs = runs.join(settled, "run_id", "left_anti")
+        runs = stage(runs, "touched-runs")
+        days = sp.days_of(runs.select(sp.run_day().alias("run_day")))
+        rows = _feed_of(spark, folder, runs, landed.where(F.col("run_day").isin(days)))
+        rows.write.mode("overwrite").parquet(f"{root}/feed/batch={batch_id}")
+        # A row without a run marks the batch as done even if it touched no run.
+        done = spark.createDataFrame([(None,)], "run_id string")
+        (runs.select("run_id").unionByName(done)
+         .write.mode("overwrite").parquet(f"{root}/touched/batch={batch_id}"))
     return handle
 
 
-def current_feed(spark: SparkSession, root: str) -> DataFrame:
-    """Each run's rows from the latest batch that rebuilt it."""
-    latest = (spark.read.parquet(f"{root}/touched").groupBy("run_id")
-              .agg(F.max("batch").alias("batch")))
-    return (spark.read.parquet(f"{root}/feed").join(latest, ["run_id", "batch"], "left_semi")
-            .select(*FEED_COLUMNS))
+def _feed_of(spark: SparkSession, folder: str, runs: DataFrame, landed: DataFrame) -> DataFrame:
+    """Published rows of ``runs`` from their pages among ``landed``."""
+    pages = landed.join(runs.select("run_id"), "run_id", "left_semi")
+    return FeedContext(spark, folder, pages=pages.select(*SEARCH_PAGES.fieldNames()),
+                       runs=runs).feed_rows
+
+
+def built_runs(spark: SparkSession, root: str) -> DataFrame:
+    """``run_id`` and ``batch`` of every time a run was built, and a null run for each batch."""
+    return spark.read.schema("run_id string, batch long").parquet(f"{root}/touched")
+
+
+def current_feed(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Each run's rows from the latest batch that rebuilt it.
+
+    Runs added since the last batch are built from the pages that waited for them.
+    """
+    latest = built_runs(spark, root).groupBy("run_id").agg(F.max("batch").alias("batch"))
+    stored = (spark.read.parquet(f"{root}/feed").join(latest, ["run_id", "batch"], "left_semi")
+              .select(*FEED_COLUMNS))
+    added = FeedContext(spark, folder).t.runs.join(latest, "run_id", "left_anti")
+    if added.isEmpty():
+        return stored
+    last = built_runs(spark, root).agg(F.max("batch")).first()[0]
+    landed = sp.rows_by_day(spark, f"{root}/pages", SEARCH_PAGES, last)
+    return stored.unionByName(
+        _feed_of(spark, folder, added, landed.where(F.col("run_day") == sp.NO_DAY)))
 
 
 def build_feed_stream(spark: SparkSession, source: str, folder: str, root: str,
@@ -127,4 +144,4 @@ def build_feed_stream(spark: SparkSession, source: str, folder: str, root: str,
     stream = sp.read_page_stream(spark, source, files_per_batch)
     sp.drain(sp.for_each_batch(stream, feed_updater(spark, folder, root),
                                f"{root}/checkpoints/feed"))
-    return current_feed(spark, root)
+    return current_feed(spark, folder, root)

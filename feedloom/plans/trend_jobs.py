@@ -169,13 +169,15 @@ def strip_section(spark: SparkSession, folder: str) -> DataFrame:
     return reports.strip_section(replies, "reply_id")
 
 
-def run_lists(ctx: FeedContext) -> ItemLists:
-    """Every run's published rows as an item list keyed by ``run_id``.
+def unanswered_lists(ctx: FeedContext) -> ItemLists:
+    """Published rows of every run without a model reply, as item lists keyed by ``run_id``.
 
     The items are written once: the digest reads them in several branches.
     """
-    items = stage(trends.feed_item_table(ctx.feed_rows), "run_items")
-    lists = (ctx.t.runs.select("run_id")
+    runs = reports.unanswered_runs(ctx.t.runs, ctx.t.model_replies)
+    items = stage(trends.feed_item_table(ctx.feed_rows).join(runs, "run_id", "left_semi"),
+                  "run_items")
+    lists = (runs
              .join(items.select("run_id").distinct().withColumn("has_items", F.lit(True)),
                    "run_id", "left")
              .select("run_id", F.coalesce("has_items", F.lit(False)).alias("has_items")))
@@ -186,4 +188,4 @@ def choose_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The summary every run shows: model reply, digest, stored summary or placeholder."""
     ctx = FeedContext(spark, folder)
     return reports.choose_summary(ctx.t.runs, ctx.t.feeds, ctx.t.model_replies,
-                                  run_lists(ctx).digest)
+                                  unanswered_lists(ctx).digest)

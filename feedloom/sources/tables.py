@@ -30,17 +30,3 @@ class FeedTables:
         if name in TABLES:
             return read_table(self.spark, self.folder, name)
         raise AttributeError(name)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores over all cores.
-
-    Rule evaluation on hits and posts is CPU-bound; a small table stored as one
-    Parquet row group would otherwise be matched by a single task. Large inputs
-    already have at least as many splits as cores and are returned unchanged, so
-    this adds no shuffle at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)

@@ -18,7 +18,7 @@ the jobs here split the work in two:
 
 Jobs whose result is revised by late pages (hourly counts, the feed itself)
 use ``foreachBatch``: each micro-batch writes its rows into folders named after
-its run days and its batch id (rewritten as a whole if the batch is replayed
+its batch id and their run days (rewritten as a whole if the batch is replayed
 after a failure) and then recomputes only the run days the batch touched,
 reading only those days' folders.
 """
@@ -27,9 +27,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from feedloom.functions.dictionaries import Entry
 from feedloom.operators import curate
@@ -138,7 +139,7 @@ def scanned_hits(rows: DataFrame) -> DataFrame:
 
 
 def curated_hits(rows: DataFrame) -> DataFrame:
-    """The tagged hits of :func:`curate.accepted_hits`, from curated landed rows."""
+    """Tagged hits (see :func:`curate.curate_hits`) of first page copies, from curated landed rows."""
     return first_copy_hits(rows).select(*curate.TAGGED_COLUMNS)
 
 
@@ -164,29 +165,39 @@ def hourly_counts(rows: DataFrame) -> DataFrame:
 
 # --- hourly counts kept up to date ----------------------------------------------------------
 
-def run_days(runs: DataFrame) -> DataFrame:
-    """``(run_id, run_day)``: the UTC start date of every run, as text."""
-    return runs.select("run_id", F.date_format("started_at", "yyyy-MM-dd").alias("run_day"))
+#: Day of rows whose run isn't known yet, and of runs without a start time.
+NO_DAY, UNDATED = "none", "undated"
 
 
-def with_run_day(rows: DataFrame, runs: DataFrame) -> DataFrame:
-    """Add ``run_day``; rows of runs missing from ``runs`` get ``none``."""
-    return (rows.join(run_days(runs), "run_id", "left")
-            .withColumn("run_day", F.coalesce("run_day", F.lit(NO_DAY))))
+def run_day() -> Column:
+    """The UTC start date of a run, as text."""
+    return F.coalesce(F.date_format("started_at", "yyyy-MM-dd"), F.lit(UNDATED))
 
 
-NO_DAY = "none"
+def land_by_day(spark: SparkSession, batch: DataFrame, runs: DataFrame, table: str,
+                batch_id: int) -> DataFrame:
+    """File a micro-batch's rows under their run days; returns all rows landed so far.
 
+    Rows that arrive before their run's own row wait under ``NO_DAY``. Every batch takes
+    up those the last one left waiting, and files them under their day once it is known.
+    A batch replayed after a failure rewrites its own folder and nothing else.
+    """
+    if batch_id > 0:
+        waiting = rows_by_day(spark, table, batch.schema, batch_id - 1).where(
+            F.col("run_day") == NO_DAY)
+        batch = batch.unionByName(waiting.select(batch.columns))
+    days = runs.groupBy("run_id").agg(F.min(run_day()).alias("run_day"))
+    (batch.join(days, "run_id", "left").withColumn("run_day", F.coalesce("run_day", F.lit(NO_DAY)))
+     .write.mode("overwrite").partitionBy("run_day").parquet(f"{table}/batch={batch_id}"))
+    return rows_by_day(spark, table, batch.schema, batch_id)
 
-def write_batch_by_day(rows: DataFrame, table: str, batch_id: int) -> None:
-    """Write a micro-batch's rows to ``table`` partitioned by ``run_day`` and ``batch``.
 
-    Dynamic partition overwrite replaces only this batch's folders, so a batch
-    replayed after a failure rewrites its own rows and nothing else.
-    """
-    (rows.withColumn("batch", F.lit(batch_id))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_day", "batch").parquet(table))
+def rows_by_day(spark: SparkSession, table: str, schema: StructType, batch_id: int) -> DataFrame:
+    """The rows of :func:`land_by_day` after ``batch_id``, with their ``run_day`` and ``batch``."""
+    keys = [StructField("batch", LongType()), StructField("run_day", StringType())]
+    return (spark.read.schema(StructType([*schema.fields, *keys])).parquet(table)
+            .where((F.col("batch") == batch_id)
+                   | (F.col("batch") < batch_id) & (F.col("run_day") != NO_DAY)))
 
 
 def days_of(df: DataFrame) -> list[str]:
@@ -194,24 +205,22 @@ def days_of(df: DataFrame) -> list[str]:
     return sorted(r["run_day"] for r in df.select("run_day").distinct().collect())
 
 
-def hourly_count_updater(spark: SparkSession, runs: DataFrame, rows_table: str,
-                         partials_table: str) -> Callable[[DataFrame, int], None]:
+def hourly_count_updater(spark: SparkSession, read_runs: Callable[[], DataFrame],
+                         rows_table: str, partials_table: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` handler that lands curated rows and refreshes hourly counts.
 
     Every landed row carries the start day of its run, and all copies of a page
     share their run, so a page landing late can only change counts of its own run
-    day. The handler writes the batch's rows under their run days, then recounts
+    day. ``read_runs`` reads the runs known by now. The handler writes the batch's rows under their run days, then recounts
     ``(entity, hour)`` for each run day the batch touched, from the rows of those
     days only, and replaces those days' partial counts. The hourly table is the sum
     of the partial counts of all run days, a table of at most entities x hours x
     days of lateness rows.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch_by_day(with_run_day(batch, runs), rows_table, batch_id)
-        rows = spark.read.parquet(rows_table)
-        touched = days_of(rows.where(F.col("batch") == F.lit(batch_id)))
-        if not touched:
-            return
+        rows = land_by_day(spark, batch, read_runs(), rows_table, batch_id)
+        # Rows may have left the waiting ones, so their counts are replaced each time.
+        touched = sorted({NO_DAY, *days_of(rows.where(F.col("batch") == batch_id))})
         scoped = rows.where(F.col("run_day").isin(touched))
         counts = (first_copy_hits(scoped)
                   .groupBy("run_day", "entity", F.date_trunc("hour", "fetched_at").alias("hour"))
@@ -234,13 +243,11 @@ def read_hourly_counts(spark: SparkSession, partials_table: str) -> DataFrame:
 
 # --- model replies ------------------------------------------------------------------------
 
-def unique_replies(replies: DataFrame) -> DataFrame:
-    """Replies with repeated deliveries dropped (streaming state keyed by ``reply_id``)."""
-    return replies.dropDuplicates(["reply_id"])
-
-
 def latest_reply_per_run(replies: DataFrame) -> DataFrame:
-    """Per run: the reply with the greatest ``(received_at, reply_id)`` and the reply count."""
+    """Per run: the reply with the greatest ``(received_at, reply_id)`` and the reply count.
+
+    Repeated deliveries of a reply count once.
+    """
     best = F.max(F.struct("received_at", "reply_id", "text", "feed_id")).alias("r")
     return (replies.groupBy("run_id")
             .agg(best, F.count_distinct("reply_id").alias("n_replies"))

@@ -6,6 +6,8 @@ two rounds, newest first, and the jobs are run once per round on the same root.
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 from test_cases import write_case_tables
@@ -13,6 +15,7 @@ from test_cases import write_case_tables
 from feedloom.plans import stream_jobs
 from feedloom.plans.feed_jobs import FeedContext
 from feedloom.operators import curate
+from feedloom.sources.tables import read_table
 
 
 @pytest.fixture(scope="module")
@@ -66,3 +69,29 @@ def test_hourly_stream_resumes(spark, folder, tmp_path):
                 .groupBy("entity", F.date_trunc("hour", "fetched_at").alias("hour"))
                 .agg(F.count(F.lit(1)).alias("n")))
     assert _rows(got.select("entity", "hour", "n")) == _rows(expected)
+
+
+def _cut_runs(spark, folder, part, keep):
+    """A copy of the tables of which ``runs`` holds only what ``keep`` selects."""
+    for name in (file.removesuffix(".parquet") for file in os.listdir(folder)):
+        table = read_table(spark, folder, name)
+        (table.where(keep) if name == "runs" else table).write.parquet(f"{part}/{name}.parquet")
+    return part
+
+
+def test_runs_added_later_get_their_rows(spark, folder, tmp_path):
+    """Runs missing while their pages land appear in full, whether or not pages follow."""
+    source, root = str(tmp_path / "source"), str(tmp_path / "root")
+    runs = sorted(r["run_id"] for r in FeedContext(spark, folder).t.runs.collect())
+    early = _cut_runs(spark, folder, str(tmp_path / "early"), F.col("run_id").isin(runs[::2]))
+    _arrive(spark, folder, source, True)
+    stream_jobs.build_feed_stream(spark, source, early, root, 1)
+    stream_jobs.hourly_entity_count_stream(spark, source, early, f"{root}-hourly", 1)
+    before = FeedContext(spark, folder, pages=spark.read.parquet(source)).feed_rows
+    assert _rows(stream_jobs.current_feed(spark, folder, root)) == _rows(before)
+    _arrive(spark, folder, source, False)
+    got = stream_jobs.build_feed_stream(spark, source, folder, root, 1)
+    assert _rows(got) == _rows(FeedContext(spark, folder).feed_rows)
+    counts = stream_jobs.hourly_entity_count_stream(spark, source, folder, f"{root}-hourly", 1)
+    whole = stream_jobs.hourly_entity_count_stream(spark, source, folder, f"{root}-whole")
+    assert _rows(counts) == _rows(whole)
