@@ -13,11 +13,11 @@ exactly.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,25 +25,17 @@ from feedloom.llm.components import connected_components
 from feedloom.session import stage
 
 BANDS, ROWS = 40, 7
+SPACE = re.compile(rb"[ \t-\r]")
+_IS_SPACE = bytes(SPACE.match(bytes([c])) is not None for c in range(256))
+#: Bytes hashed at once; a longer text is parted at white space.
+PIECE = 1 << 16
+_FACTOR = 0xD6E8FEB86659FD93
 #: Members that one comparison task may meet for one hub.
 BLOCK = 200
 SETS = ("doc_id long, n_shingles long, key_a long, key_b long, buckets array<long>, "
         "sketch array<long>")
 
 
-class _WordHashes(dict):
-    """Remembers the 64-bit hash of each word."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-_word_hashes = _WordHashes()
-
-
 def _mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that each bit depends on all."""
     x = (x ^ x >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
@@ -51,21 +43,48 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(31)
 
 
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of the hash factor and of its inverse modulo 2**64."""
+    steps = np.full((2, n), [[_FACTOR], [pow(_FACTOR, -1, 1 << 64)]], np.uint64)
+    steps[:, 0] = 1
+    return tuple(np.multiply.accumulate(steps, axis=1))
+
+
+_piece_powers = _powers(PIECE)
+
+
+def word_hashes(text: bytes) -> np.ndarray:
+    """A 64-bit hash of each word: its bytes are the digits of a number, which is scrambled."""
+    found, at = [], 0
+    while at < len(text):
+        space = SPACE.search(text, at + PIECE - 256)
+        end = space.start() if space else len(text)
+        piece = b" " + text[at:end] + b" "
+        at = end
+        up, down = _piece_powers if len(piece) <= PIECE else _powers(len(piece))
+        blank = np.frombuffer(piece.translate(_IS_SPACE), np.uint8)
+        edges = np.flatnonzero(blank[1:] != blank[:-1]) + 1
+        sums = np.cumsum(np.frombuffer(piece, np.uint8) * up[:len(piece)])
+        starts, ends = edges[::2], edges[1::2]
+        found.append(_mix((sums[ends - 1] - sums[starts - 1]) * down[starts]))
+    return np.concatenate(found) if found else np.zeros(0, np.uint64)
+
+
 def shingles(text: bytes | None, words: int) -> np.ndarray:
     """Sorted distinct hashes of every run of ``words`` words, A-Z in lower case.
 
     Words are separated by ASCII white space. A shorter text is one shingle; a text without
     words has none.
     """
-    found = (text or b"").lower().split()
-    if not found:
-        return np.zeros(0, np.uint64)
-    hashes = np.fromiter(map(_word_hashes.__getitem__, found), np.uint64, len(found))
-    width = min(words, len(found))
-    runs = np.full(len(found) - width + 1, width, np.uint64)
+    hashes = word_hashes((text or b"").lower())
+    if not len(hashes):
+        return hashes
+    width = min(words, len(hashes))
+    runs = np.full(len(hashes) - width + 1, width, np.uint64)
     for i in range(width):
         runs = runs * np.uint64(0x9E3779B97F4A7C15) + hashes[i:i + len(runs)]
-    return np.unique(_mix(runs))
+    runs = np.sort(_mix(runs))
+    return runs[np.concatenate([[True], runs[1:] != runs[:-1]])]
 
 
 def _multipliers(n: int) -> tuple[np.ndarray, np.ndarray]:
