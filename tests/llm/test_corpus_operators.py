@@ -78,6 +78,16 @@ def test_near_duplicates_match_all_pairs(docs, texts, width):
     assert near_duplicates.group_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_words_hash_alike_wherever_they_stand():
+    words = [b"a", b"ab", b"ba", b"\xc3\x89t\xc3\xa9", b"x" * 100_000, b"\x1c", b"\x00", b"end."] * 3_000
+    hashes = near_duplicates.word_hashes(b" \t" + b"\x0b\r\n".join(words[:9]) + b" " + b" ".join(
+        w for w in words if len(w) < 9) + b"\f")
+    known = {w: int(near_duplicates.word_hashes(w)[0]) for w in set(words)}
+    assert len(set(known.values())) == len(known)
+    assert hashes.tolist() == [known[w] for w in words[:9] + [w for w in words if len(w) < 9]]
+    assert [len(near_duplicates.word_hashes(t)) for t in (b"", b" ", b"\n\t")] == [0, 0, 0]
+
+
 def test_repeated_passages_stay_in_the_first_document_only(spark):
     passage = words(7, 60)
     made = [(3, f"{words(i, 40)}\n{passage} {words(i + 50, 40)}", "old") for i in (1,)]
