@@ -1,28 +1,31 @@
 """Group near-equal vectors with spherical k-means and keep one of each group.
 
 Centres learned from a bounded sample part the directions into cells. Every vector lives in
-the cell of its nearest centre and also visits the next ones, so that neighbours on two
-sides of a border meet. Within a cell vectors are compared in blocks of limited size by
-matrix products. A block yields the number of links of each vector and its links' groups,
-not the pairs.
+the cell of its nearest centre and is compared with that of each other centre that is not
+much farther away. The margin follows from the least cosine, so that of two similar vectors
+one always reaches the other's cell. The vectors of a label are dealt to blocks in the order
+of their cells, and each pair of blocks is one task. It yields the number of links of each
+vector and its links' groups, not the pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedloom.llm.components import connected_components
 from feedloom.llm.vectors import is_usable, matrix
 from feedloom.session import stage
 
-#: Vectors a centre stands for, most centres, sample rows per centre, cells a vector enters.
-PER_CENTRE, MOST_CENTRES, SAMPLE, CELLS = 4000, 4096, 50, 4
-BLOCK = 1500
+#: Vectors a centre stands for, most centres, sample rows per centre.
+PER_CENTRE, MOST_CENTRES, SAMPLE = 4000, 4096, 50
+#: Vectors in a block at least, and numbers in a larger block at most.
+BLOCK, BLOCK_NUMBERS = 1500, 1 << 21
 
 
 def unit(points: np.ndarray) -> np.ndarray:
@@ -55,57 +58,81 @@ def _groups(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np
         a, b = new_a, new_b
 
 
-def _compare(table: pa.Table, least: float) -> pa.Table:
+def _reach(points: np.ndarray, home: np.ndarray, centres: np.ndarray, cells: np.ndarray,
+           least: float) -> np.ndarray:
+    """Whether each vector is compared with the vectors that live in each of ``cells``.
+
+    The plane halfway between two centres parts their cells. Vectors on its two sides with a
+    cosine of ``least`` are ``sqrt(2 - 2 * least)`` apart, so one is within half of that.
+    """
+    homes, at = np.unique(home, return_inverse=True)
+    apart = np.linalg.norm(centres[homes][:, None] - centres[cells][None], axis=2)
+    behind = (points * centres[home]).sum(axis=1)[:, None] - points @ centres[cells].T
+    return behind <= (np.sqrt(max(0.0, 1 - least) / 2) * apart + 1e-6)[at]
+
+
+def _compare(table: pa.Table, centres: dict[int, np.ndarray], least: float) -> pa.Table:
     """Links between the two blocks of one comparison, or within one block."""
-    t = {c: table[c].to_numpy() for c in ("id", "copies", "cell", "side", "within")}
-    points = unit(matrix(table["vector"], len(table["vector"][0])))
-    cells = matrix(table["cells"], len(table["cells"][0])).astype(int)
-    a = np.flatnonzero(t["side"] == 0)
-    b = a if t["within"][0] else np.flatnonzero(t["side"] == 1)
-    linked = points[a] @ points[b].T >= least
-    if t["within"][0]:
-        np.fill_diagonal(linked, False)
-    # A visitor also meets this cell's vector at home if that one visits there: once is enough.
-    home = cells[a, 0][:, None]
-    cell = t["cell"][0]
-    if len(a) and len(b):
-        linked &= ~((home < cell) & (cells[b][None, :, 1:] == home[..., None]).any(axis=2))
-    rows, cols = linked.any(axis=1), linked.any(axis=0)
-    a, b, linked = a[rows], b[cols], linked[np.ix_(rows, cols)]
-    root_a, root_b = _groups(linked, t["id"][a], t["id"][b])
-    ids, n, roots = t["id"][a], linked @ t["copies"][b], root_a
-    if not t["within"][0]:
-        ids, roots = np.concatenate([ids, t["id"][b]]), np.concatenate([roots, root_b])
-        n = np.concatenate([n, t["copies"][a] @ linked])
-    return pa.table({"id": pa.array(ids, pa.int64()), "n": pa.array(n, pa.int64()),
-                     "root": pa.array(roots, pa.int64())})
-
-
-def _assign(vectors: DataFrame, n: int) -> DataFrame:
-    """Add ``cells``: the nearest centres, the home first."""
+    ids, copies, home, side = (table[c].to_numpy() for c in ("id", "copies", "cell", "side"))
+    dims = len(table["vector"][0])
+    points = unit(matrix(table["vector"], dims))
+    rough = points.astype(np.float32)
+    cells, at = np.unique(home, return_inverse=True)
+    reach = _reach(points, home, centres.get(dims, np.eye(1, dims)), cells, least)
+    within = table["a"][0] == table["b"][0]
+    n, ends = np.zeros(len(ids), np.int64), [np.zeros((2, 0), np.int64)]
+    for cell in range(len(cells)):
+        for own in (0,) if within else (0, 1):
+            living = np.flatnonzero((at == cell) & (side == own))
+            coming = np.flatnonzero(reach[:, cell] & (side == (own if within else 1 - own)))
+            for i, j in product(range(0, len(coming), BLOCK), range(0, len(living), BLOCK)):
+                a, b = coming[i:i + BLOCK], living[j:j + BLOCK]
+                near = rough[a] @ rough[b].T >= least - 1e-4
+                if not near.any():
+                    continue
+                a, b = a[near.any(axis=1)], b[near.any(axis=0)]
+                # Two vectors that reach each other's cells meet twice: once is enough.
+                linked = ((points[a] @ points[b].T >= least)
+                          & ((a[:, None] < b) | ~reach[b][:, at[a]].T))
+                n[a] += linked @ copies[b]
+                n[b] += copies[a] @ linked
+                for some, root in zip((a, b), _groups(linked, a, b)):
+                    ends.append(np.stack([some, root]))
+    a, b = np.concatenate(ends, axis=1)
+    root = ids.copy()
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, a, root[b])
+        np.minimum.at(root, b, root[a])
+    found = n > 0
+    return pa.table({"id": pa.array(ids[found], pa.int64()), "n": pa.array(n[found], pa.int64()),
+                     "root": pa.array(root[found], pa.int64())})
+
+
+def _learn_centres(vectors: DataFrame, n: int) -> dict[int, np.ndarray]:
+    """Centres for each length of vectors."""
     n_centres = int(min(MOST_CENTRES, max(1, n // PER_CENTRE)))
     draw = F.pmod(F.xxhash64("id", F.lit(3)), F.lit(1 << 30)) / (1 << 30)
     sample = (vectors.where(draw < min(1.0, n_centres * SAMPLE / max(n, 1)))
               .select("dims", "vector").toPandas())
-    centres = {dims: spherical_kmeans(unit(np.array(rows.tolist(), np.float64)), min(n_centres, len(rows)))
-               for dims, rows in sample.groupby("dims")["vector"]}
+    return {dims: spherical_kmeans(unit(np.array(rows.tolist(), np.float64)), min(n_centres, len(rows)))
+            for dims, rows in sample.groupby("dims")["vector"]}
+
 
+def _assign(vectors: DataFrame, centres: dict[int, np.ndarray]) -> DataFrame:
+    """Add ``cell``, the nearest centre."""
     def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cells = [None] * batch.num_rows
+            cells = np.zeros(batch.num_rows, np.int32)
             dims = batch["dims"].to_numpy()
             for size in np.unique(dims):
                 rows = np.flatnonzero(dims == size)
                 own = centres.get(size, np.eye(1, size))
                 for i in range(0, len(rows), 1024):
                     some = rows[i:i + 1024]
-                    away = -unit(matrix(batch["vector"].take(pa.array(some)), size)) @ own.T
-                    for row, order in zip(some, np.argsort(away, axis=1, kind="stable")[:, :CELLS]):
-                        cells[row] = order
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(cells, pa.list_(pa.int32()))], [*batch.schema.names, "cells"])
+                    cells[some] = (unit(matrix(batch["vector"].take(pa.array(some)), size)) @ own.T).argmax(axis=1)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cells)], [*batch.schema.names, "cell"])
 
-    return vectors.mapInArrow(nearest, ", ".join(f"{c} {t}" for c, t in vectors.dtypes) + ", cells array<int>")
+    return vectors.mapInArrow(nearest, ", ".join(f"{c} {t}" for c, t in vectors.dtypes) + ", cell int")
 
 
 def group_similar_vectors(vectors: DataFrame, least: float = 0.93, id: str = "vec_id",
@@ -116,8 +143,7 @@ def group_similar_vectors(vectors: DataFrame, least: float = 0.93, id: str = "ve
     (the smallest id that links lead to, its own included) and ``kept`` (whether that is its
     own). Vectors that are null, zero or hold null or non-finite numbers, and rows with a
     null label or id, link with nothing. Vectors of different lengths don't link. Repeated
-    rows stay and link with each other. Links that cross into a cell that neither vector
-    enters are missed.
+    rows stay and link with each other.
     """
     table = vectors.select(
         F.col(id).cast("long").alias("id"), F.col(label).alias("label"), F.col(vector).alias("vector"),
@@ -129,29 +155,24 @@ def group_similar_vectors(vectors: DataFrame, least: float = 0.93, id: str = "ve
                      .agg(F.min("id").alias("id"), F.count("*").alias("copies"),
                           F.first("label").alias("label"), F.first("vector").alias("vector"))
                      .withColumn("dims", F.size("vector")), "distinct-vectors")
-    placed = stage(_assign(distinct.select("id", "copies", "label", "vector", "dims"), distinct.count()),
-                   "vector-cells")
-    members = placed.select("*", F.posexplode("cells").alias("nth", "cell"))
-    place = ["label", "dims", "cell"]
-    blocks = members.groupBy(*place).agg(
-        F.ceil(F.count_if(F.col("nth") == 0) / BLOCK).alias("homes"),
-        F.ceil(F.count_if(F.col("nth") > 0) / BLOCK).alias("visits")).where("homes > 0")
-    dealt = (members.join(blocks, place)
-             .withColumn("at_home", F.col("nth") == 0)
-             .withColumn("block", F.pmod(F.xxhash64("id"), F.when(F.col("at_home"), F.col("homes"))
-                                         .otherwise(F.col("visits")))))
-    # Blocks of one cell's own vectors meet each other, and each block of visitors.
-    first = F.expr("""if(at_home,
-        transform(sequence(block, homes - 1), b -> struct(block as a, b as b, 0 as side)),
-        transform(sequence(0L, homes - 1), b -> struct(-1 - block as a, b as b, 0 as side)))""")
-    second = F.expr("""if(at_home, concat(
-        transform(filter(sequence(0L, block), a -> a < block), a -> struct(a as a, block as b, 1 as side)),
-        if(visits > 0, transform(sequence(1L, visits), a -> struct(-a as a, block as b, 1 as side)),
-           array())), array())""")
-    met = (dealt.select("id", "copies", "vector", "cells", *place, F.explode(F.concat(first, second)).alias("m"))
-           .select("*", "m.*", (F.col("m.a") == F.col("m.b")).alias("within")))
+    vectors = distinct.select("id", "copies", "label", "vector", "dims")
+    centres = _learn_centres(vectors, distinct.count())
+    placed = stage(_assign(vectors, centres), "vector-cells")
+    place = ["label", "dims"]
+    by_cell = Window.partitionBy(*place).orderBy("cell")
+    sizes = (placed.groupBy(*place, "cell").agg(F.count("*").alias("size"))
+             .withColumn("before", F.sum("size").over(by_cell) - F.col("size"))
+             .withColumn("all", F.sum("size").over(Window.partitionBy(*place)))
+             .withColumn("block_size", F.greatest(F.lit(BLOCK), F.least(
+                 F.ceil(F.col("all") / 4), F.expr(f"{BLOCK_NUMBERS} div dims")))))
+    dealt = (placed.join(sizes, [*place, "cell"])
+             .withColumn("block", F.expr("(before + pmod(xxhash64(id), size)) div block_size"))
+             .withColumn("other", F.explode(F.expr("sequence(0L, (all - 1) div block_size)"))))
+    met = dealt.select("id", "copies", "vector", "cell", *place, F.least("block", "other").alias("a"),
+                       F.greatest("block", "other").alias("b"),
+                       (F.col("block") > F.col("other")).cast("int").alias("side"))
     found = stage(met.groupBy(*place, "a", "b").applyInArrow(
-        lambda t: _compare(t, least), "id long, n long, root long"), "vector-links")
+        lambda t: _compare(t, centres, least), "id long, n long, root long"), "vector-links")
     groups = connected_components(found.select("id", "root"))
     classes = (distinct.select(*keys, "id", "copies")
                .join(found.groupBy("id").agg(F.sum("n").alias("n")), "id", "left")

@@ -214,6 +214,22 @@ def test_similar_vectors_match_all_pairs(spark):
     assert all(rows[i].n_links == 0 and rows[i].kept for i in range(900, 905))
 
 
+def test_no_link_is_lost_between_hundreds_of_cells(spark, monkeypatch):
+    monkeypatch.setattr(similar_vectors, "PER_CENTRE", 10)
+    monkeypatch.setattr(similar_vectors, "SAMPLE", 1)
+    draw = np.random.default_rng(4)
+    points = draw.normal(size=(4000, 64))
+    points[2000:] = points[:2000] + draw.normal(size=(2000, 64)) * 0.38
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.93
+    np.fill_diagonal(linked, False)
+    assert 1000 < linked.sum() < 4000
+    table = spark.createDataFrame([(i, p.tolist(), 0) for i, p in enumerate(points)],
+                                  "vec_id long, embedding array<double>, label int")
+    rows = {r.vec_id: r for r in similar_vectors.group_similar_vectors(table).collect()}
+    assert [rows[i].n_links for i in range(4000)] == linked.sum(axis=1).tolist()
+
+
 def test_language_of_held_out_texts(spark):
     made = [(i, " ".join(random.Random(i).choices(pool, k=30)), lang) for i in range(60) for lang, pool in
             [[("aa", ["bado", "kobu", "duka", "obak"]), ("bb", ["sirt", "tris", "ists", "rits"])][i % 2]]]
