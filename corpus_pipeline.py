@@ -21,8 +21,13 @@ SOURCE_WEIGHTS = [5, 2, 1]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose language can't be told: null texts and texts without letters."""
+    """Drop documents whose language can't be told: null texts and texts without letters.
+
+    Without labels no language is known, and every text that has a letter stays.
+    """
     profiles = learn_profiles(docs.where(~held_out()))
+    if not profiles.names:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return (docs.withColumn("_found", identify_language("text", profiles)["lang"])
             .where(F.col("_found") != UNDETERMINED).select(docs.columns))
 

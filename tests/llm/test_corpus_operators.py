@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from feedloom.llm import (components, language, mixing, near_duplicates, neighbours, packing,
                           repeated_passages, sharding, similar_vectors, token_files, url_rules)
 
@@ -238,3 +239,12 @@ def test_language_of_held_out_texts(spark):
     assert all(profiles.identify(text)[0] == lang for i, text, lang in made if zlib.crc32(str(i).encode()) % 3 == 1)
     assert profiles.identify(None) == profiles.identify("12 !?") == ("und", 0.0)
     assert language.learn_profiles(table.limit(0)).identify("bado") == ("und", 0.0)
+
+
+@pytest.mark.parametrize("lang_of_digits", [None, "aa"])
+def test_texts_stay_where_no_language_is_known(spark, lang_of_digits):
+    made = [None, "", "12 !?", "bado kobu", "\u65e5\u672c", "3\u00e9"]
+    table = spark.createDataFrame([(i, t, lang_of_digits if i == 2 else None) for i, t in enumerate(made)],
+                                  "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, table, "")
+    assert sorted(r.doc_id for r in kept.collect()) == [3, 4, 5] and kept.columns == table.columns
