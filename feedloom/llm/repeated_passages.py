@@ -2,8 +2,9 @@
 
 Every run of consecutive sentences that reaches a minimum of words is hashed, at every
 sentence start. The first document with a run keeps it; elsewhere the sentences it covers
-go. Long sentences are parted after words picked by their hash. Where a sentence ends thus
-depends on the words around that place alone, so a passage is cut alike wherever it stands.
+go. Sentences are also parted after the word with the smallest hash of every few neighbours.
+Where a part ends thus depends on the words around that place alone, so a passage is cut
+alike wherever it stands, and no part is longer than those few words.
 """
 
 from __future__ import annotations
@@ -21,8 +22,9 @@ from feedloom.session import stage
 
 WORD = re.compile(rb"\S+\s*")
 MIN_WORDS = 20
-#: One word in so many ends a part of a sentence.
-PART = 7
+#: A part ends at least once in so many words. Every repeated passage of
+#: ``min_words + 3 * WINDOW - 2`` words (51) then holds a run that is cut alike in all places.
+WINDOW = 11
 _FACTOR = 0x9E3779B97F4A7C15
 
 
@@ -34,8 +36,7 @@ class _Words(dict):
             self.clear()
         word = token.rstrip()
         value = xxhash.xxh3_64_intdigest(word.lower())
-        ends = (word.rstrip(b"\"')").endswith((b".", b"!", b"?")) or b"\n" in token[len(word):]
-                or value >> 32 & 0xFFFF < 0x10000 // PART)
+        ends = word.rstrip(b"\"')").endswith((b".", b"!", b"?")) or b"\n" in token[len(word):]
         self[token] = value = value & ~1 | ends
         return value
 
@@ -54,6 +55,25 @@ def _power_tables(n: int) -> list[np.ndarray]:
     return _powers
 
 
+def _slide(pick: np.ufunc, values: np.ndarray) -> np.ndarray:
+    """The smallest or largest value of each ``WINDOW`` neighbours."""
+    width = 1
+    while width < WINDOW:
+        step = min(width, WINDOW - width)
+        values = pick(values[:-step], values[step:])
+        width += step
+    return values
+
+
+def _part_ends(values: np.ndarray) -> np.ndarray:
+    """Whether each word has the smallest hash of some ``WINDOW`` neighbours it is one of."""
+    if len(values) < WINDOW:
+        return np.zeros(len(values), bool)
+    least = np.zeros(len(values) + WINDOW - 1, np.uint64)
+    least[WINDOW - 1:len(values)] = _slide(np.minimum, values)
+    return _slide(np.maximum, least) == values
+
+
 def sentence_runs(text: bytes, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hash, first and last word (exclusive) of each run, and where each word starts.
 
@@ -64,7 +84,8 @@ def sentence_runs(text: bytes, min_words: int) -> tuple[np.ndarray, np.ndarray,
     values = np.fromiter(map(_words.__getitem__, tokens), np.uint64, len(tokens))
     sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
     places = len(text) - int(sizes.sum()) + np.concatenate([[0], np.cumsum(sizes)])
-    ends = np.flatnonzero(values & np.uint64(1)) + 1
+    words = values | np.uint64(1)
+    ends = np.flatnonzero((values & np.uint64(1)).astype(bool) | _part_ends(words)) + 1
     if len(tokens) and (not len(ends) or ends[-1] < len(tokens)):
         ends = np.append(ends, len(tokens))
     starts = np.concatenate([[0], ends[:-1]])[:len(ends)].astype(np.int64)
@@ -72,7 +93,7 @@ def sentence_runs(text: bytes, min_words: int) -> tuple[np.ndarray, np.ndarray,
     starts, last = starts[last < len(ends)], ends[last[last < len(ends)]]
     up, down = _power_tables(len(tokens) + 1)
     # The sentence mark stays out of the hash: a passage may end a text or be followed by a line end.
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((values | np.uint64(1)) * up[:len(values)])])
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * up[:len(values)])])
     return ((sums[last] - sums[starts]) * down[starts]).view(np.int64), starts, last, places
 
 

@@ -101,6 +101,16 @@ def test_repeated_passages_stay_in_the_first_document_only(spark):
     assert rows[4].text.startswith(words(2, 20)) and rows[4].text.endswith(words(60, 20)[-40:])
 
 
+def test_every_passage_of_51_words_holds_a_common_run():
+    draw = random.Random(8)
+    some = lambda n: " ".join("".join(draw.choices("abdegilmnorstu", k=5)) for _ in range(n))
+    for _ in range(2000):
+        passage = some(51)
+        one, other = (repeated_passages.sentence_runs(f"{some(15)} {passage} {some(15)}".encode(), 20)[0] for _ in "ab")
+        assert np.isin(one, other).any()
+    assert repeated_passages.cut_repeats(b"same " * 1000, np.zeros(0, np.int64), 20)[1] > 900
+
+
 def test_shards_have_equal_bytes_and_gapless_places(docs, texts):
     rows = sharding.shard_by_bytes(docs, 4).collect()
     assert len(rows) == len(texts) + 1
