@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import heapq
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -95,6 +96,17 @@ def read_slot_map(spark: SparkSession, path: str, version: int | None = None) ->
     return versions.where(F.col("version") == F.lit(version))
 
 
+def newest_slots(spark: SparkSession, path: str) -> tuple[int, dict[int, int]]:
+    """The newest version and its shard of each slot; 0 and none if there is no map yet."""
+    try:
+        rows = read_slot_map(spark, path).collect()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        rows = []
+    return rows[0]["version"] if rows else 0, {r["virtual_slot"]: r["shard"] for r in rows}
+
+
 def place_records(records: DataFrame, slot_map: DataFrame, order: list[str]) -> DataFrame:
     """Add ``shard`` and ``slot``, the record's place in its shard (0, 1, 2, ...).
 
@@ -115,8 +127,10 @@ def shard_by_bytes(docs: DataFrame, n_shards: int, n_slots: int = N_SLOTS,
 
     Returns ``doc_id``, ``size`` (UTF-8 bytes of the text plus 8), ``text_crc32``,
     ``virtual_slot``, ``shard`` and ``slot``. A null text has no bytes and checksum 0. Null
-    ids and repeated rows are records like any other. The slot map is version 1 at
-    ``map_path`` (a new shared folder if none is given).
+    ids and repeated rows are records like any other. If ``map_path`` holds a slot map, its
+    newest version is edited for the new sizes and number of shards, so that few slots move,
+    and written as the next version. Otherwise a new map is written there (to a new shared
+    folder if no path is given).
     """
     spark = docs.sparkSession
     text = F.coalesce("text", F.lit(""))
@@ -127,8 +141,10 @@ def shard_by_bytes(docs: DataFrame, n_shards: int, n_slots: int = N_SLOTS,
         "shard-records")
     totals = {r[0]: (r[1], r[2]) for r in records.groupBy("virtual_slot")
               .agg(F.sum("size"), F.count("*")).collect()}
-    placed = deal_slots({slot: size for slot, (size, _) in totals.items()}, n_shards)
-    slot_map = write_slot_map(spark, map_path or new_work_dir(spark, "slot-map"), 1, placed, totals)
+    sizes = {slot: size for slot, (size, _) in totals.items()}
+    version, known = newest_slots(spark, map_path) if map_path else (0, {})
+    placed = rebalance_slots(known, sizes, n_shards) if known else deal_slots(sizes, n_shards)
+    slot_map = write_slot_map(spark, map_path or new_work_dir(spark, "slot-map"), version + 1, placed, totals)
     return place_records(records, slot_map, ["doc_id", "text_crc32", "size"])
 
 

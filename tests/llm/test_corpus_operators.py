@@ -128,6 +128,21 @@ def test_rebalancing_moves_few_slots():
     assert sum(placed[s] != grown[s] for s in sizes) < 1000 / 7
 
 
+def test_a_stored_slot_map_is_rebalanced(spark, tmp_path):
+    path = str(tmp_path / "map")
+    table = spark.createDataFrame([(i, words(i, 20)) for i in range(1200)], "doc_id long, text string")
+    runs = [{r.doc_id: r for r in sharding.shard_by_bytes(some, n, 512, path).collect()}
+            for some, n in ((table.where("doc_id < 1000"), 4), (table, 5), (table, 3))]
+    assert [len(rows) for rows in runs] == [1000, 1200, 1200]
+    assert sharding.read_slot_map(spark, path).first()["version"] == 3
+    for rows, n in zip(runs, (4, 5, 3)):
+        load = [sum(r["size"] for r in rows.values() if r.shard == k) for k in range(n)]
+        assert max(load) - min(load) < 0.03 * max(load)
+        places = sorted((r.shard, r.slot) for r in rows.values())
+        assert places == [(k, i) for k in range(n) for i in range(sum(r.shard == k for r in rows.values()))]
+    assert sum(runs[1][i].shard != r.shard for i, r in runs[0].items()) < 1000 / 3
+
+
 def test_mix_meets_its_targets(docs):
     rows = mixing.mix_sources(docs, [5, 2, 1]).collect()
     for pattern in {r.pattern for r in rows}:
