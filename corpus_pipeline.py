@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.llm.language import UNDETERMINED, held_out, identify_language, learn_profiles
+from feedloom.llm.language import identify_language, learn_profiles
 from feedloom.llm.mixing import mix_sources
 from feedloom.llm.near_duplicates import group_near_duplicates
 from feedloom.llm.packing import pack_documents
@@ -21,15 +21,17 @@ SOURCE_WEIGHTS = [5, 2, 1]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose language can't be told: null texts and texts without letters.
+    """Drop documents whose language can't be told.
 
-    Without labels no language is known, and every text that has a letter stays.
+    These are null texts, texts without letters and texts that share no n-gram with any
+    labelled language. Without labels no language is known, and every text that has a letter
+    stays.
     """
-    profiles = learn_profiles(docs.where(~held_out()))
+    profiles = learn_profiles(docs)
     if not profiles.names:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return (docs.withColumn("_found", identify_language("text", profiles)["lang"])
-            .where(F.col("_found") != UNDETERMINED).select(docs.columns))
+    return (docs.withColumn("_score", identify_language("text", profiles)["score"])
+            .where("_score > 0").select(docs.columns))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -273,3 +273,12 @@ def test_texts_stay_where_no_language_is_known(spark, lang_of_digits):
                                   "doc_id long, text string, lang string")
     kept = corpus_pipeline.keep_known_languages(spark, table, "")
     assert sorted(r.doc_id for r in kept.collect()) == [3, 4, 5] and kept.columns == table.columns
+
+
+def test_texts_of_unknown_scripts_go(spark):
+    only_held_out = next(i for i in range(10, 100) if zlib.crc32(str(i).encode()) % 3 == 1)
+    made = [(i, "bado kobu duka", "aa") for i in range(8)]
+    made += [(8, "\u65e5\u672c", None), (9, "kobu", None), (only_held_out, "\u03b1\u03b2\u03b3", "bb")]
+    table = spark.createDataFrame(made, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, table, "")
+    assert sorted(r.doc_id for r in kept.collect()) == [*range(8), 9, only_held_out]
