@@ -27,7 +27,7 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.session import new_work_dir
+from feedloom.session import new_work_dir, stage
 
 #: Bytes of records in one archive, and of compressed records that one task reads.
 ARCHIVE, READ = 512 << 20, 64 << 20
@@ -107,14 +107,15 @@ def with_first_pages(pages: DataFrame, least_bytes: int = 0, id: str = "page_id"
     """``id``, ``url``, ``payload`` and ``refers_to``: the smallest id with the same payload.
 
     ``refers_to`` is null for that page itself and for payloads under ``least_bytes``. Only
-    repeated payloads are looked up, by their hashes.
+    repeated payloads are looked up, by their hashes. They are written first: where they are
+    few, Spark then sends them to the pages instead of moving the payloads.
     """
     table = pages.select(F.col(id).cast("long").alias("id"), F.col(url).alias("url"),
                          F.coalesce(F.col(html), F.lit("")).cast("binary").alias("payload"))
     hashed = table.withColumn("_hash", F.sha2("payload", 256))
-    repeated = (hashed.where(F.octet_length("payload") >= least_bytes).groupBy("_hash")
-                .agg(F.min("id").alias("_first"), F.count("*").alias("_n"))
-                .where("_n > 1 and _first is not null").select("_hash", "_first"))
+    repeated = stage(hashed.where(F.octet_length("payload") >= least_bytes).groupBy("_hash")
+                     .agg(F.min("id").alias("_first"), F.count("*").alias("_n"))
+                     .where("_n > 1 and _first is not null").select("_hash", "_first"), "repeated-payloads")
     return (hashed.join(repeated, "_hash", "left")
             .select("id", "url", "payload",
                     F.when(~F.col("id").eqNullSafe(F.col("_first")), F.col("_first")).alias("refers_to")))
