@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -17,15 +16,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedloom.llm.memory import remember
+
 UNDETERMINED = "und"
 TEXT_RANKS, PROFILE_RANKS = 400, 1000
 
 
-@lru_cache(maxsize=1)
 def _letters() -> np.ndarray:
     """Each code point itself if it is a letter, else 0."""
     points = np.arange(0x110000, dtype=np.int64)
-    return np.where([chr(p).isalpha() for p in range(0x110000)], points, 0)
+    return np.where(np.fromiter((chr(p).isalpha() for p in range(0x110000)), bool), points, 0)
 
 
 def ngrams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -34,7 +34,7 @@ def ngrams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     Runs of anything but letters count as one space, which also stands at both ends.
     """
     points = np.frombuffer((text or "").lower().encode("utf-32-le", "surrogatepass"), np.uint32)
-    c = _letters()[points]
+    c = remember("letters", _letters)[points]
     c = np.concatenate([[0], c, [0]])
     c = c[(c > 0) | np.append(True, c[:-1] > 0)]
     if len(c) < 2:

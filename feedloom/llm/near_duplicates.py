@@ -64,7 +64,8 @@ def word_hashes(text: bytes) -> np.ndarray:
         up, down = _piece_powers if len(piece) <= PIECE else _powers(len(piece))
         blank = np.frombuffer(piece.translate(_IS_SPACE), np.uint8)
         edges = np.flatnonzero(blank[1:] != blank[:-1]) + 1
-        sums = np.cumsum(np.frombuffer(piece, np.uint8) * up[:len(piece)])
+        digits = np.frombuffer(piece, np.uint8) + np.uint64(1)  # else NUL bytes would not count
+        sums = np.cumsum(digits * up[:len(piece)])
         starts, ends = edges[::2], edges[1::2]
         found.append(_mix((sums[ends - 1] - sums[starts - 1]) * down[starts]))
     return np.concatenate(found) if found else np.zeros(0, np.uint64)

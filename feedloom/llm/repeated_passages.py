@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedloom.llm.memory import remember
 from feedloom.session import stage
 
 WORD = re.compile(rb"\S+\s*")
@@ -41,7 +42,6 @@ class _Words(dict):
         return value
 
 
-_words = _Words()
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -81,7 +81,8 @@ def sentence_runs(text: bytes, min_words: int) -> tuple[np.ndarray, np.ndarray,
     The places of the words have one more entry, the end of the text.
     """
     tokens = WORD.findall(text)
-    values = np.fromiter(map(_words.__getitem__, tokens), np.uint64, len(tokens))
+    known = remember("words of passages", _Words)
+    values = np.fromiter(map(known.__getitem__, tokens), np.uint64, len(tokens))
     sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
     places = len(text) - int(sizes.sum()) + np.concatenate([[0], np.cumsum(sizes)])
     words = values | np.uint64(1)
@@ -133,12 +134,12 @@ def _cut(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.Recor
     for batch in batches:
         out = [(None, 0) if text is None else
                cut_repeats(text, none if runs is None else np.array(runs, np.int64), min_words)
-               for text, runs in zip(batch["text"].to_pylist(), batch["runs"].to_pylist())]
+               for text, runs in zip(batch["text"].to_pylist(), batch["_runs"].to_pylist())]
         yield pa.RecordBatch.from_arrays(
-            [*(batch[c] for c in batch.schema.names if c not in ("text", "runs")),
+            [*(batch[c] for c in batch.schema.names if c not in ("text", "_runs")),
              pa.array([t for t, _ in out], pa.binary()).cast(pa.string()),
              pa.array([n for _, n in out], pa.int64())],
-            [*(c for c in batch.schema.names if c not in ("text", "runs")), "text", "removed_words"])
+            [*(c for c in batch.schema.names if c not in ("text", "_runs")), "text", "removed_words"])
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -158,11 +159,11 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
     repeated = stage(runs.groupBy("run").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
                      .where("first < last").select("run", "first"), "repeated-runs")
     later = (runs.join(repeated, "run").where("doc_id > first")
-             .groupBy("doc_id").agg(F.collect_set("run").alias("runs")))
+             .groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("run").alias("_runs")))
     others = [c for c in columns if c != "text"]
     kinds = dict(docs.dtypes)
     schema = ", ".join([*(f"`{c}` {kinds[c]}" for c in others), "text string", "removed_words long"])
-    return (texts.join(later, "doc_id", "left").select(*others, "text", "runs")
+    return (texts.join(later, F.col("doc_id") == F.col("_doc"), "left").select(*others, "text", "_runs")
             .mapInArrow(lambda b: _cut(b, min_words), schema).select(*columns, "removed_words"))
 
 

@@ -10,12 +10,13 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
 
+from feedloom.llm.memory import remember
+
 PIECES = re.compile(r"\s*\S+|\s+")
 #: White space for Python's patterns, but not for the tokenizer's.
 CONTROL = re.compile(r"[\x1c-\x1f]")
@@ -46,7 +47,6 @@ class TextEncoder:
         from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         spell = ByteLevel(add_prefix_space=False, use_regex=False)
         self.spelling = {c: spell.pre_tokenize_str(chr(c))[0][0] for c in range(256)
                          if re.match(rf"[\n {LETTERS}{MARKS}]", chr(c))}
@@ -102,10 +102,9 @@ class TextEncoder:
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
 
 
-@lru_cache(maxsize=1)
 def encoder(path: str) -> TextEncoder:
     """This Python worker's encoder for a tokenizer file."""
-    return TextEncoder(path)
+    return remember(("tokenizer", path), lambda: TextEncoder(path))
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text",

@@ -111,10 +111,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
             .select("host", F.col("at").alias("path"), F.explode(fitting).alias("r"))
             .groupBy("host", "path")
             .agg(F.max(F.struct(F.length("r.rule"), F.length("r.rule") - F.length("r.prefix"),
-                                "r.rule", "r.verdict")).alias("best")))
+                                "r.rule", "r.verdict")).alias("_best")))
     return (pages.join(best, ["host", "path"], "left")
-            .select(*kept, "host", "path", F.col("best.rule").alias("rule"),
-                    F.coalesce("best.verdict", F.lit(default)).alias("verdict")))
+            .select(*kept, "host", "path", F.col("_best.rule").alias("rule"),
+                    F.coalesce("_best.verdict", F.lit(default)).alias("verdict")))
 
 
 def judge_crawled_pages(spark: SparkSession, folder: str) -> DataFrame:
