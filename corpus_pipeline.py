@@ -6,6 +6,9 @@ columns of ``documents``; the last returns pieces of token sequences.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,12 +17,25 @@ from feedloom.llm.mixing import mix_sources
 from feedloom.llm.near_duplicates import group_near_duplicates
 from feedloom.llm.packing import pack_documents
 from feedloom.llm.repeated_passages import remove_repeated_passages
-from feedloom.session import stage
+from feedloom.session import stage, use_job_settings
 
 #: Weights of the sources in code point order, repeated.
 SOURCE_WEIGHTS = [5, 2, 1]
 
+Apply = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def with_job_settings(apply: Apply) -> Apply:
+    """Run a stage under the library's session settings, which bound its Python workers' memory."""
+    @wraps(apply)
+    def run_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        use_job_settings(spark)
+        return apply(spark, docs, folder)
+
+    return run_stage
+
 
+@with_job_settings
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose language can't be told.
 
@@ -34,6 +50,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
             .where("_score > 0").select(docs.columns))
 
 
+@with_job_settings
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates.
 
@@ -43,12 +60,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     return docs.join(repeated, "doc_id", "left_anti").select(docs.columns)
 
 
+@with_job_settings
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Shorten each text by the passages that an earlier document has already."""
     return (remove_repeated_passages(docs)
             .withColumn("n_chars", F.length("text").cast("long")).select(docs.columns))
 
 
+@with_job_settings
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop or repeat whole documents so that the sources come near their weights.
 
@@ -62,6 +81,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
             .select(docs.columns))
 
 
+@with_job_settings
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pack the documents into sequences of at most 2048 tokens."""
     return pack_documents(docs)

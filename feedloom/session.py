@@ -14,12 +14,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC dates and adaptive execution, which
-# coalesces small shuffles and splits skewed join partitions at run time.
+# coalesces small shuffles and splits skewed join partitions at run time. Python workers get
+# long texts in batches of few megabytes, since each batch is held several times over.
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 
