@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.text import parse_iso
+from feedloom.operators.ordering import day_bucket, last_seen_within, rank_within
 from feedloom.operators.snapshots import latest_manifest, snapshot_items
 
 FEED_COLUMNS = ["feed_id", "run_id", "seq", "title", "url", "snippet", "entity", "first_seen",
@@ -96,3 +97,40 @@ def build_feed(fresh_items: DataFrame, decisions: DataFrame, snapshots: DataFram
              .withColumn("is_fallback", F.lit(False)))
     return (fresh.select(*FEED_COLUMNS)
             .unionByName(fallback_items(decisions, snapshots).select(*FEED_COLUMNS)))
+
+
+# --- runs that build on each other --------------------------------------------------------
+
+def replay_plan(runs: DataFrame, decisions: DataFrame, published: DataFrame) -> DataFrame:
+    """``run_id``, ``feed_id`` and ``source_run`` of each run without a row in ``published``.
+
+    ``source_run`` is the run whose rows it publishes: itself if it is fresh or its feed's
+    first, else the last such run, or the last one published already, before it. The pointer
+    is carried along each feed's runs in the order of their start, a day at a time.
+    """
+    rows = (runs.select("feed_id", "run_id", "started_at")
+            .join(decisions.select("run_id", "stale"), "run_id", "left")
+            .join(published.withColumn("_done", F.lit(True)), "run_id", "left"))
+    order = [F.col("started_at"), F.col("run_id")]
+    day = day_bucket(F.col("started_at"))
+    ranked = rank_within(rows, ["feed_id"], order, day, "_nth")
+    holds = F.col("_done").isNotNull() | ~F.coalesce("stale", F.lit(True)) | (F.col("_nth") == 1)
+    return (last_seen_within(ranked, ["feed_id"], order, day, F.when(holds, F.col("run_id")), "source_run")
+            .where("_done is null").select("feed_id", "run_id", "source_run"))
+
+
+def repeat_rows(rows: DataFrame, repeated: DataFrame, salts: int = FALLBACK_SALTS) -> DataFrame:
+    """The rows of each run's ``source_run`` as its own, numbered from 1 in their order.
+
+    Each source's list (at most one run's items) is one row and is copied once per salt, so
+    that the many runs repeating one source spread over as many tasks.
+    """
+    fields = [c for c in FEED_COLUMNS if c not in ("feed_id", "run_id", "seq", "is_fallback")]
+    lists = (rows.groupBy(F.col("run_id").alias("source_run"))
+             .agg(F.sort_array(F.collect_list(F.struct("seq", *fields))).alias("_rows"))
+             .withColumn("_salt", F.explode(F.expr(f"sequence(0L, {salts - 1}L)"))))
+    return (repeated.withColumn("_salt", F.pmod(F.xxhash64("run_id"), F.lit(salts)))
+            .join(lists, ["source_run", "_salt"])
+            .select("feed_id", "run_id", F.posexplode("_rows").alias("_place", "_row"))
+            .select("feed_id", "run_id", (F.col("_place") + 1).cast("long").alias("seq"),
+                    *(F.col(f"_row.{c}") for c in fields), F.lit(True).alias("is_fallback")))

@@ -3,7 +3,9 @@
 A *feed store* is a folder every executor can reach, laid out as::
 
     <root>/snapshots/batch=<id>/   one row per snapshot: json_path, token, feed_id,
-                                   run_id, updated_at (ISO text), count, items
+                                   run_id, updated_at (ISO text), count, items, and
+                                   what the items' text form lacks: each one's place
+                                   and time, and whether they are a fallback
     <root>/manifests/batch=<id>/   one row per published run: run_id, feed_id,
                                    updated_at, json_path, count
 
@@ -30,14 +32,25 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 from feedloom.functions.text import iso_utc
 from feedloom.operators.snapshots import current_manifest
 from feedloom.schemas import MANIFESTS, SNAPSHOTS
 
+PLACES = ArrayType(StructType([StructField("seq", LongType()),
+                               StructField("first_seen", TimestampType())]))
 STORE_SNAPSHOTS = StructType(
     [*SNAPSHOTS.fields[:1], StructField("token", StringType()), *SNAPSHOTS.fields[1:],
+     StructField("places", PLACES), StructField("is_fallback", BooleanType()),
      StructField("batch", StringType())])
 STORE_MANIFESTS = StructType([*MANIFESTS.fields, StructField("batch", StringType())])
 MANIFEST_COLUMNS = ["run_id", "feed_id", "updated_at", "json_path", "count"]
@@ -91,44 +104,69 @@ def published_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return stored_snapshots(spark, root).join(named, "json_path", "left_semi")
 
 
+def published_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The rows each run published, as ``build_feed`` gives them; its latest publish counts."""
+    current = (stored_manifests(spark, root).groupBy("run_id")
+               .agg(F.max(F.struct("updated_at", "batch", "json_path"))["json_path"].alias("json_path")))
+    return snapshot_feed_rows(stored_snapshots(spark, root)
+                              .join(current.select("json_path"), "json_path", "left_semi"))
+
+
+def snapshot_feed_rows(snapshots: DataFrame) -> DataFrame:
+    """Rows of the feed from stored snapshots."""
+    return (snapshots.select("feed_id", "run_id", "is_fallback",
+                             F.explode(F.arrays_zip("items", "places")).alias("x"))
+            .select("feed_id", "run_id", "x.places.seq", "x.items.title", "x.items.url",
+                    "x.items.snippet", F.col("x.items.company").alias("entity"),
+                    "x.places.first_seen", "is_fallback"))
+
+
 def snapshot_rows(feed_rows: DataFrame, runs: DataFrame, feeds: DataFrame,
-                  published_at: dt.datetime) -> DataFrame:
+                  published_at: dt.datetime, revision: str | None = None) -> DataFrame:
     """One snapshot row per run of ``runs``, empty lists included.
 
     ``feed_rows`` are the runs' published items (``build_feed``). Items are stored in
     ``seq`` order with ``entity`` as ``company`` and ``first_seen`` as ISO text;
-    ``updated_at`` is ``published_at`` but never before the run started.
+    ``updated_at`` is ``published_at`` but never before the run started; a column of that
+    name in ``runs`` goes first. A ``revision`` keeps a run's new snapshot apart from its
+    former one.
     """
     item = F.struct(F.col("seq"), F.col("title"), F.col("url"), F.col("snippet"),
                     F.col("entity").alias("company"), iso_utc("first_seen").alias("first_seen"))
+    entry = F.struct("seq", item.alias("item"), F.struct("seq", "first_seen").alias("place"))
     lists = (feed_rows.groupBy("run_id")
-             .agg(F.sort_array(F.collect_list(item)).alias("_items"))
-             .select("run_id", F.transform("_items", lambda x: x.dropFields("seq")).alias("items")))
+             .agg(F.sort_array(F.collect_list(entry)).alias("_rows"),
+                  F.max("is_fallback").alias("is_fallback"))
+             .select("run_id", "is_fallback", F.col("_rows.place").alias("places"),
+                     F.transform("_rows.item", lambda x: x.dropFields("seq")).alias("items")))
     started = F.timestamp_seconds(F.ceil(F.unix_micros("started_at") / F.lit(1_000_000)))
     updated = F.greatest(F.lit(published_at).cast("timestamp"), started)
+    if "updated_at" in runs.columns:
+        updated = F.coalesce("updated_at", updated)
     token = snapshot_token(F.date_format("started_at", "yyyy-MM-dd"), F.col("salt"),
                            F.col("run_id"))
     empty = F.array().cast(SNAPSHOTS["items"].dataType)
-    return (runs.select("run_id", "feed_id", "started_at")
-            .join(feeds.select("feed_id", "salt"), "feed_id", "left")
+    folder = F.col("run_id") if revision is None else F.concat("run_id", F.lit(f"/{revision}"))
+    return (runs.join(feeds.select("feed_id", "salt"), "feed_id", "left")
             .join(lists, "run_id", "left")
             .withColumn("token", token)
-            .select(snapshot_path(F.col("feed_id"), F.col("token"), F.col("run_id"))
-                    .alias("json_path"),
+            .select(snapshot_path(F.col("feed_id"), F.col("token"), folder).alias("json_path"),
                     "token", "feed_id", "run_id", iso_utc(updated).alias("updated_at"),
                     F.size(F.coalesce("items", empty)).cast("long").alias("count"),
-                    F.coalesce("items", empty).alias("items")))
+                    F.coalesce("items", empty).alias("items"),
+                    F.coalesce("places", F.array().cast(PLACES)).alias("places"),
+                    F.coalesce("is_fallback", F.lit(False)).alias("is_fallback")))
 
 
 def write_snapshots(feed_rows: DataFrame, runs: DataFrame, feeds: DataFrame, root: str,
-                    batch: str | None = None) -> str:
+                    batch: str | None = None, revised: bool = False) -> str:
     """Write one snapshot row per run of ``runs`` as a new batch; returns the batch id.
 
     Only the snapshots are written: they stay invisible until
     :func:`commit_manifest` logs them.
     """
     batch = batch or new_batch_id()
-    rows = snapshot_rows(feed_rows, runs, feeds, publish_time())
+    rows = snapshot_rows(feed_rows, runs, feeds, publish_time(), batch if revised else None)
     rows.write.parquet(f"{root}/snapshots/batch={batch}")
     return batch
 
@@ -158,6 +196,13 @@ def unlogged_batches(spark: SparkSession, root: str) -> list[str]:
     return sorted(r["batch"] for r in pending.collect())
 
 
+def unpublished_runs(spark: SparkSession, root: str, runs: DataFrame) -> DataFrame:
+    """The runs without a manifest row, after stopped publishes got theirs."""
+    for batch in unlogged_batches(spark, root):
+        commit_manifest(spark, root, batch)
+    return runs.join(stored_manifests(spark, root).select("run_id"), "run_id", "left_anti")
+
+
 def publish(spark: SparkSession, feed_rows: DataFrame, runs: DataFrame, feeds: DataFrame,
             root: str) -> DataFrame:
     """Publish every run of ``runs`` once: snapshot first, manifest row after.
@@ -166,15 +211,23 @@ def publish(spark: SparkSession, feed_rows: DataFrame, runs: DataFrame, feeds: D
     and runs that already have a manifest row are skipped, so publishing the same
     runs again writes nothing twice. Returns the store's manifest rows.
     """
-    for batch in unlogged_batches(spark, root):
-        commit_manifest(spark, root, batch)
-    done = stored_manifests(spark, root).select("run_id")
-    todo = runs.join(done, "run_id", "left_anti")
-    batch = write_snapshots(feed_rows.join(done, "run_id", "left_anti"), todo, feeds, root)
+    todo = unpublished_runs(spark, root, runs)
+    batch = write_snapshots(feed_rows.join(todo.select("run_id"), "run_id", "left_semi"), todo,
+                            feeds, root)
     commit_manifest(spark, root, batch)
     return stored_manifests(spark, root).select(*MANIFEST_COLUMNS)
 
 
+def republish(spark: SparkSession, feed_rows: DataFrame, runs: DataFrame, feeds: DataFrame,
+              root: str) -> None:
+    """Publish runs again: a new snapshot and then a new manifest row for each.
+
+    Former snapshots and all other runs' rows stay. ``runs`` may give each run's
+    ``updated_at``, so that an old run does not become its feed's latest publish.
+    """
+    commit_manifest(spark, root, write_snapshots(feed_rows, runs, feeds, root, revised=True))
+
+
 # --- current manifest ---------------------------------------------------------------------
 
 def merge_current_manifest(current: DataFrame, log_batch: DataFrame) -> DataFrame:

@@ -210,7 +210,41 @@ def build_feed(spark: SparkSession, folder: str, root: str | None = None) -> Dat
     ``root`` the store is a new folder under the shared folder.
     """
     root = root or new_work_dir(spark, "feed-store")
-    ctx = FeedContext(spark, folder, store=root)
-    rows = stage(ctx.feed_rows, "feed-rows")
+    ctx = open_context(spark, folder, root, store=root)
+    publish.publish(spark, ctx.feed_rows, ctx.runs, ctx.t.feeds, root)
+    return rows_of_runs(publish.published_rows(spark, root), ctx.t.runs)
+
+
+def open_context(spark: SparkSession, folder: str, root: str, **options) -> FeedContext:
+    """Context of the runs that the feed store at ``root`` doesn't hold yet, and of their pages."""
+    everything = FeedContext(spark, folder, **options)
+    if publish.stored_manifests(spark, root).isEmpty() and not publish.unlogged_batches(spark, root):
+        return everything
+    runs = stage(publish.unpublished_runs(spark, root, everything.t.runs), "open-runs")
+    return FeedContext(spark, folder, runs=runs, pages=rows_of_runs(everything.t.search_pages, runs),
+                       **options)
+
+
+def rows_of_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """The rows that belong to one of ``runs``."""
+    return rows.join(runs.select("run_id"), "run_id", "left_semi").select(rows.columns)
+
+
+def replay_feed_runs(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Publish every feed's runs as if each had published before the next one started.
+
+    A failed run republishes what its feed's previous run published; only a feed's first run
+    falls back on the tables' manifests and snapshots. Runs that the store at ``root`` holds
+    are not published again, and later runs build on them. Returns the rows of all runs.
+    """
+    root = root or new_work_dir(spark, "replay-store")
+    ctx = open_context(spark, folder, root)
+    published = publish.stored_manifests(spark, root).select("run_id").distinct()
+    plan = stage(feed.replay_plan(ctx.t.runs, ctx.decisions, published), "replay-plan")
+    own = rows_of_runs(ctx.feed_rows, plan.where("source_run = run_id"))
+    repeated = plan.where("source_run <> run_id")
+    sources = repeated.select(F.col("source_run").alias("run_id")).distinct()
+    known = rows_of_runs(publish.published_rows(spark, root), sources)
+    rows = own.unionByName(feed.repeat_rows(rows_of_runs(own, sources).unionByName(known), repeated))
     publish.publish(spark, rows, ctx.runs, ctx.t.feeds, root)
-    return rows
+    return rows_of_runs(publish.published_rows(spark, root), ctx.t.runs)

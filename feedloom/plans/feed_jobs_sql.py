@@ -151,3 +151,23 @@ BUILD_FEED_SQL = "WITH" + _FEED + "\nSELECT * FROM feed"
 
 # Fragment other statements build on: every run's published rows as ``feed``.
 FEED_CTE = _FEED
+
+# Every run in start order; a stale one publishes what the last run with own items did.
+REPLAY_FEED_RUNS_SQL = "WITH" + _FEED + """,
+ordered AS (
+  SELECT r.feed_id, r.run_id, r.started_at, d.stale,
+         row_number() OVER (PARTITION BY r.feed_id ORDER BY r.started_at, r.run_id) AS nth
+  FROM runs r JOIN decisions d USING (run_id)
+),
+pointed AS (
+  SELECT feed_id, run_id,
+         arg_max(CASE WHEN NOT stale OR nth = 1 THEN run_id END, CASE WHEN NOT stale OR nth = 1 THEN nth END)
+           OVER (PARTITION BY feed_id ORDER BY nth) AS source_run
+  FROM ordered
+)
+SELECT p.feed_id, p.run_id,
+       CASE WHEN p.run_id = p.source_run THEN f.seq
+            ELSE row_number() OVER (PARTITION BY p.run_id ORDER BY f.seq) END AS seq,
+       f.title, f.url, f.snippet, f.entity, f.first_seen,
+       f.is_fallback OR p.run_id <> p.source_run AS is_fallback
+FROM pointed p JOIN feed f ON f.run_id = p.source_run"""

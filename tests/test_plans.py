@@ -52,4 +52,4 @@ def test_page_scan_is_pruned(spark):
     assert scans, plan
     for line in scans:
         assert "fetched_at" not in line and "search_information" not in line
-    assert "PushedFilters: [IsNotNull(items)" in plan
+    assert re.search(r"PushedFilters: \[[^\]]*IsNotNull\(items\)", plan), plan
