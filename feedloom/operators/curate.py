@@ -97,12 +97,12 @@ def scan_search_pages(search_pages: DataFrame) -> DataFrame:
 # --- per-row rules ------------------------------------------------------------------------
 
 def url_allowed(link: Column, rules: FeedRules) -> Column:
-    """True when ``link`` is non-empty and matches the allow-list patterns."""
-    patterns = [url_prefix_pattern(rules.site, rules.sections), *rules.extra_allow_patterns]
-    cond = None
-    for p in patterns:
-        cond = link.rlike(p) if cond is None else (cond | link.rlike(p))
-    return (link != F.lit("")) & cond
+    """True when ``link`` isn't empty and one of the allow-list's patterns, if any, occurs in it."""
+    patterns = rules.allow_patterns
+    if patterns is None:
+        patterns = (url_prefix_pattern(rules.site, rules.sections),)
+    allowed = link != F.lit("")
+    return allowed & link.rlike("(?iu)" + "|".join(f"(?:{p})" for p in patterns)) if patterns else allowed
 
 
 def filter_url_allowlist(hits: DataFrame, rules: FeedRules) -> DataFrame:
@@ -144,6 +144,14 @@ def curate_hits(hits: DataFrame, entities: list[Entry], rules: FeedRules) -> Dat
     return tag_entity(filter_keywords(filter_url_allowlist(hits, rules), rules), entities)
 
 
+def judge_hits(hits: DataFrame, entities: list[Entry], rule_sets: dict[str, FeedRules]) -> DataFrame:
+    """Tag the hits that any of the rule sets accepts, with a boolean column for each set."""
+    text, link = hit_text(), F.coalesce(F.col("link"), F.lit(""))
+    judged = hits.withColumns({name: url_allowed(link, rules) & has_keyword(text, rules)
+                               for name, rules in rule_sets.items()})
+    return tag_entity(judged.where(F.array_contains(F.array(*rule_sets), True)), entities)
+
+
 def run_starts(runs: DataFrame) -> DataFrame:
     """``(run_id, first_seen)``: each run's start time truncated to the second."""
     return runs.select("run_id", F.date_trunc("second", "started_at").alias("first_seen"))
@@ -179,6 +187,18 @@ def largest_cap(feeds: DataFrame, rules: FeedRules) -> int:
     return max(int(value) if value is not None else 0, rules.default_cap)
 
 
+def counted_pages(search_pages: DataFrame, accepted: DataFrame) -> DataFrame:
+    """First copies of pages with their ``accepted`` hits and whether the search ``stops`` there."""
+    counts = accepted.groupBy("page_id").agg(F.count(F.lit(1)).alias("accepted"))
+    return (first_copy_pages(search_pages)
+            .select("feed_id", "run_id", "page_id", "start", "failed",
+                    (F.coalesce(F.col("failed"), F.lit(False))
+                     | F.coalesce(F.col("search_information.total_results") == F.lit("0"),
+                                  F.lit(False))).alias("stops"))
+            .join(counts, "page_id", "left")
+            .withColumn("accepted", F.coalesce("accepted", F.lit(0)).cast("long")))
+
+
 def page_budget(search_pages: DataFrame, accepted: DataFrame, feeds: DataFrame,
                 rules: FeedRules) -> DataFrame:
     """Which first-copy pages the fetch loop used, and whether each run failed.
@@ -188,14 +208,7 @@ def page_budget(search_pages: DataFrame, accepted: DataFrame, feeds: DataFrame,
     results, and earlier pages accepted fewer than ``cap`` rows. A used page that
     failed fails its whole run.
     """
-    counts = accepted.groupBy("page_id").agg(F.count(F.lit(1)).alias("accepted"))
-    pages = (first_copy_pages(search_pages)
-             .select("feed_id", "run_id", "page_id", "start", "failed",
-                     (F.coalesce(F.col("failed"), F.lit(False))
-                      | F.coalesce(F.col("search_information.total_results") == F.lit("0"),
-                                   F.lit(False))).alias("stops"))
-             .join(counts, "page_id", "left")
-             .withColumn("accepted", F.coalesce("accepted", F.lit(0)).cast("long")))
+    pages = counted_pages(search_pages, accepted)
     reachable = with_cap(pages.where(F.col("start") <= F.lit(rules.last_page_start)), feeds, rules)
     earlier = (Window.partitionBy("run_id").orderBy("start")
                .rowsBetween(Window.unboundedPreceding, -1))
@@ -213,6 +226,35 @@ def page_budget(search_pages: DataFrame, accepted: DataFrame, feeds: DataFrame,
                     F.coalesce("run_failed", F.lit(False)).alias("run_failed")))
 
 
+def next_requests(pages: DataFrame, runs: DataFrame, feeds: DataFrame, rules: FeedRules) -> DataFrame:
+    """The page that each unfinished search needs next.
+
+    ``pages`` come from :func:`counted_pages`. A search goes through the starts 1, 11, 21, ...
+    and is over when its pages gave as many hits as the feed's cap, or after a page where it
+    stops. A run's list holds one entry per start, ten at most.
+    """
+    step = 10
+    asked = pages.where(F.col("start").between(1, rules.last_page_start) & (F.col("start") % step == 1))
+    lists = (asked.groupBy("run_id")
+             .agg(F.sort_array(F.collect_list(F.struct("start", "accepted", "stops"))).alias("_pages")))
+    begin = F.struct(F.lit(1).alias("start"), F.lit(0).cast("long").alias("accepted"),
+                     F.lit(False).alias("stops"))
+
+    def follow(at: Column, page: Column) -> Column:
+        open_ = ~at["stops"] & (at["accepted"] < F.col("cap")) & (page["start"] == at["start"])
+        return F.when(open_, F.struct((at["start"] + step).alias("start"),
+                                      (at["accepted"] + page["accepted"]).alias("accepted"),
+                                      page["stops"].alias("stops"))).otherwise(at)
+
+    none = F.array().cast(lists.schema["_pages"].dataType)
+    return (with_cap(runs.select("feed_id", "run_id").join(lists, "run_id", "left"), feeds, rules)
+            .withColumn("_at", F.aggregate(F.coalesce("_pages", none), begin, follow))
+            .where(~F.col("_at.stops") & (F.col("_at.accepted") < F.col("cap"))
+                   & (F.col("_at.start") <= rules.last_page_start))
+            .select("feed_id", "run_id", "_at.start", "_at.accepted",
+                    (F.col("cap") - F.col("_at.accepted")).alias("wanted")))
+
+
 def budgeted_hits(accepted: DataFrame, budget: DataFrame) -> DataFrame:
     """Accepted hits on pages the fetch loop used, before de-duplication."""
     return accepted.join(budget.where("used").select("page_id"), "page_id", "left_semi")

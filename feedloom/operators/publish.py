@@ -79,7 +79,8 @@ def publish_time() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
 
 
-def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+def read_or_none(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame | None:
+    """The table at ``path``, or None before its first write."""
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException:
@@ -88,13 +89,13 @@ def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame | Non
 
 def stored_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Every snapshot row of the store, published or not (empty when none)."""
-    df = _read(spark, f"{root}/snapshots", STORE_SNAPSHOTS)
+    df = read_or_none(spark, f"{root}/snapshots", STORE_SNAPSHOTS)
     return df if df is not None else spark.createDataFrame([], STORE_SNAPSHOTS)
 
 
 def stored_manifests(spark: SparkSession, root: str) -> DataFrame:
     """Every manifest row of the store (empty when none)."""
-    df = _read(spark, f"{root}/manifests", STORE_MANIFESTS)
+    df = read_or_none(spark, f"{root}/manifests", STORE_MANIFESTS)
     return df if df is not None else spark.createDataFrame([], STORE_MANIFESTS)
 
 
@@ -177,7 +178,7 @@ def commit_manifest(spark: SparkSession, root: str, batch: str) -> None:
     The batch's manifest folder is only visible once Spark commits the write; a
     commit that stopped half way left nothing readers see, and is replaced.
     """
-    snaps = _read(spark, f"{root}/snapshots/batch={batch}", STORE_SNAPSHOTS)
+    snaps = read_or_none(spark, f"{root}/snapshots/batch={batch}", STORE_SNAPSHOTS)
     if snaps is None:
         return
     (snaps.select("run_id", "feed_id", F.to_timestamp("updated_at").alias("updated_at"),
@@ -248,7 +249,7 @@ def upsert_table(spark: SparkSession, root: str, schema: StructType, merge) -> D
     Versions are folders ``v=<n>``; the newest complete one is current, and older
     ones are left for readers that still hold them.
     """
-    tables = _read(spark, root, StructType([*schema.fields, StructField("v", StringType())]))
+    tables = read_or_none(spark, root, StructType([*schema.fields, StructField("v", StringType())]))
     versions = _versions(tables)
     if versions:
         base = tables.where(F.col("v") == F.lit(versions[-1])).drop("v")
@@ -309,7 +310,7 @@ def _merge_name(n: int) -> str:
 
 def committed_merges(spark: SparkSession, root: str) -> list[str]:
     """Names of the complete merges of the URL history, oldest first (one row each)."""
-    commits = _read(spark, f"{root}/commits", COMMITS)
+    commits = read_or_none(spark, f"{root}/commits", COMMITS)
     return [] if commits is None else sorted(r["m"] for r in commits.select("m").collect())
 
 
@@ -319,11 +320,11 @@ def url_catalog(spark: SparkSession, root: str, merges: list[str] | None = None)
     if not merges:
         return spark.createDataFrame([], URL_CATALOG)
     last = merges[-1]
-    bases = _read(spark, f"{root}/base", StructType([*URL_CATALOG.fields, MERGE]))
+    bases = read_or_none(spark, f"{root}/base", StructType([*URL_CATALOG.fields, MERGE]))
     compacted = [] if bases is None else sorted(
         r["m"] for r in bases.select("m").distinct().collect() if r["m"] <= last)
     since = compacted[-1] if compacted else ""
-    deltas = (_read(spark, f"{root}/delta", StructType([*URL_CATALOG.fields, MERGE]))
+    deltas = (read_or_none(spark, f"{root}/delta", StructType([*URL_CATALOG.fields, MERGE]))
               .where((F.col("m") > F.lit(since)) & F.col("m").isin(merges)).drop("m"))
     if compacted:
         deltas = bases.where(F.col("m") == F.lit(since)).drop("m").unionByName(deltas)
@@ -344,7 +345,7 @@ def merge_url_history(spark: SparkSession, root: str, fresh_rows: DataFrame,
     """
     merges = committed_merges(spark, root)
     if merges:
-        ledger = (_read(spark, f"{root}/ledger", RUN_IDS)
+        ledger = (read_or_none(spark, f"{root}/ledger", RUN_IDS)
                   .where(F.col("m").isin(merges)).select("run_id"))
         rows = fresh_rows.join(ledger, "run_id", "left_anti")
     else:

@@ -160,3 +160,24 @@ def order_entities(counts: DataFrame, list_feeds: DataFrame, feeds: DataFrame,
     w = Window.partitionBy(*keys).orderBy(F.col("pref").asc_nulls_last(), F.col("first_seq"))
     return decided.select(*keys, "entity", F.row_number().over(w).alias("position"),
                           F.col("pref").isNotNull().alias("listed"), "first_seq")
+
+
+#: A word: letters, combining marks and decimal digits.
+WORD = r"[\p{L}\p{M}\p{Nd}]+"
+
+
+def term_links(hits: DataFrame) -> DataFrame:
+    """For each word of hits that aren't ``tagged``, the distinct links it has in both kinds of hits.
+
+    Words of ``title`` and ``snippet`` count in lower case. Links are first reduced to one row
+    per word and link, so that no task holds all links of a common word.
+    """
+    words = F.array_distinct(F.transform(
+        F.concat(*(F.regexp_extract_all(F.coalesce(c, F.lit("")), F.lit(WORD), F.lit(0))
+                   for c in ("title", "snippet"))), F.lower))
+    links = (hits.select("link", "tagged", F.explode(words).alias("word")).groupBy("word", "link")
+             .agg(F.max("tagged").alias("_tagged"), F.max(~F.col("tagged")).alias("_untagged")))
+    return (links.groupBy("word").agg(F.count_if("_untagged").alias("n_untagged"),
+                                      F.count_if("_tagged").alias("n_tagged"))
+            .where("n_untagged > 0")
+            .withColumn("untagged_share", F.col("n_untagged") / (F.col("n_untagged") + F.col("n_tagged"))))

@@ -29,10 +29,11 @@ class FeedContext:
 
     def __init__(self, spark: SparkSession, folder: str, rules: FeedRules | None = None,
                  pages: DataFrame | None = None, runs: DataFrame | None = None,
-                 store: str | None = None):
+                 store: str | None = None, tagged: DataFrame | None = None):
         """``pages`` and ``runs`` replace the folder's search pages and runs, e.g. to
         rebuild only the runs a batch of newly landed pages touched. Runs fall back to
-        what the folder's tables or the feed store at ``store`` have published."""
+        what the folder's tables or the feed store at ``store`` have published. ``tagged``
+        are the pages' tagged hits, where they are known already."""
         use_job_settings(spark)
         self.spark = spark
         self.t = FeedTables(spark, folder)
@@ -40,6 +41,7 @@ class FeedContext:
         self._pages = pages
         self._runs = runs
         self._store = store
+        self._tagged = tagged
 
     @cached_property
     def runs(self) -> DataFrame:
@@ -114,7 +116,7 @@ class FeedContext:
     @cached_property
     def tagged_stage(self) -> DataFrame:
         """The tagged hits, written once: every later stage reads them."""
-        return stage(self.tagged, "tagged")
+        return stage(self.tagged, "tagged") if self._tagged is None else self._tagged
 
     @cached_property
     def budget(self) -> DataFrame:

@@ -6,7 +6,7 @@ literal expressions, so Spark compiles each pattern once per task.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 # Forum sections whose posts a feed accepts, in the order they are tried.
 ALLOWED_SECTIONS = ("interview-question", "study-guide", "general-discussion", "interview-experience")
@@ -31,6 +31,8 @@ class FeedRules:
 
     ``site`` is the host and path of the forum, ``sections`` the allowed first
     path segments below it, ``keywords`` the whole-word interview terms.
+    ``allow_patterns`` are regular expressions of allowed links in place of the site's
+    sections. Without any pattern every link that isn't empty is allowed.
     """
 
     site: str = "forum.example.net/discuss"
@@ -39,4 +41,4 @@ class FeedRules:
     intents: tuple[str, ...] = INTENT_TERMS
     default_cap: int = DEFAULT_CAP
     last_page_start: int = LAST_PAGE_START
-    extra_allow_patterns: tuple[str, ...] = field(default=())
+    allow_patterns: tuple[str, ...] | None = None
