@@ -17,15 +17,19 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.text import any_literal
 
-# Upper bound on dictionary entries read to the driver; beyond it the rules belong in a
-# real lookup service, not in per-row expressions.
-MAX_ENTRIES = 20_000
-MAX_TERMS = 100_000
+# Upper bounds on a dictionary that becomes one expression. Larger ones stay tables (see
+# ``operators.directory``).
+MAX_ENTRIES = 5_000
+MAX_TERMS = 5_000
 
 # Label of items no topic keyword matches.
 OTHER_TOPIC = "Other"
 
 
+class LargeDictionary(ValueError):
+    """The dictionary has too many terms for one expression."""
+
+
 @dataclass(frozen=True)
 class Entry:
     ordinal: int
@@ -39,11 +43,11 @@ def read_dictionary(df: DataFrame, name_col: str, terms_col: str) -> list[Entry]
             .where(F.col("ordinal").isNotNull() & F.col(name_col).isNotNull())
             .limit(MAX_ENTRIES + 1).collect())
     if len(rows) > MAX_ENTRIES:
-        raise ValueError(f"dictionary has more than {MAX_ENTRIES} entries")
+        raise LargeDictionary(f"dictionary has more than {MAX_ENTRIES} entries")
     entries = sorted((Entry(int(r[0]), r[1], tuple(t for t in (r[2] or []) if t is not None))
                       for r in rows), key=lambda e: e.ordinal)
     if sum(len(e.terms) for e in entries) > MAX_TERMS:
-        raise ValueError(f"dictionary has more than {MAX_TERMS} terms")
+        raise LargeDictionary(f"dictionary has more than {MAX_TERMS} terms")
     return entries
 
 

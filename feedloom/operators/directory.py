@@ -15,7 +15,7 @@ from feedloom.functions.folding import fold_case
 from feedloom.session import stage
 
 #: Lengths of keys; a name takes the longest that fits.
-KEY_LENGTHS = (12, 8, 5, 3, 2, 1)
+KEY_LENGTHS = (8, 4, 2, 1)
 
 
 def char_runs(text: Column, length: int) -> Column:
@@ -36,30 +36,29 @@ def name_keys(names: DataFrame) -> DataFrame:
             .select("name", "_best.key", "_best.key_length"))
 
 
-def tag_from_directory(hits: DataFrame, names: DataFrame, text: Column, keys: list[str],
+def tag_from_directory(hits: DataFrame, names: DataFrame, text: Column,
                        rank: str = "ordinal") -> DataFrame:
     """Label hits with the first directory entry that has a name inside ``text``.
 
     ``names`` holds ``entity``, ``name`` and the column ``rank``, whose smallest value goes
     first. Names are used as they are, compared under Unicode simple case folding and found
-    inside words too. Null names never match, and an empty one matches every text. ``keys``
-    identify a hit. Hits that no entry names are dropped.
+    inside words too. Null names never match, and an empty one matches every text. Hits that no
+    entry names are dropped. The same text is searched once, however many hits have it.
     """
     folded = stage(names.where("name is not null and entity is not null")
-                   .select(fold_case(F.col("name")).alias("name"), F.struct(rank, "entity").alias("entry"))
+                   .select(fold_case(F.col("name")).alias("name"), F.struct(F.col(rank).alias("rank"), "entity").alias("entry"))
                    .groupBy("name").agg(F.min("entry").alias("entry")), "folded-names")
     index = stage(name_keys(folded).join(folded, "name"), "name-index")
     lengths = sorted(r[0] for r in index.select("key_length").distinct().collect())
     always = folded.where("name = ''").select("entry")
-    texts = stage(hits.withColumn("_text", fold_case(text)), "folded-hits")
+    keyed = hits.withColumn("_text", fold_case(text)).withColumn("_id", F.md5("_text"))
+    texts = stage(keyed.groupBy("_id").agg(F.first("_text").alias("_text")), "distinct-texts")
     runs = F.concat(*(char_runs(F.col("_text"), n) for n in lengths)) if lengths else F.array().cast("array<string>")
-    maybe = (texts.select(*keys, F.explode(runs).alias("key"))
-             .join(index.select("key", "name", "entry"), "key").select(*keys, "name", "entry"))
-    found = (maybe.join(texts.select(*keys, "_text"), keys).where(F.contains("_text", "name"))
-             .select(*keys, "entry"))
-    if not always.isEmpty():
-        found = found.unionByName(texts.select(*keys, F.lit(1).alias("_one"))
-                                  .join(F.broadcast(always.withColumn("_one", F.lit(1))), "_one")
-                                  .select(*keys, "entry"))
-    first = found.groupBy(*keys).agg(F.min("entry")["entity"].alias("entity"))
-    return texts.drop("_text", "entity").join(first, keys)
+    maybe = (texts.select("_id", F.explode(runs).alias("key"))
+             .join(index.select("key", "name", "entry"), "key").select("_id", "name", "entry"))
+    found = maybe.join(texts, "_id").where(F.contains("_text", "name")).select("_id", "entry")
+    for row in always.collect():
+        entry = F.struct(F.lit(row["entry"]["rank"]).alias("rank"), F.lit(row["entry"]["entity"]).alias("entity"))
+        found = found.unionByName(texts.select("_id", entry.alias("entry")))
+    first = found.groupBy("_id").agg(F.min("entry")["entity"].alias("entity"))
+    return keyed.drop("_text", "entity").join(first, "_id").drop("_id")

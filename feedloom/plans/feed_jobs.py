@@ -6,7 +6,7 @@ Stages that later steps read more than once (tagged hits, the page budget, the
 capped items, the fallback decisions) are written once as Parquet under the
 session's shared checkpoint folder and read back, so the explode-and-match
 scan over the landed pages runs once per job and the plans stay small.
-Nothing is collected except the two small dictionaries and one scalar (the
+Nothing is collected except the dictionaries, if they are small, and one scalar (the
 largest feed cap).
 """
 
@@ -17,8 +17,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.functions.dictionaries import Entry, read_dictionary
+from feedloom.functions.dictionaries import Entry, LargeDictionary, read_dictionary
 from feedloom.operators import curate, feed, publish
+from feedloom.operators.directory import tag_from_directory
 from feedloom.rules import FeedRules
 from feedloom.session import new_work_dir, stage, use_job_settings
 from feedloom.sources.tables import FeedTables
@@ -110,8 +111,14 @@ class FeedContext:
 
     @cached_property
     def tagged(self) -> DataFrame:
+        try:
+            entities = self.entities
+        except LargeDictionary:
+            names = self.t.entity_dict.select("ordinal", "entity", F.explode("aliases").alias("name"))
+            return tag_from_directory(self.keyworded, names.where("ordinal is not null"),
+                                      curate.hit_text()).select(*curate.TAGGED_COLUMNS)
         return self._of_first_copies(
-            curate.curate_hits(self.every_hit, self.entities, self.rules), curate.TAGGED_COLUMNS)
+            curate.curate_hits(self.every_hit, entities, self.rules), curate.TAGGED_COLUMNS)
 
     @cached_property
     def tagged_stage(self) -> DataFrame:

@@ -23,12 +23,13 @@ hits AS (
         FROM first_pages)
 )"""
 
-_ALLOWED = _HITS + r""",
+ALLOW_LIST = r"""AND regexp_matches(link,
+    '^https?://forum\.example\.net/discuss/(interview-question|study-guide|general-discussion|interview-experience)/',
+    'i')"""
+_ALLOWED = _HITS + f""",
 allowed AS (
   SELECT * FROM hits
-  WHERE link <> '' AND regexp_matches(link,
-    '^https?://forum\.example\.net/discuss/(interview-question|study-guide|general-discussion|interview-experience)/',
-    'i')
+  WHERE link <> '' {ALLOW_LIST}
 )"""
 
 _KEYWORDED = _ALLOWED + r""",

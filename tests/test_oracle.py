@@ -14,7 +14,7 @@ import pytest
 from conftest import table_folder
 from oracle import assert_same
 
-MODULES = ["feed_jobs", "trend_jobs", "report_jobs", "publish_jobs"]
+MODULES = ["feed_jobs", "trend_jobs", "report_jobs", "publish_jobs", "upkeep_jobs"]
 
 
 def _pairs():
