@@ -128,7 +128,9 @@ def url_history_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Fold every run's fresh items into a per-feed URL catalog (first and last run)."""
     ctx = FeedContext(spark, folder)
     root = new_work_dir(spark, "url-history")
-    return publish.merge_url_history(spark, root, ctx.fresh_rows)
+    # Written once: the merge reads them for its ledger of runs and for the urls they saw.
+    seen = ctx.fresh_rows.select("feed_id", "run_id", "url", "first_seen")
+    return publish.merge_url_history(spark, root, stage(seen, "sightings"))
 
 
 # --- the daily job ------------------------------------------------------------------------
