@@ -5,19 +5,25 @@ A *feed store* is a folder every executor can reach, laid out as::
     <root>/snapshots/batch=<id>/   one row per snapshot: json_path, token, feed_id,
                                    run_id, updated_at (ISO text), count, items, and
                                    what the items' text form lacks: each one's place
-                                   and time, and whether they are a fallback
+                                   and time, and whether they are a fallback;
+                                   owner: the job that wrote it
     <root>/manifests/batch=<id>/   one row per published run: run_id, feed_id,
                                    updated_at, json_path, count
+    <root>/claims/n=<n>/           run_id, owner, claimed_at: the runs a job set out to publish
 
 Each publish writes a new ``batch`` folder, first of snapshots and then, read back
 from what was stored, of manifest rows. Nothing is ever overwritten, so a reader
 of an older snapshot is never disturbed, and a snapshot only counts as published
 once a manifest row names it: a job stopped between the two writes leaves a
-snapshot batch no manifest names, which readers never see. :func:`publish`
-resumes such a batch by committing its manifest rows instead of writing the
-snapshots again, and skips runs that already have a manifest row, so running a
-publish again after a stop gives every run exactly one snapshot and one
-manifest row.
+snapshot batch no manifest names, which readers never see. A job started again
+under the same ``owner`` name resumes such a batch by committing its manifest rows
+instead of writing the snapshots again, and skips runs that already have a manifest
+row, so every run gets exactly one snapshot and one manifest row.
+
+Jobs that overlap in time share the runs by claims. A claim is written aside and then
+renamed to the next free number, so every claim with a smaller number is complete and
+in view; a run belongs to the first job that claimed it. Renaming must fail where the
+target exists, as it does on HDFS. Claims of a job that stopped for good lapse after a day.
 
 A snapshot row holds the whole item list of one run, built with one grouped
 ``collect_list`` per run; a run's list is bounded by its cap (or by the size of
@@ -29,6 +35,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,14 +52,18 @@ from pyspark.sql.types import (
 from feedloom.functions.text import iso_utc
 from feedloom.operators.snapshots import current_manifest
 from feedloom.schemas import MANIFESTS, SNAPSHOTS
+from feedloom.session import stage
 
 PLACES = ArrayType(StructType([StructField("seq", LongType()),
                                StructField("first_seen", TimestampType())]))
 STORE_SNAPSHOTS = StructType(
     [*SNAPSHOTS.fields[:1], StructField("token", StringType()), *SNAPSHOTS.fields[1:],
      StructField("places", PLACES), StructField("is_fallback", BooleanType()),
-     StructField("batch", StringType())])
+     StructField("owner", StringType()), StructField("batch", StringType())])
 STORE_MANIFESTS = StructType([*MANIFESTS.fields, StructField("batch", StringType())])
+CLAIMS = "run_id string, owner string, claimed_at timestamp, n int"
+#: After this time another job may take over the runs that a job claimed but never published.
+CLAIM_HOURS = 24
 MANIFEST_COLUMNS = ["run_id", "feed_id", "updated_at", "json_path", "count"]
 
 
@@ -160,7 +171,8 @@ def snapshot_rows(feed_rows: DataFrame, runs: DataFrame, feeds: DataFrame,
 
 
 def write_snapshots(feed_rows: DataFrame, runs: DataFrame, feeds: DataFrame, root: str,
-                    batch: str | None = None, revised: bool = False) -> str:
+                    batch: str | None = None, revised: bool = False,
+                    owner: str | None = None) -> str:
     """Write one snapshot row per run of ``runs`` as a new batch; returns the batch id.
 
     Only the snapshots are written: they stay invisible until
@@ -168,7 +180,8 @@ def write_snapshots(feed_rows: DataFrame, runs: DataFrame, feeds: DataFrame, roo
     """
     batch = batch or new_batch_id()
     rows = snapshot_rows(feed_rows, runs, feeds, publish_time(), batch if revised else None)
-    rows.write.parquet(f"{root}/snapshots/batch={batch}")
+    (rows.withColumn("owner", F.lit(owner).cast("string"))
+     .write.parquet(f"{root}/snapshots/batch={batch}"))
     return batch
 
 
@@ -186,36 +199,76 @@ def commit_manifest(spark: SparkSession, root: str, batch: str) -> None:
      .write.mode("overwrite").parquet(f"{root}/manifests/batch={batch}"))
 
 
-def unlogged_batches(spark: SparkSession, root: str) -> list[str]:
-    """Snapshot batches without manifest rows: publishes stopped between the two writes.
+def unlogged_batches(spark: SparkSession, root: str, owner: str) -> list[str]:
+    """The owner's snapshot batches without manifest rows: it stopped between the two writes.
 
     Only the distinct batch names (a few per job) reach the driver.
     """
     logged = stored_manifests(spark, root).select("batch").distinct()
-    pending = (stored_snapshots(spark, root).select("batch").distinct()
+    pending = (stored_snapshots(spark, root).where(F.col("owner") == owner).select("batch").distinct()
                .join(logged, "batch", "left_anti"))
     return sorted(r["batch"] for r in pending.collect())
 
 
-def unpublished_runs(spark: SparkSession, root: str, runs: DataFrame) -> DataFrame:
-    """The runs without a manifest row, after stopped publishes got theirs."""
-    for batch in unlogged_batches(spark, root):
+def rename_new(spark: SparkSession, source: str, target: str) -> bool:
+    """Rename a folder in one step; False, and no change, where ``target`` exists."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    old, new = hadoop.Path(source), hadoop.Path(target)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    old.getFileSystem(conf).mkdirs(new.getParent())
+    files = hadoop.FileContext.getFileContext(old.getFileSystem(conf).getUri(), conf)
+    never_replace = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 0)
+    try:
+        files.rename(old, new, never_replace)
+    except Py4JJavaError as error:
+        if files.util().exists(new) and files.util().exists(old):
+            return False
+        raise error
+    return True
+
+
+def claim_runs(spark: SparkSession, root: str, runs: DataFrame, owner: str,
+               claim_hours: int = CLAIM_HOURS) -> DataFrame:
+    """The runs that ``owner`` is to publish: unpublished ones that no other job claimed before.
+
+    First finishes what ``owner`` left between its two writes. Claims of other jobs count for
+    ``claim_hours``.
+    """
+    for batch in unlogged_batches(spark, root, owner):
         commit_manifest(spark, root, batch)
-    return runs.join(stored_manifests(spark, root).select("run_id"), "run_id", "left_anti")
+    todo = runs.join(stored_manifests(spark, root).select("run_id"), "run_id", "left_anti")
+    aside = f"{root}/claiming/{new_batch_id()}"
+    (todo.select("run_id", F.lit(owner).alias("owner"), F.current_timestamp().alias("claimed_at"))
+     .write.parquet(aside))
+    claims = read_or_none(spark, f"{root}/claims", CLAIMS)
+    last = None if claims is None else claims.agg(F.max("n")).first()[0]
+    number = 0 if last is None else last + 1
+    while not rename_new(spark, aside, f"{root}/claims/n={number}"):
+        number += 1
+    lapsed = F.current_timestamp() - F.make_dt_interval(hours=F.lit(claim_hours))
+    first = (spark.read.schema(CLAIMS).parquet(f"{root}/claims")
+             .where((F.col("n") <= number) & ((F.col("owner") == owner) | (F.col("claimed_at") > lapsed)))
+             .groupBy("run_id").agg(F.min_by("owner", "n").alias("owner")).where(F.col("owner") == owner))
+    return stage(todo.join(first, "run_id", "left_semi"), "claimed-runs")
+
+
+def publish_claimed(spark: SparkSession, feed_rows: DataFrame, runs: DataFrame, feeds: DataFrame,
+                    root: str, owner: str) -> None:
+    """Publish the ``runs`` that :func:`claim_runs` gave to ``owner``: snapshots, then manifest rows."""
+    rows = feed_rows.join(runs.select("run_id"), "run_id", "left_semi")
+    commit_manifest(spark, root, write_snapshots(rows, runs, feeds, root, owner=owner))
 
 
 def publish(spark: SparkSession, feed_rows: DataFrame, runs: DataFrame, feeds: DataFrame,
-            root: str) -> DataFrame:
+            root: str, owner: str | None = None) -> DataFrame:
     """Publish every run of ``runs`` once: snapshot first, manifest row after.
 
-    Stopped publishes are resumed (their stored snapshots get their manifest rows)
-    and runs that already have a manifest row are skipped, so publishing the same
-    runs again writes nothing twice. Returns the store's manifest rows.
+    Runs that have a manifest row or belong to another job are skipped. ``owner`` names the
+    job: started again under its name it goes on where it stopped. Without a name it is a
+    job of its own. Returns the store's manifest rows.
     """
-    todo = unpublished_runs(spark, root, runs)
-    batch = write_snapshots(feed_rows.join(todo.select("run_id"), "run_id", "left_semi"), todo,
-                            feeds, root)
-    commit_manifest(spark, root, batch)
+    owner = owner or new_batch_id()
+    publish_claimed(spark, feed_rows, claim_runs(spark, root, runs, owner), feeds, root, owner)
     return stored_manifests(spark, root).select(*MANIFEST_COLUMNS)
 
 

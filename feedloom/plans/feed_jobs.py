@@ -211,27 +211,31 @@ def fallback_to_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return FeedContext(spark, folder).decisions
 
 
-def build_feed(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def build_feed(spark: SparkSession, folder: str, root: str | None = None,
+               owner: str | None = None) -> DataFrame:
     """Publish every run's curated, de-duplicated, capped items, or its fallback snapshot's.
 
     Writes a snapshot and then a manifest row per run to the feed store at ``root``, and
     returns the published items. Later runs fall back to what the store holds. Without a
     ``root`` the store is a new folder under the shared folder.
+
+    Jobs may overlap: each run is published by the first that claims it. Give a job that is to
+    go on after a stop an ``owner`` name that no other running job has.
     """
-    root = root or new_work_dir(spark, "feed-store")
-    ctx = open_context(spark, folder, root, store=root)
-    publish.publish(spark, ctx.feed_rows, ctx.runs, ctx.t.feeds, root)
+    root, owner = root or new_work_dir(spark, "feed-store"), owner or publish.new_batch_id()
+    ctx = open_context(spark, folder, root, owner, store=root)
+    publish.publish_claimed(spark, ctx.feed_rows, ctx.runs, ctx.t.feeds, root, owner)
     return rows_of_runs(publish.published_rows(spark, root), ctx.t.runs)
 
 
-def open_context(spark: SparkSession, folder: str, root: str, **options) -> FeedContext:
-    """Context of the runs that the feed store at ``root`` doesn't hold yet, and of their pages."""
+def open_context(spark: SparkSession, folder: str, root: str, owner: str, **options) -> FeedContext:
+    """Context of the runs that ``owner`` is to publish to the feed store at ``root``, and their pages."""
     everything = FeedContext(spark, folder, **options)
-    if publish.stored_manifests(spark, root).isEmpty() and not publish.unlogged_batches(spark, root):
-        return everything
-    runs = stage(publish.unpublished_runs(spark, root, everything.t.runs), "open-runs")
-    return FeedContext(spark, folder, runs=runs, pages=rows_of_runs(everything.t.search_pages, runs),
-                       **options)
+    runs = publish.claim_runs(spark, root, everything.t.runs, owner)
+    pages = everything.t.search_pages
+    if runs.count() < everything.t.runs.count():
+        pages = rows_of_runs(pages, runs)
+    return FeedContext(spark, folder, runs=runs, pages=pages, **options)
 
 
 def rows_of_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
@@ -239,15 +243,17 @@ def rows_of_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
     return rows.join(runs.select("run_id"), "run_id", "left_semi").select(rows.columns)
 
 
-def replay_feed_runs(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def replay_feed_runs(spark: SparkSession, folder: str, root: str | None = None,
+                     owner: str = "replay") -> DataFrame:
     """Publish every feed's runs as if each had published before the next one started.
 
     A failed run republishes what its feed's previous run published; only a feed's first run
     falls back on the tables' manifests and snapshots. Runs that the store at ``root`` holds
-    are not published again, and later runs build on them. Returns the rows of all runs.
+    are not published again, and later runs build on them. Returns the rows of all runs. Since
+    runs build on each other, only one replay at a time may use a store.
     """
     root = root or new_work_dir(spark, "replay-store")
-    ctx = open_context(spark, folder, root)
+    ctx = open_context(spark, folder, root, owner)
     published = publish.stored_manifests(spark, root).select("run_id").distinct()
     plan = stage(feed.replay_plan(ctx.t.runs, ctx.decisions, published), "replay-plan")
     own = rows_of_runs(ctx.feed_rows, plan.where("source_run = run_id"))
@@ -255,5 +261,5 @@ def replay_feed_runs(spark: SparkSession, folder: str, root: str | None = None)
     sources = repeated.select(F.col("source_run").alias("run_id")).distinct()
     known = rows_of_runs(publish.published_rows(spark, root), sources)
     rows = own.unionByName(feed.repeat_rows(rows_of_runs(own, sources).unionByName(known), repeated))
-    publish.publish(spark, rows, ctx.runs, ctx.t.feeds, root)
+    publish.publish_claimed(spark, rows, ctx.runs, ctx.t.feeds, root, owner)
     return rows_of_runs(publish.published_rows(spark, root), ctx.t.runs)

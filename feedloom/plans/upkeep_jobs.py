@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.dictionaries import with_first_entity
 from feedloom.functions.text import joined
-from feedloom.operators import curate, history, publish, trends
+from feedloom.operators import curate, history, publish, store_upkeep, trends
 from feedloom.plans.feed_jobs import FeedContext, rows_of_runs
 from feedloom.plans.report_jobs import search_corpus
 from feedloom.rules import FeedRules
@@ -97,3 +97,12 @@ def plan_search_requests(spark: SparkSession, folder: str) -> DataFrame:
     ctx = FeedContext(spark, folder)
     pages = curate.counted_pages(ctx.pages, ctx.tagged_stage)
     return curate.next_requests(pages, ctx.runs, ctx.t.feeds, ctx.rules)
+
+
+def tidy_feed_store(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Archive the snapshots that no feed needs any more and compact the manifest log.
+
+    Writes the tidied store and the archive to ``out``; every feed shows the same items from it.
+    """
+    tables = FeedContext(spark, folder).t
+    return store_upkeep.tidy_store(tables.manifests, tables.snapshots, out or new_work_dir(spark, "tidied-store"))

@@ -107,3 +107,19 @@ LEFT JOIN counted c ON c.run_id = r.run_id AND c.start % 10 = 1 AND c.start BETW
 WHERE NOT EXISTS (FROM counted g WHERE g.run_id = r.run_id AND g.start = 1 + 10 * k)
 GROUP BY r.feed_id, r.run_id, k
 HAVING count(c.start) = k AND NOT coalesce(bool_or(c.stops), false) AND wanted > 0"""
+
+TIDY_FEED_STORE_SQL = """
+WITH newest AS (SELECT max(updated_at) AS t FROM manifests),
+shown AS (
+  SELECT json_path FROM manifests
+  QUALIFY row_number() OVER (PARTITION BY feed_id ORDER BY updated_at DESC, run_id DESC) = 1
+),
+named AS (SELECT json_path, max(updated_at) AS last_named FROM manifests GROUP BY json_path)
+SELECT s.feed_id, s.json_path, n.last_named,
+       CASE WHEN s.json_path IN (SELECT json_path FROM shown WHERE json_path IS NOT NULL) THEN 'current'
+            WHEN epoch_us(n.last_named) >= epoch_us(t) - 30 * 86400000000 THEN 'recent'
+            WHEN n.json_path IS NOT NULL THEN 'expired'
+            WHEN regexp_matches(s.updated_at, 'T.*(Z|[+-]\\d\\d:?\\d\\d)$')
+                 AND epoch_us(TRY_CAST(s.updated_at AS TIMESTAMPTZ)) < epoch_us(t) - 86400000000 THEN 'orphan'
+            ELSE 'unfinished' END AS status
+FROM snapshots s CROSS JOIN newest LEFT JOIN named n ON n.json_path = s.json_path"""

@@ -207,9 +207,9 @@ def test_snapshot_token(spark):
 
 def test_publish_is_idempotent_and_resumes(spark, ctx, tmp_path):
     root = str(tmp_path / "store")
-    publish.write_snapshots(ctx.feed_rows, ctx.runs, ctx.t.feeds, root)   # stopped here
+    publish.write_snapshots(ctx.feed_rows, ctx.runs, ctx.t.feeds, root, owner="daily")   # stopped here
     assert publish.published_snapshots(spark, root).count() == 0
-    first = publish.publish(spark, ctx.feed_rows, ctx.runs, ctx.t.feeds, root)
+    first = publish.publish(spark, ctx.feed_rows, ctx.runs, ctx.t.feeds, root, "daily")
     again = publish.publish(spark, ctx.feed_rows, ctx.runs, ctx.t.feeds, root)
     assert _rows(first, "run_id", "count") == _rows(again, "run_id", "count")
     assert _rows(again, "run_id", "count") == [("A", 5), ("B", 8), ("C", 10), ("D", 3),
