@@ -36,6 +36,21 @@ def name_keys(names: DataFrame) -> DataFrame:
             .select("name", "_best.key", "_best.key_length"))
 
 
+def names_in_texts(texts: DataFrame, names: DataFrame) -> DataFrame:
+    """``_id`` and ``name`` of every text in whose ``_text`` a name occurs, both case-folded.
+
+    ``names`` are distinct; an empty one occurs in every text.
+    """
+    index = stage(name_keys(names), "name-index")
+    lengths = sorted(r[0] for r in index.select("key_length").distinct().collect())
+    runs = F.concat(*(char_runs(F.col("_text"), n) for n in lengths)) if lengths else F.array().cast("array<string>")
+    maybe = texts.select("_id", F.explode(runs).alias("key")).join(index, "key").select("_id", "name")
+    found = maybe.join(texts, "_id").where(F.contains("_text", "name")).select("_id", "name")
+    if names.where("name = ''").isEmpty():
+        return found
+    return found.unionByName(texts.select("_id", F.lit("").alias("name")))
+
+
 def tag_from_directory(hits: DataFrame, names: DataFrame, text: Column,
                        rank: str = "ordinal") -> DataFrame:
     """Label hits with the first directory entry that has a name inside ``text``.
@@ -48,17 +63,8 @@ def tag_from_directory(hits: DataFrame, names: DataFrame, text: Column,
     folded = stage(names.where("name is not null and entity is not null")
                    .select(fold_case(F.col("name")).alias("name"), F.struct(F.col(rank).alias("rank"), "entity").alias("entry"))
                    .groupBy("name").agg(F.min("entry").alias("entry")), "folded-names")
-    index = stage(name_keys(folded).join(folded, "name"), "name-index")
-    lengths = sorted(r[0] for r in index.select("key_length").distinct().collect())
-    always = folded.where("name = ''").select("entry")
     keyed = hits.withColumn("_text", fold_case(text)).withColumn("_id", F.md5("_text"))
     texts = stage(keyed.groupBy("_id").agg(F.first("_text").alias("_text")), "distinct-texts")
-    runs = F.concat(*(char_runs(F.col("_text"), n) for n in lengths)) if lengths else F.array().cast("array<string>")
-    maybe = (texts.select("_id", F.explode(runs).alias("key"))
-             .join(index.select("key", "name", "entry"), "key").select("_id", "name", "entry"))
-    found = maybe.join(texts, "_id").where(F.contains("_text", "name")).select("_id", "entry")
-    for row in always.collect():
-        entry = F.struct(F.lit(row["entry"]["rank"]).alias("rank"), F.lit(row["entry"]["entity"]).alias("entity"))
-        found = found.unionByName(texts.select("_id", entry.alias("entry")))
+    found = names_in_texts(texts, folded.select("name")).join(folded, "name")
     first = found.groupBy("_id").agg(F.min("entry")["entity"].alias("entity"))
     return keyed.drop("_text", "entity").join(first, "_id").drop("_id")

@@ -13,7 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedloom.functions.folding import fold_case
 from feedloom.functions.text import html_escape, is_blank, joined, ordered_join, slug, strip_space
+from feedloom.operators.directory import names_in_texts
+from feedloom.session import stage
 
 DIGEST_TITLE = "# Daily Interview Feed Summary"
 TOP_HEADING = "## Top Companies by Mentions"
@@ -190,3 +193,36 @@ def choose_summary(runs: DataFrame, feeds: DataFrame, replies: DataFrame,
             .select("feed_id", key, "source", "summary",
                     F.when(F.col("source") == "none", F.col("summary"))
                     .otherwise(F.col("text")).alias("shown")))
+
+
+def check_summaries(summaries: DataFrame, items: DataFrame, entity_dict: DataFrame) -> DataFrame:
+    """What each run's summary claims without support in the run's items, and what it leaves out.
+
+    ``summaries`` holds ``feed_id``, ``run_id`` and ``text``. ``unsupported``: entities that the
+    text names, but no item has or names. ``omitted``: entities of items that the text doesn't
+    name. A name or alias counts wherever it occurs, inside words too, in any case. Both lists
+    follow the dictionary, of any size, and may be empty.
+    """
+    known = entity_dict.where("ordinal is not null and entity is not null")
+    aliases = F.concat(F.array("entity"), F.coalesce("aliases", F.array().cast("array<string>")))
+    names = stage(known.select("entity", F.explode(aliases).alias("name")).where("name is not null")
+                  .select("entity", fold_case(F.col("name")).alias("name")).distinct(), "entity-names")
+    texts = (summaries.select("run_id", F.lit(True).alias("said"), F.col("text").alias("_text"))
+             .unionByName(items.select("run_id", F.lit(False).alias("said"), joined("title", "snippet", "url").alias("_text")))
+             .withColumn("_text", fold_case(F.col("_text"))).withColumn("_id", F.md5("_text")))
+    texts = stage(texts, "summary-texts")
+    distinct = texts.groupBy("_id").agg(F.first("_text").alias("_text"))
+    named = (names_in_texts(distinct, names.select("name").distinct()).join(names, "name")
+             .select("_id", "entity").distinct())
+    marks = (texts.select("_id", "run_id", "said").join(named, "_id")
+             .select("run_id", "entity", "said", F.lit(False).alias("tagged"))
+             .unionByName(items.select("run_id", "entity", F.lit(False).alias("said"), F.lit(True).alias("tagged")))
+             .groupBy("run_id", "entity")
+             .agg(F.max("said").alias("said"), F.min("said").alias("only_said"), F.max("tagged").alias("tagged")))
+    entry = F.struct("ordinal", "entity")
+    lists = (marks.join(known.groupBy("entity").agg(F.min("ordinal").alias("ordinal")), "entity").groupBy("run_id")
+             .agg(F.sort_array(F.collect_list(F.when(F.col("only_said"), entry)))["entity"].alias("unsupported"),
+                  F.sort_array(F.collect_list(F.when(F.col("tagged") & ~F.col("said"), entry)))["entity"].alias("omitted")))
+    empty = F.array().cast("array<string>")
+    return (summaries.select("feed_id", "run_id").join(lists, "run_id", "left")
+            .select("feed_id", "run_id", *(F.coalesce(c, empty).alias(c) for c in ("unsupported", "omitted"))))

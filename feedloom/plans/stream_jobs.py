@@ -50,24 +50,32 @@ def curate_hit_stream(spark: SparkSession, source: str, folder: str, root: str,
     return sp.curated_hits(spark.read.parquet(table))
 
 
+def keep_partials(spark: SparkSession, source: str, folder: str, root: str, name: str, summarize,
+                  files_per_batch: int | None) -> str:
+    """Keep partial results of the tagged hits under ``<root>/<name>``; returns that table."""
+    ctx = FeedContext(spark, folder)
+    handler = sp.partials_updater(spark, lambda: ctx.t.runs, f"{root}/rows", f"{root}/{name}", summarize)
+    rows = sp.landed_rows(sp.read_page_stream(spark, source, files_per_batch), ctx.entities)
+    sp.drain(sp.for_each_batch(rows, handler, f"{root}/checkpoints/{name}"))
+    return f"{root}/{name}"
+
+
 def first_sighting_stream(spark: SparkSession, source: str, folder: str, root: str,
                           files_per_batch: int | None = None) -> DataFrame:
-    """First sighting of every accepted URL per feed, over the streamed pages."""
-    table = land_pages(spark, source, root, folder, files_per_batch)
-    return sp.first_sightings(spark.read.parquet(table))
+    """First sighting of every accepted URL per feed, over the streamed pages.
+
+    A micro-batch costs what the run days hold that it touches; late first copies of a page
+    correct what later ones gave.
+    """
+    return sp.read_first_sightings(spark, keep_partials(
+        spark, source, folder, root, "sightings", sp.first_sightings, files_per_batch))
 
 
 def hourly_entity_count_stream(spark: SparkSession, source: str, folder: str, root: str,
                                files_per_batch: int | None = None) -> DataFrame:
     """Tagged hits per entity and hour, rewriting the hours each micro-batch changes."""
-    stream = sp.read_page_stream(spark, source, files_per_batch)
-    ctx = FeedContext(spark, folder)
-    counts = f"{root}/hourly"
-    handler = sp.hourly_count_updater(spark, lambda: ctx.t.runs, f"{root}/rows", counts)
-    entities = ctx.entities
-    sp.drain(sp.for_each_batch(sp.landed_rows(stream, entities), handler,
-                               f"{root}/checkpoints/hourly"))
-    return sp.read_hourly_counts(spark, counts)
+    return sp.read_hourly_counts(spark, keep_partials(
+        spark, source, folder, root, "hourly", sp.hourly_counts, files_per_batch))
 
 
 def latest_reply_stream(spark: SparkSession, source: str, root: str,

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.functions.dictionaries import Entry
+from feedloom.functions.text import is_blank
 from feedloom.operators import reports, trends
 from feedloom.plans.feed_jobs import FeedContext
 from feedloom.session import stage
@@ -189,3 +190,13 @@ def choose_summary(spark: SparkSession, folder: str) -> DataFrame:
     ctx = FeedContext(spark, folder)
     return reports.choose_summary(ctx.t.runs, ctx.t.feeds, ctx.t.model_replies,
                                   unanswered_lists(ctx).digest)
+
+
+def check_model_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """Per answered run, the entities its model reply makes up and those it leaves out."""
+    ctx = FeedContext(spark, folder)
+    replies = reports.latest_replies(ctx.t.model_replies).where(~is_blank("text"))
+    texts = reports.strip_section(replies.join(ctx.runs, "run_id", "left_semi").select("run_id", "text"), "run_id")
+    summaries = stage(ctx.runs.select("feed_id", "run_id").join(texts, "run_id"), "model-summaries")
+    items = stage(ctx.feed_rows.join(summaries, "run_id", "left_semi"), "summarized-items")
+    return reports.check_summaries(summaries, items, ctx.t.entity_dict)

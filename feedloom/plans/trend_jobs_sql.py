@@ -290,3 +290,37 @@ SELECT c.feed_id, c.run_id, c.source, c.summary,
        CASE WHEN c.source = 'none' THEN c.summary ELSE s.text END AS shown
 FROM chosen c JOIN stripped s ON s.k = c.run_id"""
 CHOOSE_SUMMARY_SQL = CHOOSE_SUMMARY_SQL.replace("ws_chars()", "'" + _WS[2:-2] + "'")
+
+CHECK_MODEL_SUMMARIES_SQL = "WITH RECURSIVE" + FEED_CTE + f""",
+latest_reply AS (
+  SELECT run_id AS k, text FROM (SELECT DISTINCT * FROM model_replies)
+  QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY received_at DESC, reply_id DESC) = 1
+),
+answered AS (
+  SELECT * FROM latest_reply WHERE regexp_matches(text, '[^{_WS[2:-2]}]') AND k IN (SELECT run_id FROM runs)
+),""" + _strip_section("answered") + r""",
+names AS (
+  SELECT ordinal, entity, unnest(list_prepend(entity, coalesce(aliases, []))) AS name FROM entity_dict
+),
+said AS (
+  SELECT DISTINCT k AS run_id, entity FROM stripped JOIN names ON regexp_matches(text, '(?i)\Q' || name || '\E')
+),
+answered_items AS (
+  SELECT run_id, entity, coalesce(title, '') || ' ' || coalesce(snippet, '') || ' ' || coalesce(url, '') AS t
+  FROM feed WHERE run_id IN (SELECT k FROM answered)
+),
+shown AS (
+  SELECT run_id, entity FROM answered_items
+  UNION SELECT i.run_id, n.entity FROM answered_items i JOIN names n ON regexp_matches(t, '(?i)\Q' || name || '\E')
+),
+places AS (SELECT entity, min(ordinal) AS o FROM entity_dict GROUP BY entity),
+unsupported AS (
+  SELECT run_id, list(entity ORDER BY o) AS es FROM (FROM said EXCEPT FROM shown) JOIN places USING (entity) GROUP BY run_id
+),
+omitted AS (
+  SELECT run_id, list(entity ORDER BY o) AS es
+  FROM (SELECT run_id, entity FROM answered_items EXCEPT FROM said) JOIN places USING (entity) GROUP BY run_id
+)
+SELECT r.feed_id, r.run_id, coalesce(u.es, []) AS unsupported, coalesce(o.es, []) AS omitted
+FROM runs r JOIN answered a ON a.k = r.run_id
+LEFT JOIN unsupported u ON u.run_id = r.run_id LEFT JOIN omitted o ON o.run_id = r.run_id"""

@@ -16,7 +16,7 @@ the jobs here split the work in two:
   semi-join on ``page_id``, partial aggregation), so it costs one scan of the
   landed rows, never a pass per micro-batch.
 
-Jobs whose result is revised by late pages (hourly counts, the feed itself)
+Jobs whose result is revised by late pages (hourly counts, first sightings, the feed itself)
 use ``foreachBatch``: each micro-batch writes its rows into folders named after
 its batch id and their run days (rewritten as a whole if the batch is replayed
 after a failure) and then recomputes only the run days the batch touched,
@@ -143,27 +143,7 @@ def curated_hits(rows: DataFrame) -> DataFrame:
     return first_copy_hits(rows).select(*curate.TAGGED_COLUMNS)
 
 
-def first_sightings(rows: DataFrame) -> DataFrame:
-    """Per ``(feed_id, link)`` of tagged hits: the earliest sighting and all sightings.
-
-    Earliest is by ``fetched_at``, then ``run_id``, then ``seq``; a grouped ``min``
-    over a struct, combined map-side.
-    """
-    first = F.min(F.struct("fetched_at", "run_id", "seq", "entity")).alias("f")
-    return (first_copy_hits(rows).groupBy("feed_id", "link")
-            .agg(first, F.count(F.lit(1)).alias("n_sightings"))
-            .select("feed_id", "link", "f.run_id", "f.seq", "f.fetched_at", "f.entity",
-                    "n_sightings"))
-
-
-def hourly_counts(rows: DataFrame) -> DataFrame:
-    """Tagged hits per entity and UTC hour of their page's ``fetched_at``."""
-    return (first_copy_hits(rows)
-            .groupBy("entity", F.date_trunc("hour", "fetched_at").alias("hour"))
-            .agg(F.count(F.lit(1)).alias("n")))
-
-
-# --- hourly counts kept up to date ----------------------------------------------------------
+# --- counts and first sightings kept up to date --------------------------------------------
 
 #: Day of rows whose run isn't known yet, and of runs without a start time.
 NO_DAY, UNDATED = "none", "undated"
@@ -205,42 +185,61 @@ def days_of(df: DataFrame) -> list[str]:
     return sorted(r["run_day"] for r in df.select("run_day").distinct().collect())
 
 
-def hourly_count_updater(spark: SparkSession, read_runs: Callable[[], DataFrame],
-                         rows_table: str, partials_table: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` handler that lands curated rows and refreshes hourly counts.
+def partials_updater(spark: SparkSession, read_runs: Callable[[], DataFrame], rows_table: str,
+                     partials_table: str, summarize: Callable[[DataFrame], DataFrame]
+                     ) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` handler that lands curated rows and refreshes partial results.
 
-    Every landed row carries the start day of its run, and all copies of a page
-    share their run, so a page landing late can only change counts of its own run
-    day. ``read_runs`` reads the runs known by now. The handler writes the batch's rows under their run days, then recounts
-    ``(entity, hour)`` for each run day the batch touched, from the rows of those
-    days only, and replaces those days' partial counts. The hourly table is the sum
-    of the partial counts of all run days, a table of at most entities x hours x
-    days of lateness rows.
+    Every landed row carries the start day of its run, and all copies of a page share their
+    run, so a page landing late can only change results of its own run day. ``read_runs`` reads
+    the runs known by now. The handler writes the batch's rows under their run days, then
+    summarizes each run day the batch touched, from the rows of those days only, and replaces
+    those days' partial results. ``summarize`` groups hits by ``run_day`` and its own keys and
+    counts them as ``n``; a reader folds the partial results of all run days.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = land_by_day(spark, batch, read_runs(), rows_table, batch_id)
-        # Rows may have left the waiting ones, so their counts are replaced each time.
+        # Rows may have left the waiting ones, so their results are replaced each time.
         touched = sorted({NO_DAY, *days_of(rows.where(F.col("batch") == batch_id))})
         scoped = rows.where(F.col("run_day").isin(touched))
-        counts = (first_copy_hits(scoped)
-                  .groupBy("run_day", "entity", F.date_trunc("hour", "fetched_at").alias("hour"))
-                  .agg(F.count(F.lit(1)).alias("n")))
         # A zero row per touched day replaces a day whose hits all turned out hidden.
-        zeros = spark.createDataFrame([(d,) for d in touched], "run_day string").select(
-            "run_day", F.lit(None).cast("string").alias("entity"),
-            F.lit(None).cast("timestamp").alias("hour"), F.lit(0).cast("long").alias("n"))
-        (counts.unionByName(zeros)
+        zeros = spark.createDataFrame([(d, 0) for d in touched], "run_day string, n long")
+        (summarize(first_copy_hits(scoped)).unionByName(zeros, allowMissingColumns=True)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("run_day").parquet(partials_table))
     return handle
 
 
+def hourly_counts(hits: DataFrame) -> DataFrame:
+    """Tagged hits per run day, entity and UTC hour of their page's ``fetched_at``."""
+    return (hits.groupBy("run_day", "entity", F.date_trunc("hour", "fetched_at").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("n")))
+
+
 def read_hourly_counts(spark: SparkSession, partials_table: str) -> DataFrame:
     """The hourly counts: ``entity, hour, n`` summed over the run days' partial counts."""
     return (spark.read.parquet(partials_table).where(F.col("n") > 0)
             .groupBy("entity", "hour").agg(F.sum("n").cast("long").alias("n")))
 
 
+def first_sightings(hits: DataFrame) -> DataFrame:
+    """Per run day, feed and link of tagged hits: the earliest sighting and all sightings.
+
+    Earliest is by ``fetched_at``, then ``run_id``, then ``seq``.
+    """
+    return (hits.groupBy("run_day", "feed_id", "link")
+            .agg(F.min(F.struct("fetched_at", "run_id", "seq", "entity")).alias("first"),
+                 F.count(F.lit(1)).alias("n")))
+
+
+def read_first_sightings(spark: SparkSession, partials_table: str) -> DataFrame:
+    """Each feed's first sighting of every link, folded over the run days' partial results."""
+    return (spark.read.parquet(partials_table).where(F.col("n") > 0)
+            .groupBy("feed_id", "link")
+            .agg(F.min("first").alias("f"), F.sum("n").cast("long").alias("n_sightings"))
+            .select("feed_id", "link", "f.run_id", "f.seq", "f.fetched_at", "f.entity", "n_sightings"))
+
+
 # --- model replies ------------------------------------------------------------------------
 
 def latest_reply_per_run(replies: DataFrame) -> DataFrame:

@@ -71,6 +71,20 @@ def test_hourly_stream_resumes(spark, folder, tmp_path):
     assert _rows(got.select("entity", "hour", "n")) == _rows(expected)
 
 
+def test_first_sightings_follow_late_first_copies(spark, folder, tmp_path):
+    source, root = str(tmp_path / "source"), str(tmp_path / "root")
+    _arrive(spark, folder, source, True)
+    stream_jobs.first_sighting_stream(spark, source, folder, root, 1)
+    _arrive(spark, folder, source, False)
+    got = stream_jobs.first_sighting_stream(spark, source, folder, root, 1)
+    ctx = FeedContext(spark, folder)
+    seen = {}
+    for r in ctx.tagged.join(ctx.t.search_pages.select("page_id", "fetched_at"), "page_id").collect():
+        seen.setdefault((r.feed_id, r.link), []).append((r.fetched_at, r.run_id, r.seq, r.entity))
+    want = [(*k, run, seq, at, entity, len(v)) for k, v in seen.items() for at, run, seq, entity in [min(v)]]
+    assert _rows(got) == sorted(want)
+
+
 def _cut_runs(spark, folder, part, keep):
     """A copy of the tables of which ``runs`` holds only what ``keep`` selects."""
     for name in (file.removesuffix(".parquet") for file in os.listdir(folder)):
