@@ -38,7 +38,9 @@ def spherical_kmeans(points: np.ndarray, n_centres: int, rounds: int = 10) -> np
     """Centres of unit vectors by cosine; a centre that loses all its points stays."""
     centres = points[np.random.default_rng(7).choice(len(points), n_centres, replace=False)]
     for _ in range(rounds):
-        nearest = (points @ centres.T).argmax(axis=1)
+        # In blocks of rows, so that memory doesn't grow with points times centres.
+        nearest = np.concatenate([(points[i:i + BLOCK] @ centres.T).argmax(axis=1)
+                                  for i in range(0, len(points), BLOCK)])
         sums = np.zeros_like(centres)
         np.add.at(sums, nearest, points)
         length = np.linalg.norm(sums, axis=1, keepdims=True)
