@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedloom.session import stage
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 CRAWL_RULES = [
@@ -80,7 +82,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     kept = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
     pages = (pages.withColumns({"host": url_host(F.col(url)), "path": url_path(F.col(url))})
              .select(*kept, "host", "path"))
-    stacks = _rule_stacks(rules)
+    # Written once, so that their size is known: few rules go to the urls, not urls to the rules.
+    stacks = stage(_rule_stacks(rules), "rule-stacks")
     labels = F.split("host", r"\.")
     domains = F.transform(
         F.sequence(F.lit(1), F.size(labels)),
@@ -88,10 +91,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     probes = (pages.select("host", "path").distinct()
               .select("host", "path", F.explode(domains).alias("domain"))
               .join(stacks.select("domain").distinct(), "domain", "left_semi"))
-    slices = (probes.groupBy("domain").agg(F.count("*").alias("urls"))
-              .join(stacks.groupBy("domain").agg(F.count("*").alias("rules")), "domain")
-              .select("domain", F.ceil(F.col("urls") / F.greatest("rules", F.lit(slice_rows)))
-                      .alias("slices")))
+    slices = stage(probes.groupBy("domain").agg(F.count("*").alias("urls"))
+                   .join(stacks.groupBy("domain").agg(F.count("*").alias("rules")), "domain")
+                   .select("domain", F.ceil(F.col("urls") / F.greatest("rules", F.lit(slice_rows)))
+                           .alias("slices")), "sweep-slices")
     events = (probes.join(slices, "domain")
               .select("domain", F.pmod(F.xxhash64("host", "path"), "slices").alias("slice"),
                       F.col("path").alias("at"), F.lit(1).alias("is_url"), "host",
