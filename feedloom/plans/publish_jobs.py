@@ -34,9 +34,9 @@ SUMMARY = StructType([
 ])
 
 
-def publish_feed(ctx: FeedContext, root: str) -> DataFrame:
-    """Build every run's items and publish them to the feed store at ``root``."""
-    return publish.publish(ctx.spark, ctx.feed_rows, ctx.t.runs, ctx.t.feeds, root)
+def publish_feed(ctx: FeedContext, root: str, owner: str | None = None) -> DataFrame:
+    """Build every run's items and publish them to the feed store at ``root``, as job ``owner``."""
+    return publish.publish(ctx.spark, ctx.feed_rows, ctx.t.runs, ctx.t.feeds, root, owner)
 
 
 def write_snapshot(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -145,16 +145,18 @@ def page_sections(order: DataFrame, items: DataFrame, keys: list[str]) -> DataFr
             .agg(ordered_join("section", "\n", "position").alias("sections")))
 
 
-def daily_feed_run(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def daily_feed_run(spark: SparkSession, folder: str, root: str | None = None,
+                   owner: str | None = None) -> DataFrame:
     """Build, publish, summarize and render every run.
 
     One row per run: where its items came from, the snapshot and count it
     published, the summary it shows and the HTML body of its feed page. Trends and
-    cards are computed from the stored snapshots, read back once.
+    cards are computed from the stored snapshots, read back once. A job with an ``owner`` name
+    goes on where it stopped when it is started again.
     """
     root = root or new_work_dir(spark, "feed-store")
     ctx = FeedContext(spark, folder, store=root)
-    manifest = publish_feed(ctx, root)
+    manifest = publish_feed(ctx, root, owner)
     stored = publish.published_snapshots(spark, root)
     items = stage(snapshots.snapshot_items(stored, "run_id")
                   .select("run_id", "seq", "title", "url", "snippet",
