@@ -17,7 +17,7 @@ from feedloom.functions.dictionaries import Entry, topic_set, with_first_entity
 from feedloom.functions.text import any_whole_word, joined
 from feedloom.operators.ordering import rank_within
 
-# Most distinct site lengths a search compiles into one explode.
+# Most distinct site lengths a search compiles into one explode; beyond, it tries every length.
 MAX_SITE_LENGTHS = 1_000
 #: Middle of the slices of undated posts, all of which follow those of any day.
 UNDATED_BUCKET = 1 << 50
@@ -45,13 +45,38 @@ def normalized_site(site: Column) -> Column:
     return F.lower(F.regexp_replace(trimmed, "/+$", ""))
 
 
-def site_lengths(feeds: DataFrame) -> list[int]:
-    """Distinct lengths of the feeds' normalized sites, read behind a size check."""
+def site_lengths(feeds: DataFrame) -> list[int] | None:
+    """Distinct lengths of the feeds' normalized sites, or None if there are very many."""
     rows = (feeds.select(F.length(normalized_site(F.col("site"))).alias("n"))
             .where(F.col("n").isNotNull()).distinct().limit(MAX_SITE_LENGTHS + 1).collect())
-    if len(rows) > MAX_SITE_LENGTHS:
-        raise ValueError(f"feeds use more than {MAX_SITE_LENGTHS} distinct site lengths")
-    return sorted(int(r[0]) for r in rows)
+    return sorted(int(r[0]) for r in rows) if len(rows) <= MAX_SITE_LENGTHS else None
+
+
+def feed_sites(feeds: DataFrame) -> DataFrame:
+    """``feed_id`` and normalized ``site`` of the feeds that have one."""
+    return feeds.select("feed_id", normalized_site(F.col("site")).alias("site")).where("site is not null")
+
+
+def site_posts(feeds: DataFrame, posts: DataFrame, entity_names: list[str],
+               intents: list[str]) -> DataFrame:
+    """Posts naming an entity and an intent, once for each ``site`` of the feeds they lie on."""
+    text = joined("title", "body")
+    names = [n for n in entity_names if n]
+    found = F.lit(False)
+    if names and intents:
+        found = text.rlike(any_whole_word(names)) & text.rlike(any_whole_word(intents))
+    rest = F.lower(F.regexp_replace("url", r"(?i)^https?://", ""))
+    lengths = site_lengths(feeds)
+    if lengths is None:
+        tried = F.sequence(F.lit(0), F.length("_rest"))
+    else:
+        tried = F.array(*[F.lit(n) for n in lengths]).cast("array<int>")
+    keyed = (posts.where(found).select("post_id", "url", "title", "posted_at", rest.alias("_rest"))
+             .select("*", F.explode(tried).alias("_len"))
+             .where(F.length("_rest") >= F.col("_len"))
+             .withColumn("site", F.expr("substring(_rest, 1, _len)")))
+    return (keyed.join(feed_sites(feeds).select("site").distinct(), "site", "left_semi")
+            .select("site", "post_id", "url", "title", "posted_at"))
 
 
 def search_corpus(feeds: DataFrame, posts: DataFrame, entity_names: list[str],
@@ -61,31 +86,12 @@ def search_corpus(feeds: DataFrame, posts: DataFrame, entity_names: list[str],
     ``seq`` ranks a feed's posts by ``posted_at`` descending (null last), ties by
     ``post_id``. Entity names and intents match as whole words or phrases, case ignored.
     """
-    text = joined("title", "body")
-    names = [n for n in entity_names if n]
-    if not names or not intents:
-        return posts.sparkSession.createDataFrame(
-            [], "feed_id string, post_id bigint, url string, title string, "
-                "posted_at timestamp, seq bigint")
-    qualified = posts.where(text.rlike(any_whole_word(names))
-                            & text.rlike(any_whole_word(intents)))
-    lengths = site_lengths(feeds)
-    if not lengths:
-        return qualified.sparkSession.createDataFrame(
-            [], "feed_id string, post_id bigint, url string, title string, "
-                "posted_at timestamp, seq bigint")
-    rest = F.lower(F.regexp_replace("url", r"(?i)^https?://", ""))
-    keyed = (qualified.select("post_id", "url", "title", "posted_at", rest.alias("_rest"))
-             .select("*", F.explode(F.array(*[F.lit(n) for n in lengths])).alias("_len"))
-             .where(F.length("_rest") >= F.col("_len"))
-             .withColumn("_key", F.expr("substring(_rest, 1, _len)")))
-    sites = (feeds.select("feed_id", normalized_site(F.col("site")).alias("_key"))
-             .where(F.col("_key").isNotNull()))
-    matched = keyed.join(sites.select("_key").distinct(), "_key", "left_semi")
+    matched = site_posts(feeds, posts, entity_names, intents)
     # Newest first: slices of a day, then undated posts in slices of their ids, so that one
     # site spreads over many tasks.
     undated = F.lit(UNDATED_BUCKET) + F.shiftright("post_id", 16)
     bucket = F.coalesce(-F.unix_date(F.to_date("posted_at")).cast("long"), undated)
-    ranked = rank_within(matched, ["_key"],
+    ranked = rank_within(matched, ["site"],
                          [F.col("posted_at").desc_nulls_last(), F.col("post_id").asc()], bucket)
-    return ranked.join(sites, "_key").select("feed_id", "post_id", "url", "title", "posted_at", "seq")
+    return (ranked.join(feed_sites(feeds), "site")
+            .select("feed_id", "post_id", "url", "title", "posted_at", "seq"))

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.dictionaries import with_first_entity
 from feedloom.functions.text import joined
-from feedloom.operators import curate, history, publish, store_upkeep, trends
+from feedloom.operators import corpus, curate, history, publish, recovery, store_upkeep, trends
 from feedloom.plans.feed_jobs import FeedContext, rows_of_runs
 from feedloom.plans.report_jobs import search_corpus
 from feedloom.rules import FeedRules
 from feedloom.session import new_work_dir, stage
+from feedloom.sources.tables import FeedTables
 
 
 def preview_rule_change(spark: SparkSession, folder: str,
@@ -41,6 +42,25 @@ def untagged_terms(spark: SparkSession, folder: str) -> DataFrame:
     return trends.term_links(tagged.select("link", "title", "snippet", F.col("entity").isNotNull().alias("tagged")))
 
 
+def publish_again(spark: SparkSession, rows: DataFrame, changed: DataFrame, tables: FeedTables, root: str) -> None:
+    """Publish the ``changed`` runs anew, their feeds' newest run staying the latest publish.
+
+    A feed's newest run gets the present time. Any other keeps that of its former publish in the
+    store; if the store lacks it, it gets the time logged elsewhere or its start, but one before
+    the newest run's publish.
+    """
+    times = publish.stored_manifests(spark, root).groupBy("run_id").agg(F.max("updated_at").alias("_stored")).join(
+        tables.publish_log.groupBy("run_id").agg(F.max("updated_at").alias("_logged")), "run_id", "full")
+    runs = tables.runs.select("feed_id", "run_id", "started_at").join(times, "run_id", "left")
+    newest = (runs.groupBy("feed_id").agg(F.max(F.struct("started_at", "run_id", "_stored", "_logged")).alias("_n"))
+              .select("feed_id", F.col("_n.run_id").alias("_newest"),
+                      F.coalesce("_n._stored", "_n._logged", "_n.started_at").alias("_limit")))
+    before = F.least(F.coalesce("_logged", "started_at"), F.col("_limit") - F.expr("interval 1 second"))
+    timed = (changed.join(times, "run_id", "left").join(newest, "feed_id")
+             .withColumn("updated_at", F.when(F.col("run_id") != F.col("_newest"), F.coalesce("_stored", before))))
+    publish.republish(spark, rows, timed, tables.feeds, root)
+
+
 def republish_late_runs(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Build the runs with pages that landed after they published again, and publish what changed.
 
@@ -57,10 +77,7 @@ def republish_late_runs(spark: SparkSession, folder: str, root: str | None = Non
     before, after = (stage(FeedContext(spark, folder, runs=late, pages=part.select(tables.search_pages.columns)).feed_rows,
                            "rebuilt-runs") for part in (pages.where("not _late"), pages))
     changed = stage(late.select("run_id", "feed_id").join(history.changed_runs(before, after), "run_id"), "changed-runs")
-    newest = tables.runs.groupBy("feed_id").agg(F.max(F.struct("started_at", "run_id"))["run_id"].alias("_newest"))
-    runs = (rows_of_runs(late, changed).join(published, "run_id").join(newest, "feed_id")
-            .withColumn("updated_at", F.when(F.col("run_id") != F.col("_newest"), F.col("_published"))))
-    publish.republish(spark, rows_of_runs(after, changed), runs, tables.feeds, root)
+    publish_again(spark, rows_of_runs(after, changed), rows_of_runs(late, changed), tables, root)
     return changed.select("feed_id", "run_id", "added", "removed", "count")
 
 
@@ -81,6 +98,28 @@ def rebuild_item_history(spark: SparkSession, folder: str, root: str | None = No
     return history.write_tagged(items.withColumn("topics", trends.item_topics(ctx.topics)), root)
 
 
+def recover_stale_runs(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Rebuild runs whose search failed or found nothing from the forum's posts, and publish them.
+
+    A run gets the newest posts from before its start that its feed's search and rules accept.
+    Runs without any go on showing what they show.
+    """
+    root = root or new_work_dir(spark, "feed-store")
+    ctx = FeedContext(spark, folder)
+    stale = curate.with_cap(rows_of_runs(ctx.runs, ctx.decisions.where("stale")), ctx.t.feeds, ctx.rules)
+    stale = stage(stale.join(corpus.feed_sites(ctx.t.feeds), "feed_id"), "stale-runs")
+    posts = stage(recovery.accepted_posts(ctx.t.posts, ctx.entities, ctx.rules), "accepted-posts")
+    names = sorted({e.name for e in ctx.entities})
+    found = stage(corpus.site_posts(ctx.t.feeds, posts, names, list(ctx.rules.intents)), "site-posts")
+    shown = recovery.newest_posts(stale, found, ctx.cap_bound)
+    rows = stage(shown.join(posts, "post_id").join(stale.select("feed_id", "run_id", "started_at"), "run_id")
+                 .select("feed_id", "run_id", "seq", "title", "url", F.col("body").alias("snippet"), "entity",
+                         F.date_trunc("second", "started_at").alias("first_seen"), F.lit(False).alias("is_fallback")),
+                 "recovered-rows")
+    publish_again(spark, rows, rows_of_runs(ctx.runs, rows), ctx.t, root)
+    return rows.drop("is_fallback")
+
+
 def search_recall(spark: SparkSession, folder: str) -> DataFrame:
     """Per feed, how many of the posts that its search should find ever landed in its pages."""
     ctx = FeedContext(spark, folder)

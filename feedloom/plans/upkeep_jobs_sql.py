@@ -8,6 +8,7 @@ from feedloom.plans.feed_jobs_sql import (
     ALLOW_LIST,
     BUILD_FEED_SQL,
     CAP_RESULTS_SQL,
+    FALLBACK_TO_SNAPSHOT_SQL,
     FEED_CTE,
     FILTER_KEYWORDS_SQL,
     PAGE_BUDGET_SQL,
@@ -82,6 +83,33 @@ topics AS (
 SELECT feed_id, run_id, seq, title, url, snippet, first_seen, old_entity, entity, coalesce(topics, ['Other']) AS topics
 FROM texts LEFT JOIN entities USING (id) LEFT JOIN topics USING (id)"""
 
+RECOVER_STALE_RUNS_SQL = f"""
+WITH texts AS (
+  SELECT post_id, url, posted_at, coalesce(title, '') AS title, coalesce(body, '') AS snippet,
+         coalesce(title, '') || ' ' || coalesce(body, '') || ' ' || url AS t
+  FROM posts
+  WHERE posted_at IS NOT NULL {ALLOW_LIST.replace("link", "url")}
+),
+aliases AS (SELECT ordinal, entity, unnest(aliases) AS alias FROM entity_dict),
+named AS (
+  SELECT post_id, arg_min(entity, ordinal) AS entity FROM texts
+  JOIN aliases ON regexp_matches(t, '(?i)\\Q' || alias || '\\E')
+  WHERE regexp_matches(t,
+    '(^|[^\\pL\\pN_])(onsite|phone|screen|oa|interview|experience|question|questions)($|[^\\pL\\pN_])', 'i')
+  GROUP BY post_id
+),
+newest AS (
+  SELECT r.feed_id, r.run_id, r.started_at, t.*, n.entity
+  FROM runs r JOIN ({FALLBACK_TO_SNAPSHOT_SQL}) d ON d.run_id = r.run_id AND d.stale
+  JOIN ({SEARCH_CORPUS_SQL}) c ON c.feed_id = r.feed_id AND c.posted_at <= r.started_at
+  JOIN texts t ON t.post_id = c.post_id JOIN named n ON n.post_id = c.post_id
+  QUALIFY row_number() OVER (PARTITION BY r.run_id, t.url ORDER BY t.posted_at DESC, t.post_id) = 1
+)
+SELECT feed_id, run_id, row_number() OVER (PARTITION BY run_id ORDER BY posted_at DESC, post_id) AS seq,
+       title, url, snippet, entity, date_trunc('second', started_at) AS first_seen
+FROM newest LEFT JOIN feeds USING (feed_id)
+QUALIFY seq <= coalesce(max_results, 40)"""
+
 SEARCH_RECALL_SQL = f"""
 WITH expected AS (SELECT DISTINCT feed_id, url FROM ({SEARCH_CORPUS_SQL})),
 landed AS (SELECT DISTINCT feed_id, link AS url FROM ({SCAN_SEARCH_PAGES_SQL}))
