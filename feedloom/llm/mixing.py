@@ -128,7 +128,8 @@ def mix_sources(docs: DataFrame, weights: list[float], sources: Column | None =
     ``pattern``, ``size`` (words), ``source_size`` and ``target`` (of the first source) and
     ``taken``; with ``whole`` that is a multiple of the size. Null and empty texts have size 0 and are never taken.
     Repeated rows count as rows. Reruns with one ``seed`` agree. The number of membership
-    patterns, not of documents, bounds what the driver holds.
+    patterns, not of documents, bounds what the driver holds. Other columns are ignored.
+    An empty table gives an empty one.
     """
     spark = docs.sparkSession
     members = F.array_sort(F.array_distinct(sources if sources is not None else F.array("source")))

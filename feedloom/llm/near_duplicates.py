@@ -230,6 +230,7 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     its own). Null and empty texts have no shingles and link with nothing, like rows
     without an id, which are kept. Repeated rows stay. Other columns are ignored. Two documents that are
     just ``percent`` alike miss each other in all 40 bands with a chance of 1 in 10,000.
+    An empty table gives an empty one.
     """
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     sets = stage(texts.mapInArrow(lambda b: _sign(b, words, BANDS, ROWS), SETS), "shingle-sets")

@@ -139,7 +139,7 @@ def nearest(index: DataFrame, queries: DataFrame, k: int = 20, factor: float = 1
     vectors. Vectors that are null, zero or hold null or non-finite numbers take no part,
     nor do rows without an id; vectors of different lengths don't meet. Equal rows of an id
     count as several vectors. Queries meet each shard in blocks, so no task holds more than
-    one shard and one block.
+    one shard and one block. Other columns are ignored. Without queries or vectors the result is empty.
     """
     usable = queries.where(is_usable(vector) & F.col(id).isNotNull()).select(
         F.size(vector).alias("dims"), F.col(id).cast("long").alias("query_id"),

@@ -132,7 +132,7 @@ def pack_documents(docs: DataFrame, length: int = 2048, end_id: int = 1,
     document; null and empty texts consist of it alone. Documents keep the order of their
     partition, and repeated rows are packed each. What is left at a partition's end goes to
     sequences whose lengths are powers of two, which need no padding. Other columns of
-    ``docs`` are ignored. There is no shuffle.
+    ``docs`` are ignored. An empty table gives an empty one. There is no shuffle.
     """
     path = tokenizer or default_tokenizer()
     return docs.select("doc_id", "text").mapInArrow(

@@ -150,7 +150,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
     ``doc_id`` keeps a run; a document that repeats a run itself keeps the first. Runs are
     compared word by word, A-Z in lower case. Null and empty texts stay as they are. Rows
     without an id lose what they repeat themselves only. Rows that share an id count as one
-    document, so equal ones stay alike.
+    document, so equal ones stay alike. An empty table gives an empty one.
     """
     columns = [c for c in docs.columns if c != "removed_words"]
     texts = docs.select(*columns).withColumn("text", F.col("text").cast("binary"))

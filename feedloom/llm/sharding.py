@@ -130,7 +130,8 @@ def shard_by_bytes(docs: DataFrame, n_shards: int, n_slots: int = N_SLOTS,
     ids and repeated rows are records like any other. If ``map_path`` holds a slot map, its
     newest version is edited for the new sizes and number of shards, so that few slots move,
     and written as the next version. Otherwise a new map is written there (to a new shared
-    folder if no path is given).
+    folder if no path is given). Other columns are ignored. An empty table gives an empty one.
+    Documents with equal texts may lie in different shards.
     """
     spark = docs.sparkSession
     text = F.coalesce("text", F.lit(""))

@@ -145,7 +145,7 @@ def group_similar_vectors(vectors: DataFrame, least: float = 0.93, id: str = "ve
     (the smallest id that links lead to, its own included) and ``kept`` (whether that is its
     own). Vectors that are null, zero or hold null or non-finite numbers, and rows with a
     null label or id, link with nothing. Vectors of different lengths don't link. Repeated
-    rows stay and link with each other.
+    rows stay and link with each other. Other columns are ignored. An empty table gives an empty one.
     """
     table = vectors.select(
         F.col(id).cast("long").alias("id"), F.col(label).alias("label"), F.col(vector).alias("vector"),

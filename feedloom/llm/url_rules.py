@@ -78,6 +78,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     one of the four names are replaced. Rules with a null field are ignored; of equal rules
     with different verdicts the alphabetically first holds. One sorted sweep takes about
     ``slice_rows`` urls of a host, or as many as the host has rules if that is more.
+    An empty table gives an empty one.
     """
     kept = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
     pages = (pages.withColumns({"host": url_host(F.col(url)), "path": url_path(F.col(url))})
