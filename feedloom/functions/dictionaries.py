@@ -136,32 +136,31 @@ def with_first_entity(df: DataFrame, entries: list[Entry], text: Column,
             .drop("_fe_text", "_fe_low"))
 
 
-def matching_terms(entries: list[Entry], text: Column) -> Column:
-    """Every ``(ordinal, name, term)`` of the dictionary whose term occurs in ``text``.
-
-    Same matching as :func:`with_first_entity` (verbatim terms, Unicode simple case
-    folding): a stable term is found by ``contains`` on the lower-cased text unless
-    the text holds a risky character; other cases use a case-insensitive regex.
-    One higher-order ``filter`` over a literal array of at most ``MAX_TERMS``
-    entries, so each row is checked against the dictionary without a join.
+def with_matching_terms(df: DataFrame, entries: list[Entry], text: Column, name: str) -> DataFrame:
+    """Add column ``name``: every ``(ordinal, term)`` of the dictionary whose term occurs in ``text``.
+
+    Same matching and the same two paths as :func:`with_first_entity`: terms are looked up
+    in the text's lower case, which is worked out once a row; only texts with a risky
+    character are tested with one regex a term.
     """
-    usable = [e for e in entries if e.terms]
-    kind = "array<struct<ordinal:int,name:string,term:string>>"
-    if not usable:
-        return F.array().cast(kind)
-    risky = risky_chars([t for e in usable for t in e.terms])
-    plain = ~text.rlike(risky)
-    low = F.lower(text)
-    terms = F.array(*[
-        F.struct(F.lit(e.ordinal).alias("ordinal"), F.lit(e.name).alias("name"),
-                 F.lit(t).alias("term"), F.lit(t.lower()).alias("low"),
-                 F.lit(_stable(t)).alias("stable"), F.lit(any_literal([t])).alias("regex"))
-        for e in usable for t in dict.fromkeys(e.terms)])
-    found = F.filter(terms, lambda x: F.when(plain & x["stable"], F.contains(low, x["low"]))
-                     .otherwise(F.regexp_like(text, x["regex"])))
-    return F.transform(found, lambda x: F.struct(x["ordinal"].alias("ordinal"),
-                                                 x["name"].alias("name"),
-                                                 x["term"].alias("term"))).cast(kind)
+    found_type = "array<struct<ordinal:int,term:string>>"
+    terms = [(e.ordinal, t) for e in entries for t in dict.fromkeys(e.terms)]
+    if not terms:
+        return df.withColumn(name, F.array().cast(found_type))
+    staged = (df.withColumn("_mt_text", text)
+              .withColumn("_mt_low", F.lower(F.col("_mt_text"))))
+    raw, low = F.col("_mt_text"), F.col("_mt_low")
+    plain = ~raw.rlike(risky_chars([t for _, t in terms]))
+    listed = F.array(*[F.struct(F.lit(o).alias("ordinal"), F.lit(t).alias("term"),
+                                F.lit(any_literal([t])).alias("regex")) for o, t in terms])
+    fast = F.array_compact(F.array(*[
+        F.when(low.contains(F.lit(t.lower())) if _stable(t) else raw.rlike(any_literal([t])), F.lit(i))
+        for i, (_, t) in enumerate(terms)]))
+    slow = F.filter(listed, lambda x: F.regexp_like(raw, x["regex"]))
+    found = F.when(plain, F.transform(fast, lambda i: F.get(listed, i))).otherwise(slow)
+    return (staged.withColumn(name, F.transform(found, lambda x: F.struct(
+        x["ordinal"].alias("ordinal"), x["term"].alias("term"))).cast(found_type))
+            .drop("_mt_text", "_mt_low"))
 
 
 def _scan_terms(usable: list[Entry], text: Column) -> Column:

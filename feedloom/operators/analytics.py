@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedloom.functions.dictionaries import Entry, matching_terms
+from feedloom.functions.dictionaries import Entry, with_matching_terms
 from feedloom.operators.curate import has_keyword, hit_text, url_allowed
 from feedloom.operators.ordering import (
     day_bucket,
@@ -299,14 +299,15 @@ def alias_yield(keyworded: DataFrame, entity_dict: DataFrame, entities: list[Ent
     (the smallest ordinal with a matching alias). Every alias of the dictionary gets
     a row, unmatched ones with zeros, so dead and shadowed aliases show up.
     """
-    matched = (keyworded.select(matching_terms(entities, hit_text()).alias("m"))
-               .where(F.size("m") > 0)
-               .select(F.array_min(F.transform("m", lambda x: x["ordinal"])).alias("winner"),
-                       F.explode("m").alias("t"))
-               .groupBy(F.col("t.ordinal").alias("ordinal"), F.col("t.term").alias("alias"))
-               .agg(_count("n_matched"),
-                    F.count(F.when(F.col("t.ordinal") == F.col("winner"), F.lit(1)))
-                    .alias("n_tagged")))
+    winner = F.array_min(F.transform("_terms", lambda x: x["ordinal"]))
+    # Exploding an expression, not the column itself: Spark would add a filter on the column's
+    # size below it and look up the terms twice.
+    matched = (with_matching_terms(keyworded, entities, hit_text(), "_terms")
+               .select(F.explode(F.transform("_terms", lambda x: F.struct(
+                   x["ordinal"].alias("ordinal"), x["term"].alias("alias"),
+                   (x["ordinal"] == winner).alias("tags")))).alias("t"))
+               .groupBy("t.ordinal", "t.alias")
+               .agg(_count("n_matched"), F.count_if("t.tags").alias("n_tagged")))
     aliases = (entity_dict.select("ordinal", "entity", F.explode("aliases").alias("alias"))
                .where(F.col("alias").isNotNull()).distinct())
     return (aliases.join(matched, ["ordinal", "alias"], "left")
