@@ -160,7 +160,8 @@ def land_by_day(spark: SparkSession, batch: DataFrame, runs: DataFrame, table: s
 
     Rows that arrive before their run's own row wait under ``NO_DAY``. Every batch takes
     up those the last one left waiting, and files them under their day once it is known.
-    A batch replayed after a failure rewrites its own folder and nothing else.
+    A batch replayed after a failure rewrites its own folder and nothing else. A day's rows are
+    gathered first: else every task would write a file for every day.
     """
     if batch_id > 0:
         waiting = rows_by_day(spark, table, batch.schema, batch_id - 1).where(
@@ -168,6 +169,7 @@ def land_by_day(spark: SparkSession, batch: DataFrame, runs: DataFrame, table: s
         batch = batch.unionByName(waiting.select(batch.columns))
     days = runs.groupBy("run_id").agg(F.min(run_day()).alias("run_day"))
     (batch.join(days, "run_id", "left").withColumn("run_day", F.coalesce("run_day", F.lit(NO_DAY)))
+     .hint("rebalance", "run_day")
      .write.mode("overwrite").partitionBy("run_day").parquet(f"{table}/batch={batch_id}"))
     return rows_by_day(spark, table, batch.schema, batch_id)
 

@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import glob
+
+from pyspark.sql import functions as F
+
 from feedloom.functions.dictionaries import Entry
 from feedloom.operators import analytics
+from feedloom.streaming import pages
 
 
 def test_aliases_share_one_lower_casing_of_a_text(spark):
@@ -16,3 +22,12 @@ def test_aliases_share_one_lower_casing_of_a_text(spark):
     assert found._jdf.queryExecution().optimizedPlan().toString().count("lower(") == 1
     assert {(r.alias, r.n_matched, r.n_tagged, r.n_shadowed) for r in found.collect()} == {
         ("acme", 1, 1, 0), ("ACM", 3, 3, 0), ("blue", 1, 0, 1), ("acme b", 1, 0, 1), ("kelp", 1, 0, 1)}
+
+
+def test_landed_pages_fill_one_file_a_day(spark, tmp_path):
+    runs = spark.createDataFrame([(f"r{i}", dt.datetime(2026, 3, 1 + i % 3)) for i in range(60)],
+                                 "run_id string, started_at timestamp")
+    batch = spark.createDataFrame([(f"r{i % 62}", i) for i in range(620)], "run_id string, page_id long").repartition(8)
+    landed = pages.land_by_day(spark, batch, runs, str(tmp_path), 0)
+    assert landed.count() == 620 and landed.where(F.col("run_day") == pages.NO_DAY).count() == 20
+    assert [len(glob.glob(f"{day}/*.parquet")) for day in glob.glob(f"{tmp_path}/batch=0/run_day=*")] == [1] * 4
