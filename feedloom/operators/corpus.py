@@ -95,3 +95,20 @@ def search_corpus(feeds: DataFrame, posts: DataFrame, entity_names: list[str],
                          [F.col("posted_at").desc_nulls_last(), F.col("post_id").asc()], bucket)
     return (ranked.join(feed_sites(feeds), "site")
             .select("feed_id", "post_id", "url", "title", "posted_at", "seq"))
+
+
+def landed_counts(sites: DataFrame, found: DataFrame, landed: DataFrame) -> DataFrame:
+    """Per feed, its ``expected`` URLs and how many of them ``landed``.
+
+    ``sites`` are the feeds' sites, ``found`` the distinct URLs found on each ``site`` and
+    ``landed`` each feed's distinct landed URLs. The URLs of a site are counted once for all
+    feeds that search it, so they are never repeated for each feed.
+    """
+    searches = sites.groupBy("feed_id").agg(F.sort_array(F.collect_set("site")).alias("sites"))
+    expected = (searches.select("sites").distinct().select("sites", F.explode("sites").alias("site"))
+                .join(found, "site").select("sites", "url").distinct()
+                .groupBy("sites").agg(F.count("*").alias("expected")))
+    hits = (landed.join(searches.select("feed_id", F.explode("sites").alias("site")), "feed_id")
+            .join(found, ["site", "url"], "left_semi").select("feed_id", "url").distinct()
+            .groupBy("feed_id").agg(F.count("*").alias("landed")))
+    return searches.join(expected, "sites").join(hits, "feed_id", "left").select("feed_id", "expected", "landed")

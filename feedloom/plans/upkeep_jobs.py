@@ -13,7 +13,6 @@ from feedloom.functions.dictionaries import with_first_entity
 from feedloom.functions.text import joined
 from feedloom.operators import corpus, curate, history, publish, recovery, store_upkeep, trends
 from feedloom.plans.feed_jobs import FeedContext, rows_of_runs
-from feedloom.plans.report_jobs import search_corpus
 from feedloom.rules import FeedRules
 from feedloom.session import new_work_dir, stage
 from feedloom.sources.tables import FeedTables
@@ -123,10 +122,11 @@ def recover_stale_runs(spark: SparkSession, folder: str, root: str | None = None
 def search_recall(spark: SparkSession, folder: str) -> DataFrame:
     """Per feed, how many of the posts that its search should find ever landed in its pages."""
     ctx = FeedContext(spark, folder)
-    expected = search_corpus(spark, folder).select("feed_id", "url").distinct()
-    landed = ctx.hits.select("feed_id", F.col("link").alias("url")).distinct().withColumn("_landed", F.lit(1))
-    counts = (expected.join(landed, ["feed_id", "url"], "left").groupBy("feed_id")
-              .agg(F.count("*").alias("expected"), F.count("_landed").alias("landed")))
+    names = sorted({e.name for e in ctx.entities})
+    found = stage(corpus.site_posts(ctx.t.feeds, ctx.t.posts, names, list(ctx.rules.intents))
+                  .select("site", "url").distinct(), "site-urls")
+    landed = ctx.hits.select("feed_id", F.col("link").alias("url")).distinct()
+    counts = corpus.landed_counts(corpus.feed_sites(ctx.t.feeds), found, landed)
     return (ctx.t.feeds.select("feed_id").join(counts, "feed_id", "left").fillna(0, ["expected", "landed"])
             .withColumn("recall", F.try_divide("landed", "expected")))
 

@@ -8,7 +8,7 @@ import glob
 from pyspark.sql import functions as F
 
 from feedloom.functions.dictionaries import Entry
-from feedloom.operators import analytics
+from feedloom.operators import analytics, corpus
 from feedloom.streaming import pages
 
 
@@ -31,3 +31,11 @@ def test_landed_pages_fill_one_file_a_day(spark, tmp_path):
     landed = pages.land_by_day(spark, batch, runs, str(tmp_path), 0)
     assert landed.count() == 620 and landed.where(F.col("run_day") == pages.NO_DAY).count() == 20
     assert [len(glob.glob(f"{day}/*.parquet")) for day in glob.glob(f"{tmp_path}/batch=0/run_day=*")] == [1] * 4
+
+
+def test_found_urls_are_counted_once_a_site(spark):
+    sites = spark.createDataFrame([("a", "s"), ("b", "s"), ("c", "s/t"), ("c", "s"), ("d", "none")], "feed_id string, site string")
+    found = spark.createDataFrame([("s", "u1"), ("s", "u2"), ("s/t", "u2"), ("s/t", "u3")], "site string, url string")
+    landed = spark.createDataFrame([("a", "u1"), ("a", "u3"), ("c", "u2"), ("c", "u3"), ("d", "u1")], "feed_id string, url string")
+    counts = corpus.landed_counts(sites, found, landed).fillna(0).collect()
+    assert {tuple(r) for r in counts} == {("a", 2, 1), ("b", 2, 0), ("c", 3, 2)} and len(counts) == 3
