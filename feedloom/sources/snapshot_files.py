@@ -23,20 +23,25 @@ from feedloom.sources.landing import OK, QUARANTINE
 IMPORTED = StructType([*SNAPSHOTS.fields, StructField("raw_text", StringType()), StructField("status", StringType())])
 #: What a file says itself; its place says the rest.
 CONTENT = [SNAPSHOTS[name] for name in ("updated_at", "count", "items")]
+#: Shares of the search for empty files that each core takes.
+TASKS_PER_CORE = 4
 
 
 def read_files(spark: SparkSession, source: str) -> DataFrame:
     """``json_path`` and text of every snapshot file below ``source``.
 
-    Spark's file tables leave out empty files, which must not go unnoticed here; ``binaryFiles``
-    reads them too.
+    Spark's file tables spread small files over many tasks but leave out empty ones, which must
+    not go unnoticed here. Those come from a second pass over the folder.
     """
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
-    root = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(folder).toString()
-    files = spark.sparkContext.binaryFiles(f"{source.rstrip('/')}/*/data/*/*.json")
-    return (spark.createDataFrame(files, "path string, content binary", verifySchema=False)
-            .select(F.substring("path", len(root.rstrip("/")) + 2, 1 << 20).alias("json_path"),
-                    F.col("content").cast("string").alias("raw_text")))
+    context = spark.sparkContext
+    folder = context._jvm.org.apache.hadoop.fs.Path(source)
+    root = folder.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(folder).toString()
+    places = f"{source.rstrip('/')}/*/data/*/*.json"
+    full = spark.read.format("binaryFile").load(places).select("path", F.col("content").cast("string"))
+    texts = context.wholeTextFiles(places, context.defaultParallelism * TASKS_PER_CORE)
+    empty = spark.createDataFrame(texts.filter(lambda file: not file[1]), full.schema, verifySchema=False)
+    return full.unionByName(empty).select(
+        F.substring("path", len(root.rstrip("/")) + 2, 1 << 20).alias("json_path"), F.col("content").alias("raw_text"))
 
 
 def parse_snapshots(files: DataFrame) -> DataFrame:
@@ -68,7 +73,8 @@ def import_snapshot_files(spark: SparkSession, source: str, out: str) -> DataFra
         old = known.select("json_path", "status", F.col("raw_text").alias("_text")).alias("old")
         same = [F.col(f"old.{c}") == F.col(f"new.{c}") for c in ("json_path", "status")]
         rows = rows.alias("new").join(old, [*same, F.col("old._text").eqNullSafe(F.col("new.raw_text"))], "left_anti")
-    rows.write.partitionBy("status").parquet(f"{out}/imported/batch={new_batch_id()}")
+    # Files are read by many tasks; gathered, their rows fill few Parquet files.
+    rows.hint("rebalance", "status").write.partitionBy("status").parquet(f"{out}/imported/batch={new_batch_id()}")
     return imported_snapshots(spark, out)
 
 

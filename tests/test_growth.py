@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.dictionaries import Entry
 from feedloom.operators import analytics, corpus
+from feedloom.sources.snapshot_files import read_files
 from feedloom.streaming import pages
 
 
@@ -39,3 +40,12 @@ def test_found_urls_are_counted_once_a_site(spark):
     landed = spark.createDataFrame([("a", "u1"), ("a", "u3"), ("c", "u2"), ("c", "u3"), ("d", "u1")], "feed_id string, url string")
     counts = corpus.landed_counts(sites, found, landed).fillna(0).collect()
     assert {tuple(r) for r in counts} == {("a", 2, 1), ("b", 2, 0), ("c", 3, 2)} and len(counts) == 3
+
+
+def test_small_snapshot_files_are_read_by_many_tasks(spark, tmp_path):
+    for i in range(40):
+        path = tmp_path / "f" / "data" / f"t{i}" / f"t{i}.json"
+        path.parent.mkdir(parents=True)
+        path.write_text("{}" if i else "")
+    shares = read_files(spark, str(tmp_path)).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in shares) == 40 and max(r["count"] for r in shares) <= 20
