@@ -21,6 +21,8 @@ from feedloom.operators.ordering import rank_within
 MAX_SITE_LENGTHS = 1_000
 #: Middle of the slices of undated posts, all of which follow those of any day.
 UNDATED_BUCKET = 1 << 50
+#: Shares of the found posts that each core hands out to the feeds.
+TASKS_PER_CORE = 4
 
 
 def post_text() -> Column:
@@ -93,7 +95,10 @@ def search_corpus(feeds: DataFrame, posts: DataFrame, entity_names: list[str],
     bucket = F.coalesce(-F.unix_date(F.to_date("posted_at")).cast("long"), undated)
     ranked = rank_within(matched, ["site"],
                          [F.col("posted_at").desc_nulls_last(), F.col("post_id").asc()], bucket)
-    return (ranked.join(feed_sites(feeds), "site")
+    # Each post now gives a row for every feed of its site: few posts make many rows, so they are
+    # spread over all cores first.
+    spread = ranked.repartition(posts.sparkSession.sparkContext.defaultParallelism * TASKS_PER_CORE)
+    return (spread.join(feed_sites(feeds), "site")
             .select("feed_id", "post_id", "url", "title", "posted_at", "seq"))
 
 

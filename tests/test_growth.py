@@ -49,3 +49,14 @@ def test_small_snapshot_files_are_read_by_many_tasks(spark, tmp_path):
         path.write_text("{}" if i else "")
     shares = read_files(spark, str(tmp_path)).groupBy(F.spark_partition_id()).count().collect()
     assert sum(r["count"] for r in shares) == 40 and max(r["count"] for r in shares) <= 20
+
+
+def test_posts_are_spread_before_they_meet_their_feeds(spark, tmp_path):
+    feeds = spark.createDataFrame([(f"f{i}", "s.example") for i in range(5)], "feed_id string, site string")
+    feeds.write.parquet(str(tmp_path / "feeds"))
+    feeds = spark.read.parquet(str(tmp_path / "feeds"))
+    posts = spark.createDataFrame([(i, f"http://s.example/{i}", "Acme onsite", "", dt.datetime(2026, 3, 1)) for i in range(200)],
+                                  "post_id long, url string, title string, body string, posted_at timestamp")
+    found = corpus.search_corpus(feeds, posts, ["Acme"], ["onsite"])
+    shares = found.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in shares) == 1000 and len(shares) > 1
