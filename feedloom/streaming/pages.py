@@ -96,21 +96,31 @@ def landed_rows(pages: DataFrame, entities: list[Entry] | None = None,
 
     With ``entities`` the hits go through the allow-list, keyword filter and entity
     tag, row by row; without, every hit is kept. Works on a stream or a table.
+    Pages are spread over all cores before their hits are matched: a micro-batch may hold
+    few files, or one large file among small ones.
     """
     keys = pages.select(
         F.lit(PAGE_KEY).alias("kind"), "feed_id", "run_id", "page_id", "start", "fetched_at",
         F.lit(None).cast("long").alias("seq"), *[F.lit(None).cast("string").alias(c)
                                                  for c in ("link", "title", "snippet", "entity")])
-    hits = _hits_with_time(pages)
     if entities is not None:
-        hits = curate.curate_hits(hits, entities, rules or FeedRules())
+        hits = curate.curate_hits(_hits_with_time(spread_pages(pages)), entities, rules or FeedRules())
     else:
-        hits = hits.withColumn("entity", F.lit(None).cast("string"))
+        hits = _hits_with_time(pages).withColumn("entity", F.lit(None).cast("string"))
     return keys.unionByName(
         hits.select(F.lit(HIT).alias("kind"), "feed_id", "run_id", "page_id", "start",
                     "fetched_at", "seq", "link", "title", "snippet", "entity"))
 
 
+def spread_pages(pages: DataFrame) -> DataFrame:
+    """The pages that have items, dealt evenly to a few tasks for each core.
+
+    They are dealt by a hash of their keys, so a task run again gets the same pages.
+    """
+    tasks = pages.sparkSession.sparkContext.defaultParallelism * 3
+    return pages.where(F.size("items") > 0).repartition(tasks, "page_id", "run_id", "start")
+
+
 def _hits_with_time(pages: DataFrame) -> DataFrame:
     """Hits of every page (as :func:`curate.explode_hits`) with the page's ``fetched_at``."""
     return (pages

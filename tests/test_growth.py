@@ -60,3 +60,13 @@ def test_posts_are_spread_before_they_meet_their_feeds(spark, tmp_path):
     found = corpus.search_corpus(feeds, posts, ["Acme"], ["onsite"])
     shares = found.groupBy(F.spark_partition_id()).count().collect()
     assert sum(r["count"] for r in shares) == 1000 and len(shares) > 1
+
+
+def test_pages_of_one_file_are_matched_by_many_tasks(spark, tmp_path):
+    rows = [(i, "f", f"r{i}", 1, [(f"https://forum.example.net/discuss/study-guide/{i}", "Acme onsite", "")]) for i in range(200)]
+    (spark.createDataFrame(rows, "page_id long, feed_id string, run_id string, start int, "
+                                 "items array<struct<link:string,title:string,snippet:string>>")
+     .withColumn("fetched_at", F.lit(dt.datetime(2026, 3, 1))).coalesce(1).write.parquet(str(tmp_path / "pages")))
+    landed = pages.landed_rows(spark.read.parquet(str(tmp_path / "pages")), [Entry(1, "Acme", ("acme",))])
+    shares = landed.where(F.col("kind") == pages.HIT).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in shares) == 200 and max(r["count"] for r in shares) <= 100
